@@ -52,26 +52,23 @@ def parse_ts24(c: Column) -> Column:
     Built from its parts, so wall-clock times never shift with a session
     time zone, and impossible dates such as 2015-02-30 25:61:00 give NULL.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _TS24, i).try_cast("int")
+    p = F.split(c, "[- :]")
     ok = F.regexp_like(c, F.lit(_TS24))
-    return F.when(ok, F.try_make_timestamp_ntz(part(1), part(2), part(3),
-                                               part(4), part(5), part(6)))
+    return F.when(ok, F.try_make_timestamp_ntz(
+        *[p.getItem(i).cast("int") for i in range(6)]))
 
 
 def parse_ts12(c: Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss AM`` to TIMESTAMP_NTZ; 12 AM is midnight."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _TS12, i).try_cast("int")
+    p = F.split(c, "[/ :]")
     ok = F.regexp_like(c, F.lit(_TS12))
-    hour12 = part(4)
-    pm = F.upper(F.regexp_extract(c, _TS12, 7)) == "PM"
+    hour12 = p.getItem(3).cast("int")
+    pm = F.upper(p.getItem(6)) == "PM"
     valid_hour = (hour12 >= 1) & (hour12 <= 12)
-    hour = F.when(pm, F.when(hour12 == 12, 12).otherwise(hour12 + 12)) \
-        .otherwise(F.when(hour12 == 12, 0).otherwise(hour12))
-    return F.when(ok & valid_hour,
-                  F.try_make_timestamp_ntz(part(3), part(1), part(2),
-                                           hour, part(5), part(6)))
+    hour = (hour12 % 12) + F.when(pm, 12).otherwise(0)
+    return F.when(ok & valid_hour, F.try_make_timestamp_ntz(
+        p.getItem(2).cast("int"), p.getItem(0).cast("int"), p.getItem(1).cast("int"),
+        hour, p.getItem(4).cast("int"), p.getItem(5).cast("int")))
 
 
 def month_start_from_yyyymm(c: Column) -> Column:
