@@ -182,26 +182,32 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """
     data = trip_data_lines(lines)
     layout = F.col("layout")
-    pos = F.element_at(_positions_map(), layout)
-    raw_arr = F.transform(pos, lambda p: F.when(p > 0, F.try_element_at(F.col("fields"), p)))
     data = data.select("file_url", "line_no", "file_type", "trip_month", "layout", "text",
-                       F.size("fields").alias("n_fields"),
+                       "fields", F.size("fields").alias("n_fields"),
                        fields_read(layout).alias("fields_read"),
                        layout.isin(*[x.name for x in LAYOUTS if x.exact]).alias("exact_count"),
-                       raw_arr.alias("raw"))
-    raw = F.col("raw")
-    typed = [_convert(raw[i], t).alias(c) for i, (c, t) in enumerate(STAGING_TYPES.items())]
-    data = data.select("*", *typed)
-    missing = F.array(*[F.col(c).isNull() for c in STAGING_TYPES])
-    failed = F.exists(F.arrays_zip(raw.alias("r"), missing.alias("m")),
-                      lambda z: (z["r"] != "") & z["m"])
+                       F.element_at(_positions_map(), layout).alias("pos"))
+    pos = F.col("pos")
+    raw = [F.when(pos[i] > 0, F.try_element_at(F.col("fields"), pos[i])).alias(f"raw_{c}")
+           for i, c in enumerate(STAGING_TYPES)]
+    data = data.select("file_url", "line_no", "file_type", "trip_month", "layout", "text",
+                       "n_fields", "fields_read", "exact_count", *raw)
+    typed = [_convert(F.col(f"raw_{c}"), t).alias(c) for c, t in STAGING_TYPES.items()]
+    # The typed row is produced by a one-row generator: filters on it (such
+    # as ``accepted``) cannot be pushed below the generator, so the optimizer
+    # never copies the 24 conversions into a filter of their own.
+    keep = ["file_url", "line_no", "file_type", "trip_month", "layout", "text",
+            "n_fields", "fields_read", "exact_count",
+            *[f"raw_{c}" for c in STAGING_TYPES]]
+    data = data.select(F.inline(F.array(F.struct(*keep, *typed))))
+    failed = F.lit(False)
+    for c in STAGING_TYPES:
+        failed = failed | ((F.col(f"raw_{c}") != "") & F.col(c).isNull())
     short = F.when(F.col("exact_count"), F.col("n_fields") != F.col("fields_read")) \
         .otherwise(F.col("n_fields") < F.col("fields_read"))
     reason = F.when(short, "field_count").when(failed, "conversion")
-    data = data.withColumn("reject_reason", reason) \
+    return data.withColumn("reject_reason", reason) \
         .withColumn("accepted", F.col("reject_reason").isNull())
-    raws = [raw[i].alias(f"raw_{c}") for i, c in enumerate(STAGING_TYPES)]
-    return data.select("*", *raws).drop("raw")
 
 
 def staging_columns() -> list[str]:
