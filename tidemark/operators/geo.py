@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 GRID = 25
 
-_NUM = r"[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?"
+_NUM = r"[-+]?[0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?"
 
 
 def _norm_wkt(c: Column) -> Column:
@@ -48,10 +48,15 @@ def zone_rings(zones: DataFrame, wkt: str = "polygon_wkt", key: str = "location_
     parts = zones.select(F.col(key), F.posexplode(F.split(body, r"\)\),\(\(")).alias("p", "part_text"))
     rings = parts.select(key, (F.col("p") + 1).alias("part"),
                          F.posexplode(F.split("part_text", r"\),\(")).alias("ring", "ring_text"))
-    pts = F.split("ring_text", ",")
-    xs = F.transform(pts, lambda v: F.split(v, " ").getItem(0).try_cast("double"))
-    ys = F.transform(pts, lambda v: F.split(v, " ").getItem(1).try_cast("double"))
-    pairs_ok = F.forall(pts, lambda v: F.regexp_like(v, F.lit(f"^{_NUM} {_NUM}$")))
+    pair = f"({_NUM}) ({_NUM})"
+    xs = F.regexp_extract_all("ring_text", F.lit(pair), 1).cast("array<double>")
+    ys = F.regexp_extract_all("ring_text", F.lit(pair), 2).cast("array<double>")
+    # Well formed when removing every "x y" pair leaves only the commas
+    # between them (a whole-ring pattern would overflow the regex stack on
+    # rings with thousands of vertices).
+    leftover = F.regexp_replace("ring_text", pair, "")
+    pairs_ok = (F.size(F.split("ring_text", ",")) == F.size(xs)) & \
+        F.regexp_like(leftover, F.lit("^,*$"))
     out = rings.select(key, "part", "ring", xs.alias("xs"), ys.alias("ys"),
                        pairs_ok.alias("ok"), (F.col("ring_text") != "").alias("nonempty"))
     return out

@@ -48,8 +48,15 @@ def zone_grid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _edges_and_boxes(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rings = geo.clean_rings(zones)
-    return geo.edges_from_rings(rings), geo.envelopes(rings)
+    """Edges and boxes of the valid zones, each written once.
+
+    Parsing WKT is the expensive step and both tables feed several joins,
+    so they are materialised instead of being re-derived by every use.
+    """
+    spark = zones.sparkSession
+    rings = write_table(geo.clean_rings(zones), work_path(spark, "zone_rings"))
+    edges = write_table(geo.edges_from_rings(rings), work_path(spark, "zone_edges"))
+    return edges, write_table(geo.envelopes(rings), work_path(spark, "zone_boxes"))
 
 
 def zone_tiles(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +74,6 @@ class ZoneIndex:
 
     def __init__(self, spark: SparkSession, zones: DataFrame):
         edges, boxes = _edges_and_boxes(zones)
-        boxes = write_table(boxes, work_path(spark, "zone_boxes"))
         self.size = geo.coarse_cell_size(boxes)
         self.coarse = write_table(geo.coarse_index(boxes, self.size),
                                   work_path(spark, "zone_coarse"))
