@@ -276,13 +276,13 @@ def uk_address_changes(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- prescribing fact and reports ---------------------------------------------------------
 
-def _snapshot_pairs(addr: DataFrame) -> DataFrame:
+def snapshot_pairs(addr: DataFrame) -> DataFrame:
     return address_snapshot(addr).select("practice", "period")
 
 
 def split_by_address(rx: DataFrame, addr: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, dropped) prescribing rows by whether (practice, period) has an address."""
-    pairs = _snapshot_pairs(addr)
+    pairs = snapshot_pairs(addr)
     return rx.join(pairs, ["practice", "period"], "left_semi"), \
         rx.join(pairs, ["practice", "period"], "left_anti")
 
@@ -332,7 +332,7 @@ def prescribing_rules(rx: DataFrame, addr: DataFrame) -> DataFrame:
     for c, n in (("sha", 3), ("pct", 3), ("practice", 6), ("bnf_code", 15), ("bnf_name", 60)):
         rules[f"width_{c}"] = F.length(c) > n
     base_report = count_rules(t, rules)
-    missing = t.join(_snapshot_pairs(addr), ["practice", "period"], "left_anti") \
+    missing = t.join(snapshot_pairs(addr), ["practice", "period"], "left_anti") \
         .agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit("fk_practice_address").alias("rule"), "n_rows")
     return union_reports(rx.sparkSession, base_report, missing)
@@ -378,7 +378,7 @@ def load_prescriptions(spark: SparkSession, rx: DataFrame, addr: DataFrame, chem
 
 def period_audit(rx: DataFrame, addr: DataFrame) -> DataFrame:
     t = rx.withColumn("practice", F.trim("practice"))
-    pairs = _snapshot_pairs(addr).withColumn("_has", F.lit(True))
+    pairs = snapshot_pairs(addr).withColumn("_has", F.lit(True))
     j = t.join(pairs, ["practice", "period"], "left")
     return j.groupBy("period").agg(
         F.count(F.lit(1)).alias("rows_read"),
