@@ -120,7 +120,7 @@ def load_pending(spark: SparkSession, lines: DataFrame, zones: DataFrame, store:
         start_after = max_key(spark.read.parquet(store.fact), "id")
     except Exception:  # first load: no fact yet
         start_after = 0
-    fact = build_trip_fact(accepted, ZoneIndex(spark, zones), start_after)
+    fact = build_trip_fact(accepted, ZoneIndex.for_zones(spark, zones), start_after)
     # Rebalance lets adaptive execution split the hot file and merge small
     # ones, so each file partition gets a few well-sized output files.
     fact.hint("rebalance", "src_file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \

@@ -233,7 +233,7 @@ ADDRESS_TEXT = ("practice", "practice_name", "address_part1", "address_part2",
 def address_rows(addr: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(usable rows, rejected rows) of the address files, trimmed, without N/A postcodes."""
     t = addr.select("period", *[clean_text(F.col(c)).alias(c) for c in ADDRESS_TEXT])
-    t = t.filter(F.col("postcode_full").isNotNull() & (F.col("postcode_full") != "N/A"))
+    t = t.filter(~F.col("postcode_full").eqNullSafe("N/A"))
     t = t.withColumn("postcode", outward_postcode(F.col("postcode_full")))
     return t.filter(F.col("postcode").isNotNull()), t.filter(F.col("postcode").isNull()) \
         .withColumn("reason", F.lit("postcode without blank"))
