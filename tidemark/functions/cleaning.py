@@ -46,29 +46,33 @@ _TS24 = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 _TS12 = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
 
 
+def _digits(c: Column, start: int, length: int) -> Column:
+    return F.substring(c, start, length).cast("int")
+
+
 def parse_ts24(c: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` to TIMESTAMP_NTZ; NULL when it does not parse.
 
-    Built from its parts, so wall-clock times never shift with a session
-    time zone, and impossible dates such as 2015-02-30 25:61:00 give NULL.
+    Built from its fixed-width parts, so wall-clock times never shift with a
+    session time zone, and impossible dates such as 2015-02-30 25:61:00 give
+    NULL.
     """
-    p = F.split(c, "[- :]")
     ok = F.regexp_like(c, F.lit(_TS24))
     return F.when(ok, F.try_make_timestamp_ntz(
-        *[p.getItem(i).cast("int") for i in range(6)]))
+        _digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2),
+        _digits(c, 12, 2), _digits(c, 15, 2), _digits(c, 18, 2)))
 
 
 def parse_ts12(c: Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss AM`` to TIMESTAMP_NTZ; 12 AM is midnight."""
-    p = F.split(c, "[/ :]")
     ok = F.regexp_like(c, F.lit(_TS12))
-    hour12 = p.getItem(3).cast("int")
-    pm = F.upper(p.getItem(6)) == "PM"
+    hour12 = _digits(c, 12, 2)
+    pm = F.upper(F.substring(c, 21, 2)) == "PM"
     valid_hour = (hour12 >= 1) & (hour12 <= 12)
     hour = (hour12 % 12) + F.when(pm, 12).otherwise(0)
     return F.when(ok & valid_hour, F.try_make_timestamp_ntz(
-        p.getItem(2).cast("int"), p.getItem(0).cast("int"), p.getItem(1).cast("int"),
-        hour, p.getItem(4).cast("int"), p.getItem(5).cast("int")))
+        _digits(c, 7, 4), _digits(c, 1, 2), _digits(c, 4, 2),
+        hour, _digits(c, 15, 2), _digits(c, 18, 2)))
 
 
 def month_start_from_yyyymm(c: Column) -> Column:

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.io import read_if_exists
 from tidemark.operators.keys import max_key
 
 LOG_SCHEMA = ("run_id bigint, script_name string, status string, "
@@ -21,10 +22,8 @@ LOG_SCHEMA = ("run_id bigint, script_name string, status string, "
 
 
 def _next_run_id(spark: SparkSession, root: str) -> int:
-    try:
-        return max_key(spark.read.parquet(f"{root}/job_log"), "run_id") + 1
-    except Exception:  # no log written yet under this root
-        return 1
+    log = read_if_exists(spark, f"{root}/job_log")
+    return max_key(log, "run_id") + 1 if log is not None else 1
 
 
 def run_logged(spark: SparkSession, root: str, script: str,

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.io import read_table, work_path, write_table
+from tidemark.io import read_if_exists, read_table, work_path, write_table
 from tidemark.operators.keys import assign_keys, max_key
 from tidemark.plans.audit import run_logged
 from tidemark.plans.nyc import CAB_TYPES, REJECT_LIMIT, new_manifest, resolve_codes, file_manifest
@@ -39,29 +39,28 @@ FACT_COLUMNS = [
 
 
 class TripStore:
-    """Locations of the manifest, fact and logs of one NYC trip warehouse."""
+    """Locations of the manifest, fact and logs of one NYC trip warehouse.
+
+    The manifest is append-only: each run appends a new version of all its
+    rows, and readers take the latest version.
+    """
 
     def __init__(self, root: str):
         self.root = root
         self.fact = f"{root}/trips"
-
-    def manifest_path(self, version: int) -> str:
-        return f"{self.root}/manifest/v{version:06d}"
+        self.manifest = f"{root}/manifest"
 
     def latest_manifest(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
-        from py4j.protocol import Py4JJavaError
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifest")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        try:
-            names = sorted(s.getPath().getName() for s in fs.listStatus(path)
-                           if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-        except Py4JJavaError:
-            names = []
-        if not names:
+        log = read_if_exists(spark, self.manifest)
+        if log is None:
             return 0, None
-        version = int(names[-1][1:])
-        return version, spark.read.parquet(self.manifest_path(version))
+        version = max_key(log, "version")
+        return version, log.filter(F.col("version") == version).drop("version")
+
+    def append_manifest(self, manifest: DataFrame, version: int) -> DataFrame:
+        manifest.withColumn("version", F.lit(version)).write.mode("append").parquet(self.manifest)
+        return manifest.sparkSession.read.parquet(self.manifest) \
+            .filter(F.col("version") == version).drop("version")
 
 
 def file_details(parsed: DataFrame, limit: int = REJECT_LIMIT) -> DataFrame:
@@ -102,7 +101,7 @@ def load_pending(spark: SparkSession, lines: DataFrame, zones: DataFrame, store:
     """Load every pending file once; returns the per-file detail rows of this run."""
     version, manifest = store.latest_manifest(spark)
     if manifest is None:
-        manifest = write_table(new_manifest(file_manifest(lines)), store.manifest_path(1))
+        manifest = store.append_manifest(new_manifest(file_manifest(lines)), 1)
         version = 1
     pending = manifest.filter(F.col("loaded_timestamp").isNull() & F.col("type").isin(*CAB_TYPES))
     if pending.isEmpty():
@@ -116,10 +115,8 @@ def load_pending(spark: SparkSession, lines: DataFrame, zones: DataFrame, store:
     ok_files = details.filter(F.col("log_level") != "ERROR").select("file_url")
     accepted = parsed.filter("accepted").join(F.broadcast(ok_files), "file_url", "left_semi") \
         .join(F.broadcast(urls), "file_url")
-    try:
-        start_after = max_key(spark.read.parquet(store.fact), "id")
-    except Exception:  # first load: no fact yet
-        start_after = 0
+    fact_so_far = read_if_exists(spark, store.fact)
+    start_after = max_key(fact_so_far, "id") if fact_so_far is not None else 0
     fact = build_trip_fact(accepted, ZoneIndex.for_zones(spark, zones), start_after)
     # Rebalance lets adaptive execution split the hot file and merge small
     # ones, so each file partition gets a few well-sized output files.
@@ -130,7 +127,7 @@ def load_pending(spark: SparkSession, lines: DataFrame, zones: DataFrame, store:
     marked = manifest.join(F.broadcast(loaded_ids), F.col("id") == F.col("src_file_id"), "left") \
         .withColumn("loaded_timestamp", F.when(F.col("_done"), stamp)
                     .otherwise(F.col("loaded_timestamp"))).select(*manifest.columns)
-    write_table(marked, store.manifest_path(version + 1))
+    store.append_manifest(marked, version + 1)
     return details
 
 

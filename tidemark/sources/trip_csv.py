@@ -156,6 +156,19 @@ def trip_data_lines(lines: DataFrame) -> DataFrame:
     return trips.withColumn("text", text).withColumn("fields", F.split(F.col("text"), ",", -1))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over at least the cluster's default parallelism.
+
+    Parsing is CPU-bound and a scan yields one task per row group, so a
+    table with few row groups would parse on a few cores.  Larger inputs
+    already have enough splits and pass through unchanged.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def _positions_map() -> Column:
     """Literal map: layout name to the field position of each staging column (0 if absent)."""
     entries = []
@@ -180,7 +193,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     Keeps file_url, line_no, file_type, trip_month, layout, text, the raw
     text of each read field (``raw_<column>``) and the typed staging columns.
     """
-    data = trip_data_lines(lines)
+    data = trip_data_lines(spread(lines))
     layout = F.col("layout")
     data = data.select("file_url", "line_no", "file_type", "trip_month", "layout", "text",
                        "fields", F.size("fields").alias("n_fields"),

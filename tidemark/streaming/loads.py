@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.io import read_if_exists
 from tidemark.functions.cleaning import month_start_from_yyyymm, parse_money, parse_ts12
 from tidemark.operators.merge import insert_new, latest_per_key
 from tidemark.plans.uk import clean_prescribing, snapshot_pairs, with_chemical
@@ -29,12 +30,6 @@ from tidemark.sources.trip_csv import parse_trip_lines
 LINE_SCHEMA = "file_url string, line_no bigint, line string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
@@ -119,8 +114,9 @@ def merge_delivery_stream(spark: SparkSession, landing: str, schema: str, target
         # Per trip id, the earliest delivery in this batch wins.
         rows = latest_per_key(rows.withColumn("_neg", -F.col("batch_no")), ["trip_id"], ["_neg"]) \
             .drop("_neg")
-        if _exists(spark, target):
-            rows = insert_new(spark.read.parquet(target), rows, ["trip_id"])
+        fact = read_if_exists(spark, target)
+        if fact is not None:
+            rows = insert_new(fact, rows, ["trip_id"])
         rows.write.mode("append").parquet(target)
 
     _run(stream, handle, checkpoint)
