@@ -19,9 +19,9 @@ from tidemark.plans.chicago import delivery_winners
 from tidemark.sources.trip_csv import accepted_trips
 
 
-def _gbt(label: str, seed: int = 7, depth: int = 5, step: float = 0.1) -> GBTRegressor:
+def _gbt(label: str, seed: int = 7, rounds: int = 60, step: float = 0.1) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol=label, lossType="absolute",
-                        maxIter=60, maxDepth=depth, stepSize=step, seed=seed)
+                        maxIter=rounds, maxDepth=5, stepSize=step, seed=seed)
 
 
 def _card_trips(raw: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def fare_model(lines: DataFrame) -> DataFrame:
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["distance", "seconds", "hour", "dow", "rate_code", "passengers"],
                         outputCol="features"),
-        _gbt("fare")])
+        _gbt("fare", rounds=25, step=0.2)])
     model = pipe.fit(train)
     return model.transform(score).select(
         "file_url", "line_no", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_fare"))
