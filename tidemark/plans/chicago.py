@@ -242,13 +242,17 @@ def chicago_constraint_report(spark: SparkSession, base: str) -> DataFrame:
     })
     dup = duplicate_key_rows(raw.filter(F.col("trip_id").isNotNull()), ["trip_id"]) \
         .select(F.lit("duplicate_trip_id").alias("rule"), "n_rows")
-    official = read_table(spark, base, "census_tracts").select(
-        F.col("geoid10").alias("_id")).distinct().withColumn("_known", F.lit(True))
-    ends = raw.select(F.monotonically_increasing_id().alias("_row"),
-                      F.explode(F.array("pickup_census_tract", "dropoff_census_tract")).alias("t")) \
-        .filter(F.col("t").isNotNull()).withColumn("_id", F.col("t").try_cast("bigint"))
-    unknown = ends.join(official, "_id", "left").filter(F.col("_known").isNull()) \
-        .agg(F.count_distinct("_row").alias("n_rows")) \
+    official = read_table(spark, base, "census_tracts").select("geoid10").distinct()
+
+    def known(end: str) -> DataFrame:
+        return official.select(F.col("geoid10").alias(f"{end}_id"),
+                               F.lit(True).alias(f"{end}_known"))
+    ends = raw.select(F.col("pickup_census_tract").alias("pu"), F.col("dropoff_census_tract").alias("do"))
+    ends = ends.join(known("pu"), F.col("pu").try_cast("bigint") == F.col("pu_id"), "left") \
+        .join(known("do"), F.col("do").try_cast("bigint") == F.col("do_id"), "left")
+    unknown_row = (F.col("pu").isNotNull() & F.col("pu_known").isNull()) | \
+        (F.col("do").isNotNull() & F.col("do_known").isNull())
+    unknown = ends.agg(F.count_if(unknown_row).alias("n_rows")) \
         .select(F.lit("unknown_tract").alias("rule"), "n_rows")
     return union_reports(spark, base_report, dup, unknown)
 
