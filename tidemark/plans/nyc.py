@@ -104,6 +104,9 @@ def resolve_codes(accepted: DataFrame) -> DataFrame:
 def trip_fact_codes(spark: SparkSession, base: str) -> DataFrame:
     """Coded fact columns; lines whose vendor code cannot map are dropped."""
     coded = resolve_codes(accepted_trips(_lines(spark, base)))
+    unmappable = coded.filter(~F.col("vendor_ok")).select(
+        "file_url", "line_no", F.col("text").alias("line"), F.lit("vendor_code").alias("reason"))
+    write_table(unmappable, work_path(spark, "trip_vendor_rejects"))
     return coded.filter("vendor_ok").select(
         "file_url", "line_no", "cab_type_id", F.col("vendor_code_id").alias("vendor_id"),
         "hvfhs_license_num_id", "pickup_date", "dropoff_date",

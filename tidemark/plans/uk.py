@@ -373,7 +373,11 @@ def load_prescriptions(spark: SparkSession, rx: DataFrame, addr: DataFrame, chem
      .option("partitionOverwriteMode", "dynamic").partitionBy("period")
      .bucketBy(buckets, "sk_practice_address").option("path", f"{root}/prescriptions")
      .saveAsTable(f"prescriptions_{abs(hash(root))}"))
-    return spark.read.parquet(f"{root}/prescriptions")
+    fact = spark.read.parquet(f"{root}/prescriptions")
+    # Periods are marked only after their rows are written.
+    fact.select("period").distinct().withColumn(
+        "loaded_timestamp", F.localtimestamp()).write.mode("append").parquet(f"{root}/loaded_periods")
+    return fact
 
 
 def period_audit(rx: DataFrame, addr: DataFrame) -> DataFrame:
