@@ -26,7 +26,8 @@ CAB_TYPES = {"yellow": 1, "green": 2, "fhvhv": 3}
 HVFHS_LICENCES = {"HV0002": 1, "HV0003": 2, "HV0004": 3, "HV0005": 4}
 
 
-def _lines(spark: SparkSession, base: str) -> DataFrame:
+def landed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The delivered lines table of a table folder."""
     return read_table(spark, base, "landed_lines")
 
 
@@ -51,12 +52,12 @@ def stage_trip_lines(lines: DataFrame, path: str) -> DataFrame:
 
 def trip_csv_parse(spark: SparkSession, base: str) -> DataFrame:
     """Typed staging table of all trip files; rejected lines are quarantined."""
-    return stage_trip_lines(_lines(spark, base), work_path(spark, "trip_staging"))
+    return stage_trip_lines(landed_lines(spark, base), work_path(spark, "trip_staging"))
 
 
 def trip_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Write and return the reject table: lines that cannot load, with the reason."""
-    rejects = rejected_lines(_lines(spark, base))
+    rejects = rejected_lines(landed_lines(spark, base))
     return write_table(rejects, work_path(spark, "trip_rejects"))
 
 
@@ -72,7 +73,7 @@ def reject_budget(lines: DataFrame, limit: int = REJECT_LIMIT) -> DataFrame:
 
 
 def trip_reject_budget(spark: SparkSession, base: str) -> DataFrame:
-    return reject_budget(_lines(spark, base))
+    return reject_budget(landed_lines(spark, base))
 
 
 # ---- codes -------------------------------------------------------------------
@@ -103,7 +104,7 @@ def resolve_codes(accepted: DataFrame) -> DataFrame:
 
 def trip_fact_codes(spark: SparkSession, base: str) -> DataFrame:
     """Coded fact columns; lines whose vendor code cannot map are dropped."""
-    coded = resolve_codes(accepted_trips(_lines(spark, base)))
+    coded = resolve_codes(accepted_trips(landed_lines(spark, base)))
     unmappable = coded.filter(~F.col("vendor_ok")).select(
         "file_url", "line_no", F.col("text").alias("line"), F.lit("vendor_code").alias("reason"))
     write_table(unmappable, work_path(spark, "trip_vendor_rejects"))
@@ -115,7 +116,7 @@ def trip_fact_codes(spark: SparkSession, base: str) -> DataFrame:
 
 def vendor_code_map(spark: SparkSession, base: str) -> DataFrame:
     """Distinct raw vendor texts of yellow and green lines and their ids."""
-    acc = accepted_trips(_lines(spark, base)).filter(F.col("file_type").isin("yellow", "green"))
+    acc = accepted_trips(landed_lines(spark, base)).filter(F.col("file_type").isin("yellow", "green"))
     raw = acc.select(F.coalesce(F.col("raw_vendor_id"), F.lit("")).alias("vendor_raw")).distinct()
     vid = vendor_id(F.when(F.col("vendor_raw") != "", F.col("vendor_raw")))
     return raw.select("vendor_raw", vid.cast("int").alias("vendor_id"),
@@ -124,7 +125,7 @@ def vendor_code_map(spark: SparkSession, base: str) -> DataFrame:
 
 def payment_type_normalize(spark: SparkSession, base: str) -> DataFrame:
     """Distinct raw payment texts of yellow and green lines and their category."""
-    acc = accepted_trips(_lines(spark, base)).filter(F.col("file_type").isin("yellow", "green"))
+    acc = accepted_trips(landed_lines(spark, base)).filter(F.col("file_type").isin("yellow", "green"))
     raw = acc.select(F.coalesce(F.col("raw_payment_type"), F.lit("")).alias("payment_raw")) \
         .distinct()
     return raw.select("payment_raw", payment_category(
@@ -140,7 +141,7 @@ def file_manifest(lines: DataFrame) -> DataFrame:
 
 
 def trip_file_manifest(spark: SparkSession, base: str) -> DataFrame:
-    return file_manifest(_lines(spark, base))
+    return file_manifest(landed_lines(spark, base))
 
 
 def new_manifest(files: DataFrame, loaded_before: dt.date | None = None,
@@ -170,7 +171,7 @@ def refresh_manifest(manifest: DataFrame, found: DataFrame) -> DataFrame:
 
 def trip_manifest_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh a manifest of pre-2017 files with all listed files; write it anew."""
-    found = file_manifest(_lines(spark, base))
+    found = file_manifest(landed_lines(spark, base))
     existing = new_manifest(found.filter(F.col("trip_month") < F.lit(dt.date(2017, 1, 1))),
                             dt.date(2016, 1, 1), dt.datetime(2020, 1, 1))
     existing = write_table(existing, work_path(spark, "trip_manifest"))
@@ -201,14 +202,14 @@ def pending_files(manifest: DataFrame) -> DataFrame:
 
 
 def trip_pending_files(spark: SparkSession, base: str) -> DataFrame:
-    files = file_manifest(_lines(spark, base)).withColumn(
+    files = file_manifest(landed_lines(spark, base)).withColumn(
         "loaded_timestamp", F.lit(None).cast("timestamp_ntz"))
     return pending_files(skip_files(files, dt.date(2015, 1, 1)))
 
 
 def trip_layout_routing(spark: SparkSession, base: str) -> DataFrame:
     """Layout and fields read for every trip file."""
-    files = trip_files(_lines(spark, base))
+    files = trip_files(landed_lines(spark, base))
     count = None
     for lay in LAYOUTS:
         count = (F.when(F.col("layout") == lay.name, lay.fields_read) if count is None
@@ -220,7 +221,7 @@ def trip_layout_routing(spark: SparkSession, base: str) -> DataFrame:
 
 def trip_surrogate_ids(spark: SparkSession, base: str) -> DataFrame:
     """Ids for two load runs; run 2 continues after run 1 and leaves it unchanged."""
-    acc = accepted_trips(_lines(spark, base)).select("file_url", "line_no", "trip_month")
+    acc = accepted_trips(landed_lines(spark, base)).select("file_url", "line_no", "trip_month")
     cut = F.col("trip_month") < F.lit(dt.date(2017, 1, 1))
     run1 = assign_keys(acc.filter(cut).drop("trip_month"), "id", ["file_url", "line_no"])
     run1 = write_table(run1.withColumn("run", F.lit(1)), work_path(spark, "trip_ids"))
@@ -241,7 +242,7 @@ def with_points(df: DataFrame) -> DataFrame:
 
 
 def trip_points(spark: SparkSession, base: str) -> DataFrame:
-    acc = accepted_trips(_lines(spark, base)).filter(F.col("layout").isin(*COORDINATE_LAYOUTS))
+    acc = accepted_trips(landed_lines(spark, base)).filter(F.col("layout").isin(*COORDINATE_LAYOUTS))
     return with_points(acc).select("file_url", "line_no", "pickup_x", "pickup_y",
                                    "dropoff_x", "dropoff_y")
 
@@ -249,14 +250,14 @@ def trip_points(spark: SparkSession, base: str) -> DataFrame:
 # ---- reports ---------------------------------------------------------------------
 
 def nyc_monthly_trips_by_type(spark: SparkSession, base: str) -> DataFrame:
-    acc = accepted_trips(_lines(spark, base))
+    acc = accepted_trips(landed_lines(spark, base))
     return acc.groupBy(F.col("file_type").alias("type"), "trip_month").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").cast("decimal(19,2)").alias("total_amount"))
 
 
 def nyc_payment_mix(spark: SparkSession, base: str) -> DataFrame:
-    acc = accepted_trips(_lines(spark, base)).filter(F.col("file_type").isin("yellow", "green"))
+    acc = accepted_trips(landed_lines(spark, base)).filter(F.col("file_type").isin("yellow", "green"))
     return acc.groupBy(F.col("file_type").alias("type"),
                        F.year("trip_month").cast("int").alias("year"),
                        payment_category(F.col("payment_type")).alias("payment_type")).agg(
@@ -266,14 +267,14 @@ def nyc_payment_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def nyc_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Data lines delivered more than once in the same file (partial aggregation first)."""
-    data = trip_data_lines(_lines(spark, base)).filter(F.col("text") != "")
+    data = trip_data_lines(landed_lines(spark, base)).filter(F.col("text") != "")
     return data.groupBy("file_url", F.col("text").alias("line")).agg(
         F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no")) \
         .filter(F.col("copies") >= 2)
 
 
 def nyc_late_trips(spark: SparkSession, base: str) -> DataFrame:
-    acc = accepted_trips(_lines(spark, base)).filter(F.col("pickup_datetime").isNotNull())
+    acc = accepted_trips(landed_lines(spark, base)).filter(F.col("pickup_datetime").isNotNull())
     start = F.col("trip_month").cast("timestamp_ntz")
     nxt = F.add_months(F.col("trip_month"), 1).cast("timestamp_ntz")
     late = F.col("pickup_datetime") < start
@@ -285,7 +286,7 @@ def nyc_late_trips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nyc_trip_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    acc = accepted_trips(_lines(spark, base))
+    acc = accepted_trips(landed_lines(spark, base))
 
     def zero(x: str, y: str):
         return (F.col(x) == 0) & (F.col(y) == 0)
@@ -308,7 +309,7 @@ def nyc_trip_distance_quantiles_approx(spark: SparkSession, base: str) -> DataFr
     ``percentile_approx`` keeps a bounded sketch per group (relative rank
     error 1/accuracy), merged map-side, so hot groups are not gathered.
     """
-    acc = accepted_trips(_lines(spark, base)).filter(F.col("trip_distance").isNotNull())
+    acc = accepted_trips(landed_lines(spark, base)).filter(F.col("trip_distance").isNotNull())
     q = F.percentile_approx("trip_distance", [0.5, 0.9], 1000)
     return acc.groupBy(F.col("file_type").alias("type"), "trip_month").agg(q.alias("q")) \
         .select("type", "trip_month", F.col("q")[0].cast("decimal(18,3)").alias("median"),
@@ -321,7 +322,7 @@ def _zone_line_trips(acc: DataFrame) -> DataFrame:
 
 def nyc_zone_flows(spark: SparkSession, base: str) -> DataFrame:
     """Origin-destination counts for files that carry zone ids."""
-    acc = _zone_line_trips(accepted_trips(_lines(spark, base))).filter(
+    acc = _zone_line_trips(accepted_trips(landed_lines(spark, base))).filter(
         F.col("pickup_locationid").isNotNull() & F.col("dropoff_locationid").isNotNull())
     flows = acc.groupBy(F.col("pickup_locationid").alias("pickup_location_id"),
                         F.col("dropoff_locationid").alias("dropoff_location_id")) \
@@ -338,7 +339,7 @@ def nyc_zone_flows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nyc_borough_revenue(spark: SparkSession, base: str) -> DataFrame:
-    acc = accepted_trips(_lines(spark, base)).filter(
+    acc = accepted_trips(landed_lines(spark, base)).filter(
         F.col("layout").isin("yellow_v3", "green_v3") & F.col("pickup_locationid").isNotNull())
     per_zone = acc.groupBy("pickup_locationid",
                            F.trunc("pickup_datetime", "month").alias("pickup_month")).agg(

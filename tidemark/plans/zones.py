@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.io import read_table, work_path, write_table
 from tidemark.operators import geo
-from tidemark.plans.nyc import _lines, with_points
+from tidemark.plans.nyc import landed_lines, with_points
 from tidemark.sources.trip_csv import COORDINATE_LAYOUTS, ZONE_LAYOUTS, accepted_trips
 
 KEY = "location_id"
@@ -107,7 +107,7 @@ class ZoneIndex:
 
 
 def _coordinate_points(spark: SparkSession, base: str) -> DataFrame:
-    acc = accepted_trips(_lines(spark, base)).filter(F.col("layout").isin(*COORDINATE_LAYOUTS))
+    acc = accepted_trips(landed_lines(spark, base)).filter(F.col("layout").isin(*COORDINATE_LAYOUTS))
     return with_points(acc)
 
 
@@ -145,13 +145,13 @@ def backfill_zones(accepted: DataFrame, index: ZoneIndex, paired: bool = True) -
 
 
 def trip_zone_backfill(spark: SparkSession, base: str) -> DataFrame:
-    acc = accepted_trips(_lines(spark, base))
+    acc = accepted_trips(landed_lines(spark, base))
     return backfill_zones(acc, ZoneIndex.for_zones(spark, _zones(spark, base)))
 
 
 def nyc_daily_zone_pickups(spark: SparkSession, base: str) -> DataFrame:
     """Trips per pickup day and pickup zone across all layouts (each end on its own)."""
-    acc = accepted_trips(_lines(spark, base)).filter(F.col("pickup_datetime").isNotNull())
+    acc = accepted_trips(landed_lines(spark, base)).filter(F.col("pickup_datetime").isNotNull())
     index = ZoneIndex.for_zones(spark, _zones(spark, base))
     keys = ["file_url", "line_no"]
     coords = with_points(acc.filter(F.col("layout").isin(*COORDINATE_LAYOUTS)))

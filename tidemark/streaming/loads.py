@@ -81,7 +81,7 @@ def load_prescribing_stream(spark: SparkSession, landing: str, addresses: DataFr
         .parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_prescribing(batch).join(F.broadcast(pairs), ["practice", "period"], "left")
+        rows = clean_prescribing(batch).join(pairs, ["practice", "period"], "left")
         kept = with_chemical(rows.filter(F.col("_has").isNotNull()), chemicals).select(
             "practice", "bnf_code", "items", "act_cost", "period",
             month_start_from_yyyymm(F.col("period")).alias("period_first_day_as_date"), "chem_sub")
