@@ -19,9 +19,10 @@ from tidemark.plans.chicago import delivery_winners
 from tidemark.sources.trip_csv import accepted_trips
 
 
-def _gbt(label: str, seed: int = 7, rounds: int = 60, step: float = 0.1) -> GBTRegressor:
+def _gbt(label: str, seed: int = 7, rounds: int = 60, step: float = 0.1,
+         depth: int = 5) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol=label, lossType="absolute",
-                        maxIter=rounds, maxDepth=5, stepSize=step, seed=seed)
+                        maxIter=rounds, maxDepth=depth, stepSize=step, seed=seed)
 
 
 def _card_trips(raw: DataFrame) -> DataFrame:
@@ -38,14 +39,19 @@ def _card_trips(raw: DataFrame) -> DataFrame:
         F.coalesce("dropoff_community_area", F.lit(-1)).cast("double").alias("do_area"),
         F.coalesce("company", F.lit("UNKNOWN")).alias("company"),
         *[F.coalesce(parse_money(F.col(c)).cast("double"), F.lit(-1.0)).alias(f"{c}_v")
-          for c in ("tolls", "extras", "trip_total")])
+          for c in ("tolls", "extras", "trip_total")],
+        F.coalesce((parse_money(F.col("trip_total")) - parse_money(F.col("fare"))
+                    - F.coalesce(parse_money(F.col("tolls")), F.lit(0))
+                    - F.coalesce(parse_money(F.col("extras")), F.lit(0))).cast("double"),
+                   F.lit(-1.0)).alias("unexplained_v"))
     return rows.filter(F.col("fare_v").isNotNull() & F.col("tip_v").isNotNull())
 
 
 # Whether a card tip is recorded at all (most are zero) does not depend on
 # fare, distance, time, company or area, so those alone cannot beat the
-# median tip.  The trip's other recorded amounts carry that signal.
-TIP_AMOUNT_FEATURES = ["tolls_v", "extras_v", "trip_total_v"]
+# median tip.  The trip's other recorded amounts carry that signal: the part
+# of the total that fare, tolls and extras leave unexplained.
+TIP_AMOUNT_FEATURES = ["tolls_v", "extras_v", "trip_total_v", "unexplained_v"]
 
 
 def tip_model(raw: DataFrame) -> DataFrame:
@@ -57,7 +63,7 @@ def tip_model(raw: DataFrame) -> DataFrame:
         StringIndexer(inputCol="company", outputCol="company_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=["fare_v", "miles", "seconds", "hour", "pu_area", "do_area",
                                    "company_ix", *TIP_AMOUNT_FEATURES], outputCol="features"),
-        _gbt("tip_v")])
+        _gbt("tip_v", step=0.2, depth=3)])
     model = pipe.fit(train)
     return model.transform(score).select(
         "trip_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_tip"))
