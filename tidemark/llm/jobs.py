@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.io import read_table
 from tidemark.llm.exact_duplicates import exact_duplicates
 from tidemark.llm.near_duplicates import NearDuplicateSettings, near_duplicates
+from tidemark.llm.quality_rules import apply_quality_rules
 from tidemark.llm.sequence_packing import pack_sequences, word_lengths
 from tidemark.llm.source_mixing import mix_sources
 
@@ -38,3 +39,8 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents laid out in sequences of up to 4,096 words."""
     return pack_sequences(word_lengths(read_table(spark, folder, "documents")))
+
+
+def check_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdicts of all documents, with cutoffs from all labels."""
+    return apply_quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
