@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tidemark.io import read_table
 from tidemark.llm.exact_duplicates import exact_duplicates
 from tidemark.llm.near_duplicates import NearDuplicateSettings, near_duplicates
+from tidemark.llm.quality_ranking import rank_quality
 from tidemark.llm.quality_rules import apply_quality_rules
 from tidemark.llm.sequence_packing import pack_sequences, word_lengths
 from tidemark.llm.source_mixing import mix_sources
+from tidemark.llm.toxicity import score_toxicity
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +46,13 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def check_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdicts of all documents, with cutoffs from all labels."""
     return apply_quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of all documents, learned from preference pairs."""
+    return rank_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def score_documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of all documents."""
+    return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
