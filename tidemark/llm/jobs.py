@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.io import read_table
 from tidemark.llm.exact_duplicates import exact_duplicates
+from tidemark.llm.license_scan import scan_licenses
 from tidemark.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from tidemark.llm.quality_ranking import rank_quality
 from tidemark.llm.quality_rules import apply_quality_rules
 from tidemark.llm.sequence_packing import pack_sequences, word_lengths
 from tidemark.llm.source_mixing import mix_sources
+from tidemark.llm.token_files import tokenize_documents
 from tidemark.llm.toxicity import score_toxicity
 
 
@@ -56,3 +60,14 @@ def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of all documents."""
     return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses named in all documents."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def tokenize_all_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token files of all documents; the tokenizer lies in the folder that TOKENIZER_DIR names."""
+    return tokenize_documents(read_table(spark, folder, "documents"),
+                              os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
