@@ -9,12 +9,17 @@ does not also count as its parts.  Everything runs as column expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII characters that separate words; everything else belongs to a word.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+LETTER = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
+#: A text without any of these words, in lower case, names no license.
+TRIGGERS = ("licen", "spdx", "creative", "domain", "reserved", "redistribut", "permission", "as-is")
 
 #: Phrases that always count, with their labels.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -63,14 +68,20 @@ LICENSES = {
     "x11": ("x11", "x11", "x11"),
 }
 
-#: Creative Commons terms: label, long name, short name.
+#: Creative Commons terms: label, keyword that must occur, pattern.
 COMMONS = (
-    ("cc-by-nc-nd", "attribution-noncommercial-noderiv(?:ative)?s", "by-nc-nd"),
-    ("cc-by-nc-sa", "attribution-noncommercial-sharealike", "by-nc-sa"),
-    ("cc-by-nc", "attribution-noncommercial", "by-nc"),
-    ("cc-by-nd", "attribution-noderiv(?:ative)?s", "by-nd"),
-    ("cc-by-sa", "attribution-sharealike", "by-sa"),
-    ("cc-by", "attribution", "by"),
+    ("cc-by-nc-nd", "by-nc-nd", "cc[- ]by-nc-nd"),
+    ("cc-by-nc-nd", "noncommercial-noderiv", "creative commons attribution-noncommercial-noderiv(?:ative)?s"),
+    ("cc-by-nc-sa", "by-nc-sa", "cc[- ]by-nc-sa"),
+    ("cc-by-nc-sa", "noncommercial-sharealike", "creative commons attribution-noncommercial-sharealike"),
+    ("cc-by-nc", "by-nc", "cc[- ]by-nc"),
+    ("cc-by-nc", "attribution-noncommercial", "creative commons attribution-noncommercial"),
+    ("cc-by-nd", "by-nd", "cc[- ]by-nd"),
+    ("cc-by-nd", "attribution-noderiv", "creative commons attribution-noderiv(?:ative)?s"),
+    ("cc-by-sa", "by-sa", "cc[- ]by-sa"),
+    ("cc-by-sa", "attribution-sharealike", "creative commons attribution-sharealike"),
+    ("cc-by", "cc", "cc[- ]by"),
+    ("cc-by", "commons attribution", "creative commons attribution"),
 )
 
 #: Sentences that only one license text holds: label, keyword, pattern.
@@ -107,12 +118,10 @@ def signature_rules() -> list[tuple[int, str, str, str]]:
                   (2, label, key, _pattern(f"{grant}{title}(?:{version})?")),
                   (3, label, key, _pattern(f"{title}{version}")),
                   (4, label, key, _pattern(title))]
-    for label, name, short in COMMONS:
-        terms = f"(?:creative commons {name}|cc[- ]{short})"
-        found += [(0, label, "spdx", _pattern(f"spdx-license-identifier: ?cc-{short}-[0-9.]+")),
-                  (2, label, "c", _pattern(f"{grant}{terms}(?:{version})?")),
-                  (3, label, "c", _pattern(f"{terms}{version}")),
-                  (4, label, "c", _pattern(terms))]
+    for label, key, terms in COMMONS:
+        found += [(2, label, key, _pattern(f"{grant}{terms}(?:{version})?")),
+                  (3, label, key, _pattern(f"{terms}{version}")),
+                  (4, label, key, _pattern(terms))]
     return sorted(found, key=lambda rule: rule[0])
 
 
@@ -145,7 +154,7 @@ def _detections(text: Column) -> Column:
     """Spans of all rules whose keyword occurs, in reading order, longest and best first."""
     table = F.array(*(F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.lit(key).alias("keyword"),
                                F.lit(pattern).alias("pattern")) for rank, label, key, pattern in signature_rules()))
-    low = F.lower(text)
+    low = F.regexp_replace(F.lower(text), r"[\s,]+", " ")
     return _let(low, lambda t: F.sort_array(F.flatten(F.transform(
         F.filter(table, lambda rule: F.contains(t, rule["keyword"])),
         lambda rule: F.transform(_places(text, rule), lambda span: F.struct(
@@ -188,13 +197,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     gaps = f"{GAP}+"
     phrases = "|".join(phrase.replace(" ", gaps) for phrase in BASE_PHRASES)
     base = f"(?i)(?<!{LETTER})(?:{phrases})(?!{LETTER})"
-    trigger = (f"(?i)licen[sc]e|spdx|creative commons|public domain|all rights reserved|cc0|cc{GAP}+by|"
-               "redistribut|permission (?:is hereby|to use)|provided 'as-is'")
     text = F.coalesce(F.col("text"), F.lit(""))
     hot = F.col("hot")
-    read = (docs.select("doc_id", text.alias("text"))
+    named_cc = F.contains("low", F.lit("cc")) & F.col("low").rlike(f"cc(?:0|{gaps}by)")
+    read = (docs.select("doc_id", text.alias("text"), F.lower(text).alias("low"))
             .select("doc_id", "text", _words(F.col("text")).cast("long").alias("n_words"),
-                    F.col("text").rlike(trigger).alias("hot"))
+                    reduce(or_, (F.contains("low", F.lit(word)) for word in TRIGGERS), named_cc).alias("hot"))
             .select("*", F.when(hot, F.regexp_extract_all("text", F.lit(base), F.lit(0))).alias("hits"),
                     F.when(hot, F.split("text", base)).alias("gaps"),
                     F.when(hot, _let(_detections(F.col("text")), _outermost)).alias("found")))
