@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.io import read_table
 from tidemark.llm.exact_duplicates import exact_duplicates
+from tidemark.llm.html_extraction import extract_pages
 from tidemark.llm.license_scan import scan_licenses
 from tidemark.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from tidemark.llm.quality_ranking import rank_quality
@@ -71,3 +72,8 @@ def tokenize_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token files of all documents; the tokenizer lies in the folder that TOKENIZER_DIR names."""
     return tokenize_documents(read_table(spark, folder, "documents"),
                               os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of all pages."""
+    return extract_pages(read_table(spark, folder, "pages"))
