@@ -7,9 +7,11 @@ Bands of bins put similar sets into shared buckets.
 
 A bucket is never expanded into all its pairs.  Each bucket links its members
 to one centre (a star), the links are confirmed on the full shingle sets, and
-only buckets whose members still lie in different groups get another centre.
-What stars leave open at the end is compared exactly: the members outside a
-bucket's largest group against the members of other groups in that bucket.
+only buckets whose members still lie in different groups get another centre,
+first the member that shares most with others.  What stars leave open at the
+end is compared exactly: the members outside a bucket's largest group against
+the members of other groups in that bucket, unless too few of their shingles
+occur in any other set to reach the similarity.
 """
 
 from __future__ import annotations
@@ -151,8 +153,12 @@ def _ordered(a: str, b: str) -> list:
 
 
 def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each member with its bucket's centre, where the two lie in different groups."""
-    rank = F.col("node") if turn == 0 else F.xxhash64("node", "band", F.lit(turn))
+    """Each member with its bucket's centre, where the two lie in different groups.
+
+    The centre is the smallest node, then the one that meets most others in
+    buckets, then a random one.
+    """
+    rank = [F.col("node"), -F.col("meetings"), F.xxhash64("node", "band", F.lit(turn))][min(turn, 2)]
     centres = (members.groupBy("band")
                .agg(F.min(F.struct(rank.alias("rank"), "node", "component")).alias("c"),
                     F.min("component").alias("low"), F.max("component").alias("high"))
@@ -163,16 +169,28 @@ def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
             .select(*_ordered("node", "centre")).distinct())
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """Members outside their bucket's largest group, with the other groups' members."""
+def _open_pairs(members: DataFrame, sets: DataFrame, pct: int, path: str) -> DataFrame:
+    """Members outside their bucket's largest group, with the other groups' members.
+
+    Two sets share at most the shingles that either has in common with any
+    other set, so pairs for which that is too few are left out.
+    """
     groups = members.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = (groups.groupBy("band")
                .agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("k"))
                .filter("k > 1").select("band", F.col("m.component").alias("main")))
-    rest = (members.join(largest, "band").filter("component <> main")
-            .select("band", F.col("node").alias("other"), F.col("component").alias("other_component")))
-    return (members.join(rest, "band").filter("component <> other_component")
-            .select(*_ordered("node", "other")).distinct())
+    mixed = members.join(largest, "band").select("band", "node", "component", "main")
+    shingles = (sets.join(mixed.select("node").distinct(), "node")
+                .select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1")
+    bounds = (shingles.join(common, "shingle").groupBy("node")
+              .agg(F.first("n").alias("n"), F.count("*").alias("common")))
+    known = write_table(mixed.join(bounds, "node").filter(F.col("common") * 100 >= F.col("n") * pct), path)
+    rest = (known.filter("component <> main")
+            .select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "common"))))
+    reach = (F.least("common", "other_common") * (100 + pct) >= (F.col("n") + F.col("other_n")) * pct)
+    return (known.join(rest, "band").filter("component <> other_component").filter(reach)
+            .select(*_ordered("node", "other_node")).distinct())
 
 
 def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings | None = None) -> DataFrame:
@@ -196,9 +214,10 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings | None = No
                         .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")),
                         f"{base}/nodes")
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    shared = (entries.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .filter("low < high").select("band"))
-    buckets = write_table(entries.join(shared, "band"), f"{base}/buckets")
+    shared = (entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"))
+    met = write_table(entries.join(shared, "band"), f"{base}/met")
+    buckets = write_table(met.join(met.groupBy("node").agg(F.sum("n").alias("meetings")), "node").drop("n"),
+                          f"{base}/buckets")
     wanted = write_table(buckets.select(F.col("node").alias("doc_id")).distinct(), f"{base}/wanted")
     sets = write_table(texts.join(wanted, "doc_id")
                        .mapInArrow(_full_sets(settings.shingle_words), "node long, shingles array<long>")
@@ -208,11 +227,11 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings | None = No
     links = labels = None
     for turn in range(settings.star_rounds + 1):
         exact = turn == settings.star_rounds
-        pairs = _open_pairs(members) if exact else _star_pairs(members, turn)
+        pairs = (_open_pairs(members, sets, settings.similarity_pct, f"{base}/open") if exact
+                 else _star_pairs(members, turn))
+        pairs = write_table(pairs, f"{base}/pairs{turn}")
         found = write_table(_confirm(pairs, sets, settings.similarity_pct), f"{base}/links{turn}")
         if found.isEmpty():
-            if turn == 0 or exact:
-                break
             continue
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links, f"{base}/components{turn}")
