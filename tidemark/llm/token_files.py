@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tidemark.io import work_path
 
 END_ID = 1
-MEMORY = 400_000
+MEMORY = 1_000_000
 ROWS = 500
 
 
