@@ -38,3 +38,27 @@ def test_load_marks_files_and_resumes(spark):
     ids = [r.id for r in spark.read.parquet(store.fact).select("id").collect()]
     assert len(set(ids)) == len(ids)
     assert spark.read.parquet(store.fact).filter(F.col("src_file_id").isNull()).count() == 0
+
+
+def test_files_that_arrive_later_load_and_no_line_is_lost(spark):
+    header_only = "https://t.example/trip-data/yellow_tripdata_2014-08.csv"
+    later = "https://t.example/trip-data/yellow_tripdata_2014-09.csv"
+    schema = "file_url string, line_no bigint, line string"
+    # Made-up lines: a wide flag and a long distance must survive the load.
+    wide = YL.format(x=1.5, y=1.5).replace(",2.60,", ",12345678901.25,").replace(",N,", ",NO,")
+    first = [row for row in LINES if row[0] == Y] + [(header_only, 1, "header\r")]
+    second = [(later, 1, "header\r"), (later, 2, wide), (later, 3, "cut off\r")]
+    zones = spark.createDataFrame(ZONES, "location_id int, borough string, zone_name string, "
+                                  "service_zone string, polygon_wkt string")
+    store = TripStore(tempfile.mkdtemp(prefix="trips-", dir="/tmp"))
+    details = load_pending(spark, spark.createDataFrame(first, schema), zones, store).collect()
+    assert {r.file_url: r.rows_loaded for r in details} == {Y: 3, header_only: 0}
+    load_pending(spark, spark.createDataFrame(first + second, schema), zones, store)
+    fact = spark.read.parquet(store.fact)
+    rejects = {(r.file_url, r.line_no): r.reason for r in spark.read.parquet(store.rejects).collect()}
+    assert rejects == {(Y, 4): "vendor_code", (later, 3): "field_count"}
+    assert fact.count() + len(rejects) == 5
+    row = fact.filter("store_and_fwd_flag = 'NO'").first()
+    assert float(row.trip_distance) == 12345678901.25
+    _, manifest = store.latest_manifest(spark)
+    assert manifest.filter("loaded_timestamp is null").count() == 0

@@ -35,3 +35,11 @@ def test_address_snapshot_rules(spark):
     snap = {r.practice: r for r in uk.address_snapshot(addr).collect()}
     assert set(snap) == {"A1"} and snap["A1"].postcode_full == "AB1 2CE"
     assert snap["A1"].postcode == "AB1"
+
+
+def test_practice_churn_compares_each_period_with_the_one_before(spark):
+    rows = [(202001, "A"), (202001, "B "), (202001, None), (202003, "B"), (202003, "B"), (202003, "C"),
+            (202004, "A"), (202004, "B"), (202004, "C"), (202004, " ")]
+    found = uk.practice_churn(spark.createDataFrame(rows, "period int, practice string"))
+    assert sorted(map(tuple, found.collect())) == [
+        (202003, "A", 202001, "vanished"), (202003, "C", 202001, "appeared"), (202004, "A", 202003, "appeared")]

@@ -34,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = f"{warehouse.rstrip('/')}/tidemark-checkpoints"

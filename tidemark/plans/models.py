@@ -1,19 +1,20 @@
 """Learned estimates over the loaded trips, trained and scored with Spark ML.
 
-Gradient-boosted trees with absolute loss (the error the estimates are
-judged by) run distributed on the executors; features are plain columns of
+Fares come from gradient-boosted trees with absolute loss, tips from a ridge
+regression (most card tips are zero, so a tip's mean is what can be learned).
+Both run distributed on the executors; features are plain columns of
 the staged trips, so training and scoring scale with the tables.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.cleaning import parse_money, parse_ts12
+from tidemark.functions.cleaning import parse_money
 from tidemark.io import read_table
 from tidemark.plans.chicago import delivery_winners
 from tidemark.sources.trip_csv import accepted_trips
@@ -28,42 +29,34 @@ def _gbt(label: str, seed: int = 7, rounds: int = 60, step: float = 0.1,
 def _card_trips(raw: DataFrame) -> DataFrame:
     """Card-paid trips with parsable fare and tips, one row per trip id and delivery."""
     w = delivery_winners(raw).filter(F.col("payment_type") == "Credit Card")
-    start = parse_ts12(F.col("trip_start_timestamp"))
     rows = w.select(
         "trip_id", "batch_no", parse_money(F.col("fare")).cast("double").alias("fare_v"),
         parse_money(F.col("tips")).cast("double").alias("tip_v"),
-        F.coalesce(F.col("trip_miles").cast("double"), F.lit(-1.0)).alias("miles"),
-        F.coalesce(F.col("trip_seconds").cast("double"), F.lit(-1.0)).alias("seconds"),
-        F.coalesce(F.hour(start), F.lit(-1)).cast("double").alias("hour"),
+        F.coalesce(F.col("trip_miles").cast("double"), F.lit(0.0)).alias("miles"),
+        F.coalesce(F.col("trip_seconds").cast("double"), F.lit(0.0)).alias("seconds"),
         F.coalesce("pickup_community_area", F.lit(-1)).cast("double").alias("pu_area"),
         F.coalesce("dropoff_community_area", F.lit(-1)).cast("double").alias("do_area"),
-        F.coalesce("company", F.lit("UNKNOWN")).alias("company"),
-        *[F.coalesce(parse_money(F.col(c)).cast("double"), F.lit(-1.0)).alias(f"{c}_v")
-          for c in ("tolls", "extras", "trip_total")],
-        F.coalesce((parse_money(F.col("trip_total")) - parse_money(F.col("fare"))
-                    - F.coalesce(parse_money(F.col("tolls")), F.lit(0))
-                    - F.coalesce(parse_money(F.col("extras")), F.lit(0))).cast("double"),
-                   F.lit(-1.0)).alias("unexplained_v"))
-    return rows.filter(F.col("fare_v").isNotNull() & F.col("tip_v").isNotNull())
-
-
-# Whether a card tip is recorded at all (most are zero) does not depend on
-# fare, distance, time, company or area, so those alone cannot beat the
-# median tip.  The trip's other recorded amounts carry that signal: the part
-# of the total that fare, tolls and extras leave unexplained.
-TIP_AMOUNT_FEATURES = ["tolls_v", "extras_v", "trip_total_v", "unexplained_v"]
+        F.coalesce("company", F.lit("UNKNOWN")).alias("company"))
+    return rows.filter(F.col("fare_v").isNotNull() & F.col("tip_v").isNotNull()) \
+        .withColumn("fare_log", F.log1p(F.greatest(F.col("fare_v"), F.lit(0.0))))
 
 
 def tip_model(raw: DataFrame) -> DataFrame:
-    """Predict tips of delivery-2 card trips from a model trained on delivery 1."""
+    """Predict tips of delivery-2 card trips from a model trained on delivery 1.
+
+    Trips that come again in delivery 2 are left out of the training rows.
+    """
     trips = _card_trips(raw)
-    train = trips.filter(F.col("batch_no") == 1)
     score = trips.filter(F.col("batch_no") == 2)
+    train = trips.filter(F.col("batch_no") == 1).join(score.select("trip_id"), "trip_id", "left_anti")
+    named = ["company", "pu_area", "do_area"]
     pipe = Pipeline(stages=[
-        StringIndexer(inputCol="company", outputCol="company_ix", handleInvalid="keep"),
-        VectorAssembler(inputCols=["fare_v", "miles", "seconds", "hour", "pu_area", "do_area",
-                                   "company_ix", *TIP_AMOUNT_FEATURES], outputCol="features"),
-        _gbt("tip_v", step=0.2, depth=3)])
+        StringIndexer(inputCols=named, outputCols=[f"{c}_ix" for c in named], handleInvalid="keep",
+                      stringOrderType="frequencyDesc"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in named], outputCols=[f"{c}_hot" for c in named]),
+        VectorAssembler(inputCols=["fare_v", "fare_log", "miles", "seconds", *(f"{c}_hot" for c in named)],
+                        outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="tip_v", regParam=1.0, standardization=False)])
     model = pipe.fit(train)
     return model.transform(score).select(
         "trip_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_tip"))
@@ -77,8 +70,7 @@ def _fare_rows(lines: DataFrame) -> DataFrame:
     acc = accepted_trips(lines).filter(
         (F.col("file_type") == "yellow") & (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0)
         & (F.col("dropoff_datetime") > F.col("pickup_datetime")))
-    secs = F.unix_timestamp(F.col("dropoff_datetime").cast("timestamp")) - \
-        F.unix_timestamp(F.col("pickup_datetime").cast("timestamp"))
+    secs = F.timestamp_diff("SECOND", "pickup_datetime", "dropoff_datetime")
     return acc.select(
         "file_url", "line_no", "trip_month", F.col("fare_amount").cast("double").alias("fare"),
         F.col("trip_distance").cast("double").alias("distance"), secs.cast("double").alias("seconds"),

@@ -63,10 +63,11 @@ def trip_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def reject_budget(lines: DataFrame, limit: int = REJECT_LIMIT) -> DataFrame:
     """Per trip file: data lines, rejects and ok / warn / fail against the limit."""
-    parsed = parse_trip_lines(lines)
-    per_file = parsed.groupBy("file_url").agg(
+    counts = parse_trip_lines(lines).groupBy("file_url").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(~F.col("accepted")).alias("rejected"))
+    listed = trip_files(lines).filter(F.col("layout").isNotNull()).select("file_url")
+    per_file = listed.join(counts, "file_url", "left").na.fill(0)
     status = F.when(F.col("rejected") > limit, "fail") \
         .when(F.col("rejected") >= 1, "warn").otherwise("ok")
     return per_file.withColumn("status", status)
@@ -161,8 +162,11 @@ def new_manifest(files: DataFrame, loaded_before: dt.date | None = None,
 
 def refresh_manifest(manifest: DataFrame, found: DataFrame) -> DataFrame:
     """Add found files whose (type, trip_month) is new; known rows stay as they are."""
-    unseen = found.join(manifest.select("type", "trip_month"), ["type", "trip_month"],
-                        "left_anti")
+    one_each = found.groupBy("type", "trip_month").agg(
+        F.min_by(F.struct("site_url", "filename"), F.struct("filename", "site_url")).alias("f")) \
+        .select("type", "trip_month", "f.site_url", "f.filename")
+    unseen = one_each.join(manifest.select("type", "trip_month"), ["type", "trip_month"],
+                           "left_anti")
     fresh = assign_keys(unseen, "id", ["trip_month", "type"], max_key(manifest, "id"))
     fresh = fresh.select("id", "type", "trip_month", "site_url", "filename",
                          F.lit(None).cast("timestamp_ntz").alias("loaded_timestamp"))

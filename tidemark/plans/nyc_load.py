@@ -3,7 +3,8 @@
 One run loads every pending file of a known provider at once (the parse is
 per line, so a run of many files is one distributed job, not a loop):
 
-1. parse the pending files' lines and count rejects per file;
+1. add newly listed files to the manifest, parse the pending files' lines,
+   count rejects per file and write the rejected lines to the reject table;
 2. files over the reject limit load nothing and stay pending;
 3. the other files' accepted lines get zones, codes and ids and are written
    to the fact, partitioned by source file id, with dynamic partition
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.io import read_if_exists, read_table, work_path, write_table
 from tidemark.operators.keys import assign_keys, max_key
 from tidemark.plans.audit import run_logged
-from tidemark.plans.nyc import CAB_TYPES, REJECT_LIMIT, new_manifest, resolve_codes, file_manifest
+from tidemark.plans.nyc import CAB_TYPES, REJECT_LIMIT, file_manifest, new_manifest, refresh_manifest, resolve_codes
 from tidemark.plans.zones import ZoneIndex, backfill_zones
 from tidemark.sources.trip_csv import parse_trip_lines
 
@@ -49,6 +50,7 @@ class TripStore:
         self.root = root
         self.fact = f"{root}/trips"
         self.manifest = f"{root}/manifest"
+        self.rejects = f"{root}/rejects"
 
     def latest_manifest(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
         log = read_if_exists(spark, self.manifest)
@@ -63,11 +65,12 @@ class TripStore:
             .filter(F.col("version") == version).drop("version")
 
 
-def file_details(parsed: DataFrame, limit: int = REJECT_LIMIT) -> DataFrame:
-    """Per file: accepted and rejected line counts and the log level."""
-    per_file = parsed.groupBy("file_url").agg(
+def file_details(files: DataFrame, parsed: DataFrame, limit: int = REJECT_LIMIT) -> DataFrame:
+    """Per file, also without data lines: accepted and rejected line counts and the log level."""
+    counts = parsed.groupBy("file_url").agg(
         F.count_if("accepted").alias("accepted_lines"),
         F.count_if(~F.col("accepted")).alias("rows_rejected"))
+    per_file = files.select("file_url").join(counts, "file_url", "left").na.fill(0)
     level = F.when(F.col("rows_rejected") > limit, "ERROR") \
         .when(F.col("rows_rejected") > 0, "WARN").otherwise("INFO")
     return per_file.select(
@@ -76,6 +79,19 @@ def file_details(parsed: DataFrame, limit: int = REJECT_LIMIT) -> DataFrame:
         .cast("bigint").alias("rows_loaded"), "rows_rejected")
 
 
+def write_rejects(parsed: DataFrame, urls: DataFrame, store: TripStore) -> None:
+    """Keep every line of these files that the fact leaves out, with the reason.
+
+    A file that loads again replaces its own rejected lines.
+    """
+    reason = F.coalesce("reject_reason", F.when(~F.col("vendor_ok"), F.lit("vendor_code")))
+    resolve_codes(parsed).withColumn("reason", reason).filter("reason is not null") \
+        .join(F.broadcast(urls), "file_url") \
+        .select("file_url", "line_no", F.col("text").alias("line"), "reason", "src_file_id") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("src_file_id").parquet(store.rejects)
+
+
 def build_trip_fact(accepted: DataFrame, index: ZoneIndex, start_after: int) -> DataFrame:
     """29-column fact rows for accepted lines (with ``src_file_id`` already attached)."""
     coded = resolve_codes(accepted).filter("vendor_ok")
@@ -86,10 +102,10 @@ def build_trip_fact(accepted: DataFrame, index: ZoneIndex, start_after: int) ->
     return rows.select(
         "id", "src_file_id", "cab_type_id", F.col("vendor_code_id").cast("string").alias("vendorid"),
         "hvfhs_license_num_id", "pickup_date", "dropoff_date", "pickup_datetime",
-        "dropoff_datetime", F.substring("store_and_fwd_flag", 1, 1).alias("store_and_fwd_flag"),
+        "dropoff_datetime", "store_and_fwd_flag",
         "rate_code_id", "pickup_longitude", "pickup_latitude", "pickup_location_id",
         "dropoff_longitude", "dropoff_latitude", "dropoff_location_id", "passenger_count",
-        F.col("trip_distance").try_cast("decimal(12,3)").alias("trip_distance"),
+        "trip_distance",
         "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
         "improvement_surcharge", "total_amount",
         F.col("payment_category").alias("payment_type"),
@@ -100,9 +116,11 @@ def load_pending(spark: SparkSession, lines: DataFrame, zones: DataFrame, store:
                  now: dt.datetime | None = None, limit: int = REJECT_LIMIT) -> DataFrame:
     """Load every pending file once; returns the per-file detail rows of this run."""
     version, manifest = store.latest_manifest(spark)
+    listed = file_manifest(lines)
     if manifest is None:
-        manifest = store.append_manifest(new_manifest(file_manifest(lines)), 1)
-        version = 1
+        version, manifest = 1, store.append_manifest(new_manifest(listed), 1)
+    elif not listed.join(manifest, ["type", "trip_month"], "left_anti").isEmpty():
+        version, manifest = version + 1, store.append_manifest(refresh_manifest(manifest, listed), version + 1)
     pending = manifest.filter(F.col("loaded_timestamp").isNull() & F.col("type").isin(*CAB_TYPES))
     if pending.isEmpty():
         return spark.createDataFrame([], "file_url string, log_level string, "
@@ -111,13 +129,14 @@ def load_pending(spark: SparkSession, lines: DataFrame, zones: DataFrame, store:
                           F.col("id").alias("src_file_id"))
     parsed = parse_trip_lines(lines.join(F.broadcast(urls.select("file_url")), "file_url",
                                          "left_semi"))
-    details = write_table(file_details(parsed, limit), f"{store.root}/_run/{version:06d}")
+    details = write_table(file_details(urls, parsed, limit), f"{store.root}/_run/{version:06d}")
     ok_files = details.filter(F.col("log_level") != "ERROR").select("file_url")
+    write_rejects(parsed, urls, store)
     accepted = parsed.filter("accepted").join(F.broadcast(ok_files), "file_url", "left_semi") \
         .join(F.broadcast(urls), "file_url")
     fact_so_far = read_if_exists(spark, store.fact)
     start_after = max_key(fact_so_far, "id") if fact_so_far is not None else 0
-    fact = build_trip_fact(accepted, ZoneIndex.for_zones(spark, zones), start_after)
+    fact = build_trip_fact(accepted, ZoneIndex(spark, zones), start_after)
     # Rebalance lets adaptive execution split the hot file and merge small
     # ones, so each file partition gets a few well-sized output files.
     fact.hint("rebalance", "src_file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \

@@ -408,3 +408,28 @@ def uk_load_audit(spark: SparkSession, base: str) -> DataFrame:
         load_prescriptions(spark, rx, addr, chem, root)
         return period_audit(rx, addr)
     return run_logged(spark, root, "PRESCRIPTIONS_LOAD", job)
+
+
+def practice_churn(addresses: DataFrame) -> DataFrame:
+    """Practices that appear in or vanish from the address files between consecutive periods.
+
+    Returns period, practice, previous_period and change ("appeared" or
+    "vanished"); the first period has nothing to compare with.
+    """
+    listed = addresses.select("period", F.trim("practice").alias("practice")).distinct()
+    periods = addresses.select("period").distinct() \
+        .withColumn("next_period", F.lead("period").over(Window.orderBy("period")))
+    listed = listed.filter("practice <> ''").join(F.broadcast(periods), "period")
+    before = listed.filter("next_period is not null").select(
+        F.col("next_period").alias("period"), "practice", F.lit(True).alias("was"))
+    now = listed.select("period", "practice", F.lit(True).alias("is"))
+    previous = periods.select(F.col("period").alias("previous_period"), F.col("next_period").alias("period"))
+    return now.join(before, ["period", "practice"], "full") \
+        .filter(F.col("was").isNull() | F.col("is").isNull()) \
+        .join(F.broadcast(previous), "period") \
+        .select("period", "practice", "previous_period",
+                F.when(F.col("is"), "appeared").otherwise("vanished").alias("change"))
+
+
+def uk_practice_churn(spark: SparkSession, base: str) -> DataFrame:
+    return practice_churn(read_table(spark, base, "rx_addresses"))

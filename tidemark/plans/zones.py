@@ -72,12 +72,10 @@ def zone_tile_clip(spark: SparkSession, base: str) -> DataFrame:
 class ZoneIndex:
     """Materialised lookup tables for point-in-zone tests of one zone table.
 
-    Building the index costs a few fixed-size jobs; ``for_zones`` reuses one
-    index per session for zone tables read from the same files.
+    Building the index costs a few fixed-size jobs, so build it once per job and
+    pass it on.
     """
 
-    _built: dict[tuple, "ZoneIndex"] = {}
-
     def __init__(self, spark: SparkSession, zones: DataFrame):
         edges, boxes = _edges_and_boxes(zones)
         self.size = geo.coarse_cell_size(boxes)
@@ -86,16 +84,6 @@ class ZoneIndex:
         self.tiles = write_table(geo.containment_tiles(edges, boxes),
                                  work_path(spark, "zone_tiles"))
 
-    @classmethod
-    def for_zones(cls, spark: SparkSession, zones: DataFrame) -> "ZoneIndex":
-        files = tuple(sorted(zones.inputFiles()))
-        key = (id(spark), files) if files else None
-        if key is None:
-            return cls(spark, zones)
-        if key not in cls._built:
-            cls._built[key] = cls(spark, zones)
-        return cls._built[key]
-
     def contains(self, points: DataFrame, px: str, py: str) -> DataFrame:
         return geo.points_in_zones(points, px, py, self.coarse, self.size, self.tiles)
 
@@ -113,7 +101,7 @@ def _coordinate_points(spark: SparkSession, base: str) -> DataFrame:
 
 def point_in_zone(spark: SparkSession, base: str) -> DataFrame:
     """Every zone containing each trip's pickup point (several when zones overlap)."""
-    index = ZoneIndex.for_zones(spark, _zones(spark, base))
+    index = ZoneIndex(spark, _zones(spark, base))
     pts = _coordinate_points(spark, base).select("file_url", "line_no", "pickup_x", "pickup_y")
     return index.contains(pts, "pickup_x", "pickup_y").select(
         "file_url", "line_no", F.col(KEY).cast("int"))
@@ -146,13 +134,13 @@ def backfill_zones(accepted: DataFrame, index: ZoneIndex, paired: bool = True) -
 
 def trip_zone_backfill(spark: SparkSession, base: str) -> DataFrame:
     acc = accepted_trips(landed_lines(spark, base))
-    return backfill_zones(acc, ZoneIndex.for_zones(spark, _zones(spark, base)))
+    return backfill_zones(acc, ZoneIndex(spark, _zones(spark, base)))
 
 
 def nyc_daily_zone_pickups(spark: SparkSession, base: str) -> DataFrame:
     """Trips per pickup day and pickup zone across all layouts (each end on its own)."""
     acc = accepted_trips(landed_lines(spark, base)).filter(F.col("pickup_datetime").isNotNull())
-    index = ZoneIndex.for_zones(spark, _zones(spark, base))
+    index = ZoneIndex(spark, _zones(spark, base))
     keys = ["file_url", "line_no"]
     coords = with_points(acc.filter(F.col("layout").isin(*COORDINATE_LAYOUTS)))
     pu = index.lowest_zone(coords, keys, "pickup_x", "pickup_y", "location_id")
