@@ -34,6 +34,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "span strike strong sub sup time tt u var wbr".split())
 #: Elements that mark the article in labelled pages, so they are no evidence themselves.
 ARTICLE = frozenset(("article", "main"))
+#: Containers whose names say nothing about their content.
+NEUTRAL = ARTICLE | frozenset(("html", "body", "div", "section", "span"))
 #: Elements, and words in class, id or role, that stand for boilerplate before anything is learned.
 BOILERPLATE = frozenset(
     "nav header footer aside form menu dialog ad ads advert advertisement banner breadcrumb breadcrumbs comment "
@@ -41,6 +43,8 @@ BOILERPLATE = frozenset(
     "share sidebar social sponsor sponsored subscribe toolbar widget".split())
 PRIOR_WORDS = 50.0
 LIMIT = 2.0
+#: Most that one boilerplate text takes off a run, so that an advert does not cut an article in two.
+BRIDGE = 0.5
 
 
 @dataclass
@@ -86,7 +90,7 @@ def pieces(page: str) -> Iterator[Piece]:
                     break
         elif name not in VOID and not found[4].endswith("/"):
             words = {part for group in NAMES.findall(found[4]) for part in re.split(r"[^a-z]+", "".join(group).lower())}
-            own = () if name in ARTICLE else (name,)
+            own = () if name in NEUTRAL else (name,)
             stack.append((name, own + tuple(sorted(words & BOILERPLATE))))
         marks = tuple(mark for _, group in stack for mark in group)
         inside = sum(name in ARTICLE for name, _ in stack)
@@ -98,7 +102,8 @@ def pieces(page: str) -> Iterator[Piece]:
 def fit_extraction(pages: list[str]) -> ExtractionModel:
     """Learn weights from pages whose article is marked; others are ignored.
 
-    Each known boilerplate mark starts with ``PRIOR_WORDS`` words outside.
+    Each known boilerplate mark starts with ``PRIOR_WORDS`` words outside, and
+    takes the words in it on itself: a link in a menu says nothing about links.
     """
     inside, outside = Counter(), Counter({mark: PRIOR_WORDS for mark in BOILERPLATE})
     for page in pages:
@@ -106,13 +111,14 @@ def fit_extraction(pages: list[str]) -> ExtractionModel:
         if any(piece.in_article for piece in read):
             for piece in read:
                 n = len(piece.text.split())
-                (inside if piece.in_article else outside).update({mark: n for mark in set(piece.marks)} if n else {})
+                marks = set(piece.marks) & BOILERPLATE or set(piece.marks)
+                (inside if piece.in_article else outside).update({mark: n for mark in marks} if n else {})
+    if not inside:
+        return ExtractionModel()
     total_in, total_out = sum(inside.values()) + 1, sum(outside.values()) + 1
     odds = {mark: math.log((inside[mark] + 1) / total_in * total_out / (outside[mark] + 1))
             for mark in set(inside) | set(outside)}
     odds = {mark: max(-LIMIT, min(LIMIT, weight)) for mark, weight in odds.items()}
-    for shared in ("html", "body"):
-        odds[shared] = LIMIT
     return ExtractionModel(odds)
 
 
@@ -133,7 +139,7 @@ def main_text(page: str | None, model: ExtractionModel) -> str:
     read = list(pieces(page or ""))
     worth = [model.word(piece.marks) for piece in read]
     sizes = [len(piece.text.split()) for piece in read]
-    start, end = best_run([w * n if n else model.tag for w, n in zip(worth, sizes)])
+    start, end = best_run([max(w * n, -BRIDGE) if n else model.tag for w, n in zip(worth, sizes)])
     blocks, block = [], []
     for piece, weight in zip(read[start:end], worth[start:end]):
         if piece.breaks:
