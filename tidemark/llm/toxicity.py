@@ -75,31 +75,28 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-odds - self.steepness * math.log((surplus + 0.05) / (self.cut + 0.05))))
 
 
-def _shared_backoff(runs: set[str]):
+class SharedBackoff:
     """Kneser-Ney probability of a run's last letter from continuation counts of all runs."""
-    every = set(runs)
-    for run in runs:
-        while len(run) > 1 and (run := run[1:]) not in every:
-            every.add(run)
-    before = Counter(run[1:] for run in every if len(run) > 1)
-    total, kinds = Counter(), Counter()
-    for run, n in before.items():
-        total[run[:-1]] += n
-        kinds[run[:-1]] += 1
-    letters = sum(len(run) == 1 for run in every) + 1
-    known: dict[str, float] = {}
 
-    def probability(run: str) -> float:
+    def __init__(self, runs: set[str]):
+        every = set(runs)
+        for run in runs:
+            while len(run) > 1 and (run := run[1:]) not in every:
+                every.add(run)
+        self.before = Counter(run[1:] for run in every if len(run) > 1)
+        self.letters = sum(len(run) == 1 for run in every) + 1
+        self.total, self.kinds = Counter(), Counter()
+        for run, n in self.before.items():
+            self.total[run[:-1]] += n
+            self.kinds[run[:-1]] += 1
+
+    def __call__(self, run: str) -> float:
         if not run:
-            return 1 / letters
-        if run not in known:
-            context, lower = run[:-1], probability(run[1:])
-            n = total[context]
-            known[run] = lower if not n else (
-                max(before[run] - SHARED_DISCOUNT, 0) + SHARED_DISCOUNT * kinds[context] * lower) / n
-        return known[run]
-
-    return probability
+            return 1 / self.letters
+        context, lower = run[:-1], self(run[1:])
+        n = self.total[context]
+        return lower if not n else (max(self.before[run] - SHARED_DISCOUNT, 0)
+                                    + SHARED_DISCOUNT * self.kinds[context] * lower) / n
 
 
 def fit_models(sample: list[tuple[set[str], int]]) -> ToxicityModel:
@@ -110,7 +107,7 @@ def fit_models(sample: list[tuple[set[str], int]]) -> ToxicityModel:
         for word, n in words.items():
             for run in letter_runs(word):
                 counts[toxic][run] += n
-    backoff = _shared_backoff(set(counts[0]) | set(counts[1]))
+    backoff = SharedBackoff(set(counts[0]) | set(counts[1]))
     totals, freed = [Counter(), Counter()], [defaultdict(float), defaultdict(float)]
     for toxic in (0, 1):
         for run, n in counts[toxic].items():
@@ -146,6 +143,7 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
     for half in (0, 1):
         part, known = fit_models(rows[1 - half::2]), {}
         surplus[half::2] = [part.surplus(text, known) for text, _ in sample[half::2]]
+        del part, known
     model = fit_models(rows)
     cuts = np.unique(surplus[surplus > 0.1])
     if len(cuts):
