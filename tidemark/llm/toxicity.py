@@ -78,41 +78,45 @@ class ToxicityModel:
 class SharedBackoff:
     """Kneser-Ney probability of a run's last letter from continuation counts of all runs."""
 
-    def __init__(self, runs: set[str]):
-        every = set(runs)
-        for run in runs:
+    def __init__(self, every: set[str]):
+        """``every`` holds the runs seen; their endings are added to it."""
+        for run in list(every):
             while len(run) > 1 and (run := run[1:]) not in every:
                 every.add(run)
         self.before = Counter(run[1:] for run in every if len(run) > 1)
         self.letters = sum(len(run) == 1 for run in every) + 1
         self.total, self.kinds = Counter(), Counter()
         for run, n in self.before.items():
-            self.total[run[:-1]] += n
-            self.kinds[run[:-1]] += 1
+            context = run[:-1]
+            self.total[context] += n
+            self.kinds[context] += 1
+        self.found = {"": 1 / self.letters}
 
     def __call__(self, run: str) -> float:
-        if not run:
-            return 1 / self.letters
-        context, lower = run[:-1], self(run[1:])
-        n = self.total[context]
-        return lower if not n else (max(self.before[run] - SHARED_DISCOUNT, 0)
-                                    + SHARED_DISCOUNT * self.kinds[context] * lower) / n
-
-
-def fit_models(sample: list[tuple[set[str], int]]) -> ToxicityModel:
-    """Fit both class models on (distinct words, label) rows."""
+        found = self.found.get(run)
+        if found is None:
+            context, found = run[:-1], self(run[1:])
+            if n := self.total[context]:
+                found = (max(self.before[run] - SHARED_DISCOUNT, 0)
+                         + SHARED_DISCOUNT * self.kinds[context] * found) / n
+            self.found[run] = found
+        return found
+
+
+def fit_models(words: list[Counter]) -> ToxicityModel:
+    """Fit both class models; ``words`` counts the ordinary and the toxic documents with each word."""
     counts = [Counter(), Counter()]
     for toxic in (0, 1):
-        words = Counter(word for found, label in sample if label == toxic for word in found)
-        for word, n in words.items():
+        for word, n in words[toxic].items():
             for run in letter_runs(word):
                 counts[toxic][run] += n
     backoff = SharedBackoff(set(counts[0]) | set(counts[1]))
     totals, freed = [Counter(), Counter()], [defaultdict(float), defaultdict(float)]
     for toxic in (0, 1):
         for run, n in counts[toxic].items():
-            totals[toxic][run[:-1]] += n
-            freed[toxic][run[:-1]] += DISCOUNTS[n > 1]
+            context = run[:-1]
+            totals[toxic][context] += n
+            freed[toxic][context] += DISCOUNTS[n > 1]
 
     def left(toxic: int, context: str) -> float:
         n = totals[toxic][context]
@@ -138,13 +142,15 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
     labels = np.array([label == 1 for _, label in sample], bool)
     if labels.all() or not labels.any():
         return None
-    rows = [(set(WORD.findall(text.lower())), label) for text, label in sample]
+    words = [[Counter(), Counter()], [Counter(), Counter()]]
+    for i, (text, label) in enumerate(sample):
+        words[i % 2][label == 1].update(set(WORD.findall(text.lower())))
     surplus = np.zeros(len(sample))
     for half in (0, 1):
-        part, known = fit_models(rows[1 - half::2]), {}
+        part, known = fit_models(words[1 - half]), {}
         surplus[half::2] = [part.surplus(text, known) for text, _ in sample[half::2]]
         del part, known
-    model = fit_models(rows)
+    model = fit_models([words[0][toxic] + words[1][toxic] for toxic in (0, 1)])
     cuts = np.unique(surplus[surplus > 0.1])
     if len(cuts):
         toxic, ordinary = np.sort(surplus[labels]), np.sort(surplus[~labels])
