@@ -1,3 +1,6 @@
+import uuid
+
+from tidemark.io import checkpoint_root
 from tidemark.plans import chicago
 
 COLS = "trip_id string, taxi_id string, trip_total string, tips string, batch_no int, company string"
@@ -21,3 +24,38 @@ def test_company_dimension_exact_names_and_unknown(spark):
     names = {r.company: r.company_sid for r in dim}
     assert set(names) == {"UNKNOWN", "A", "A ", "a"}
     assert max(names["A"], names["UNKNOWN"]) < min(names["A "], names["a"])
+
+
+TRIPS = ", ".join(f"{c} string" for c in (
+    "trip_id", "taxi_id", "company", "payment_type", "trip_start_timestamp", "trip_end_timestamp", "trip_miles",
+    "pickup_census_tract", "dropoff_census_tract", "pickup_community_area", "dropoff_community_area",
+    *chicago.MONEY, *chicago.CENTROIDS)) + ", trip_seconds bigint, batch_no int"
+
+
+def deliveries(spark, *rows):
+    """Trips of (batch_no, trip_id, taxi_id), all else alike."""
+    fixed = (None, "Cash", "01/02/2016 12:15:00 AM", None, "1.5", "17031", None, "8", None,
+             "$5.00", None, None, None, "$5.00", "41.9", "-87.6", None, None, 60)
+    return spark.createDataFrame([(trip, taxi, *fixed, batch) for batch, trip, taxi in rows], TRIPS)
+
+
+def test_third_delivery_keeps_keys_and_trips(spark):
+    tracts = spark.createDataFrame([(1, 1, 1, "t", 1, None)], "geoid10 bigint, tractce10 bigint, name10 bigint, "
+                                   "namelsad10 string, commarea bigint, notes string")
+    areas = spark.createDataFrame([("8", "NEAR NORTH SIDE")], "area_numbe string, community string")
+    root = f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
+    early = [(1, "t1", "m"), (2, "t2", "k"), (2, "t1", "z")]
+    late = (3, "t3", "a")
+
+    def load(*rows):
+        fact = chicago.load_star(spark, deliveries(spark, *rows), tracts, areas, root)
+        return {r.trip_id: (r.taxi_sid, r.batch_no, r.pickup_centroid_latitude) for r in fact.collect()}
+
+    first, second = load(*early), load(late)
+    assert first == {"t1": (1, 1, 41.9), "t2": (2, 2, 41.9)}
+    assert second == first | {"t3": (4, 3, 41.9)}
+    assert load(*early, late) == second
+    at_once = {r.taxi_id: r.taxi_sid for r in chicago.taxi_dimension(deliveries(spark, *early, late)).collect()}
+    assert at_once == {"m": 1, "k": 2, "z": 3, "a": 4}
+    tract_rows = spark.read.parquet(f"{root}/census_tracts/version=3")
+    assert tract_rows.count() == 3 == tract_rows.select("census_tract_id").distinct().count()

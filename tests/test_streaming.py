@@ -1,5 +1,7 @@
 import tempfile
 
+import pytest
+
 from tidemark.streaming import loads
 
 Y = "https://t.example/trip-data/yellow_tripdata_2017-0{}.csv"
@@ -40,5 +42,37 @@ def test_chicago_stream_is_insert_only(spark):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
         loads.merge_delivery_stream(spark, f"{root}/landing", schema, f"{root}/target",
                                     f"{root}/checkpoint")
-    got = {r.trip_id: (r.batch_no, str(r.trip_total)) for r in spark.read.parquet(f"{root}/target").collect()}
+    got = {r.trip_id: (r.batch_no, str(r.trip_total)) for r in loads.read_delivery_target(spark, f"{root}/target").collect()}
     assert got == {"t1": (1, "11.00"), "t2": (2, "None")}
+
+
+@pytest.mark.parametrize("restart", [False, True])
+def test_files_may_land_in_parts(spark, restart):
+    """A trip file, a period and a delivery in two files each, in one run or across a restart."""
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    lines = [(Y.format(1), i, LINE.format(f"{i}.00")) for i in range(2, 10)]
+    rx = [("S", "P", "A", "0101", "n", i, None, None, 1, 201801) for i in range(8)]
+    trips = [("t1", "01/02/2016 12:15:00 AM", f"${i}.00", "$1.00", 1) for i in (11, 10)]
+    delivery = "trip_id string, trip_start_timestamp string, trip_total string, tips string, batch_no int"
+    addresses = spark.createDataFrame(
+        [(201801, "A", "A", None, None, None, None, "AB1 2CD")],
+        "period int, practice string, practice_name string, address_part1 string, address_part2 string, "
+        "address_part3 string, address_part4 string, postcode_full string")
+    chemicals = spark.createDataFrame([], "period int, chem_sub string, chemical_name string")
+
+    def run():
+        loads.load_trip_stream(spark, f"{root}/lines", f"{root}/trips", f"{root}/bad", f"{root}/c1", 1)
+        loads.load_prescribing_stream(spark, f"{root}/rx", addresses, chemicals, f"{root}/fact", f"{root}/dropped",
+                                      f"{root}/c2", 1)
+        loads.merge_delivery_stream(spark, f"{root}/cab", delivery, f"{root}/merged", f"{root}/c3", 1)
+
+    for part in (0, 1):
+        for rows, schema, name in ((lines, loads.LINE_SCHEMA, "lines"), (rx, loads.PRESCRIBING_SCHEMA, "rx"),
+                                   (trips, delivery, "cab")):
+            spark.createDataFrame(rows[part::2], schema).coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+        if restart or part:
+            run()
+    assert loads.read_trip_target(spark, f"{root}/trips").count() == 8
+    assert loads.read_prescribing_target(spark, f"{root}/fact").count() == 8
+    merged = loads.read_delivery_target(spark, f"{root}/merged").collect()
+    assert [(r.trip_id, str(r.trip_total)) for r in merged] == [("t1", "11.00")]

@@ -1,5 +1,29 @@
+import uuid
+
+import pytest
+
+from tidemark.io import checkpoint_root
+from tidemark.operators.quality import ConstraintViolation
 from tidemark.plans import uk
 
+ADDRESS = ("period int, practice string, practice_name string, address_part1 string, address_part2 string, "
+           "address_part3 string, address_part4 string, postcode_full string")
+RX = ("sha string, pct string, practice string, bnf_code string, bnf_name string, items bigint, "
+      "nic decimal(10,2), act_cost decimal(10,2), quantity bigint, period int")
+
+
+def addresses(spark, *rows):
+    return spark.createDataFrame([(p, a, a, None, None, None, None, "AB1 2CD") for p, a in rows], ADDRESS)
+
+
+def prescriptions(spark, *rows):
+    return spark.createDataFrame([("S", "P", a, "0101011A0XX", "n", 1, None, None, 1, p) for p, a in rows], RX)
+
+
+@pytest.fixture
+def root(spark):
+    return f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
+
 
 def test_prefix_lookup_fallback(spark):
     codes = spark.createDataFrame([("010101AB0",), ("0202",), ("030303CD0",), ("0303",)],
@@ -43,3 +67,56 @@ def test_practice_churn_compares_each_period_with_the_one_before(spark):
     found = uk.practice_churn(spark.createDataFrame(rows, "period int, practice string"))
     assert sorted(map(tuple, found.collect())) == [
         (202003, "A", 202001, "vanished"), (202003, "C", 202001, "appeared"), (202004, "A", 202003, "appeared")]
+
+
+def test_later_loads_keep_every_address_key(spark, root):
+    chem = spark.createDataFrame([(201801, "0101011A0", "x")], "period int, chem_sub string, chemical_name string")
+    january, february = [(201801, "B"), (201801, "C"), (201801, "C")], [(201802, "A"), (201802, "B")]
+
+    def load(rx, addr):
+        fact = uk.load_prescriptions(spark, prescriptions(spark, *rx), addresses(spark, *addr), chem, root, 4)
+        return sorted((r.period, r.practice, r.sk_practice_address) for r in fact.collect())
+
+    first = load(january, january)
+    second = load(february, february)
+    assert [row for row in second if row[0] == 201801] == first and len(second) == 5
+    assert len({key for *_, key in second}) == 4
+    # January again, without practice C and with a new one; February stays as it is.
+    third = load([(201801, "B"), (201801, "D")], [(201801, "B"), (201801, "D")])
+    assert third[0] == first[0] and third[2:] == second[3:]
+    assert third[1][:2] == (201801, "D") and third[1][2] > max(key for *_, key in second)
+
+
+def test_fact_joins_addresses_without_a_shuffle(spark, root):
+    rows = [(201801, "A"), (201802, "B")]
+    chem = spark.createDataFrame([], "period int, chem_sub string, chemical_name string")
+    fact = uk.load_prescriptions(spark, prescriptions(spark, *rows), addresses(spark, *rows), chem, root, 4)
+    stored = spark.table(uk.table_name(f"{root}/practice_address/version=1"))
+    joined = fact.join(stored.hint("merge"), "sk_practice_address")
+    assert joined.count() == 2
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_address_keys_stop_the_load(spark, root):
+    rows = [(201801, "A"), (201801, "B")]
+    chem = spark.createDataFrame([], "period int, chem_sub string, chemical_name string")
+    uk.load_prescriptions(spark, prescriptions(spark, *rows), addresses(spark, *rows), chem, root, 4)
+    broken = spark.read.parquet(f"{root}/practice_address/version=1")
+    broken.union(broken).write.parquet(f"{root}/practice_address/version=2")
+    later = [(201802, "A")]
+    with pytest.raises(ConstraintViolation):
+        uk.load_prescriptions(spark, prescriptions(spark, *later), addresses(spark, *later), chem, root, 4)
+    assert spark.table(uk.table_name(f"{root}/prescriptions")).count() == 2
+
+
+def test_chemical_loads_extend_the_stored_dimension(spark, root):
+    def load(*rows):
+        chem = spark.createDataFrame(rows, "period int, chem_sub string, chemical_name string")
+        return {r.chem_sub: (r.sk_chem_sub, r.chemical_name) for r in uk.load_chemicals(spark, chem, root).collect()}
+
+    first = load((201801, "B", "old"), (201801, "C", "c"), (201801, "D", None))
+    second = load((201801, "B", "ignored: this period is loaded"), (201802, "A", "a"), (201802, "B", "new"))
+    assert second["B"] == (first["B"][0], "new") and second["C"] == first["C"]
+    assert second["A"][0] > max(key for key, _ in first.values()) and len(second) == 4
+    assert load((201802, "A", "again")) == second
+    assert spark.read.parquet(f"{root}/chemical_rejects").count() == 1

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -65,10 +66,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return df.sparkSession.read.parquet(path)
 
 
-
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest version under ``path``; (0, None) before the first.
+
+    A table that loads extend is written whole to ``<path>/version=<n + 1>``, so
+    no write ever replaces the rows it reads.
+    """
+    stored = read_if_exists(spark, path)
+    version = stored.agg(F.max("version")).first()[0] if stored is not None else None
+    return (version, spark.read.parquet(f"{path}/version={version}")) if version else (0, None)

@@ -192,32 +192,37 @@ def clipped_cell_areas(edges: DataFrame, boxes: DataFrame, key: str = "location_
     banded = banded_edges(edges, boxes, key, n)
     cells = grid_cells(boxes, key, n).select(key, "row", "col", "segment_id", "cell_min_x",
                                              "cell_min_y", "cell_max_x", "cell_max_y")
-    j = banded.filter(F.col("y1") != F.col("y2")).join(cells, [key, "row"]) \
-        .filter(F.col("c_hi") >= F.col("col"))
+    j = banded.join(cells, [key, "row"]).filter(F.col("c_hi") >= F.col("col"))
     a, b = F.col("cell_min_x"), F.col("cell_max_x")
     y1, y2, x1, x2 = F.col("y1"), F.col("y2"), F.col("x1"), F.col("x2")
     ylo = F.greatest(F.least(y1, y2), F.col("cell_min_y"))
     yhi = F.least(F.greatest(y1, y2), F.col("cell_max_y"))
 
     def x_at(y: Column) -> Column:
-        return x1 + (y - y1) * (x2 - x1) / (y2 - y1)
+        return x1 + F.try_divide((y - y1) * (x2 - x1), y2 - y1)
     xa, xb = x_at(ylo), x_at(yhi)
+    level = (y1 == y2) & (y1 > F.col("cell_min_y")) & (y1 < F.col("cell_max_y")) \
+        & (F.least(x1, x2) < b) & (F.greatest(x1, x2) > a)
+    entered = level | ((yhi > ylo) & (F.least(xa, xb) < b) & (F.greatest(xa, xb) > a))
     mean_clamped = (xa + xb) / 2 + _positive_part_mean(a - xa, a - xb) \
         - _positive_part_mean(xa - b, xb - b)
     direction = F.when(y2 > y1, 1.0).otherwise(-1.0)
     contrib = F.when(yhi > ylo, direction * (yhi - ylo) * (mean_clamped - a)).otherwise(0.0)
-    per_ring = j.groupBy(key, "part", "ring", "segment_id").agg(F.sum(contrib).alias("a"))
+    per_ring = j.groupBy(key, "part", "ring", "segment_id").agg(
+        F.sum(contrib).alias("a"), F.max(entered).alias("entered"))
     orient = ring_orientation(edges, key)
     sign = F.when(F.col("ring_area") >= 0, 1.0).otherwise(-1.0) * \
         F.when(F.col("ring") == 0, 1.0).otherwise(-1.0)
     cell_area = per_ring.join(orient, [key, "part", "ring"]) \
-        .groupBy(key, "segment_id").agg(F.sum(F.col("a") * sign).alias("area"))
+        .groupBy(key, "segment_id").agg(
+            F.sum(F.col("a") * sign).alias("area"), F.max("entered").alias("entered"))
     boxes_area = boxes.select(key, ((F.col("max_x") - F.col("min_x")) *
                                     (F.col("max_y") - F.col("min_y")) / (n * n)).alias("cell_area"))
-    # Exact zero areas come out as rounding noise; keep areas above a tiny
-    # fraction of the cell.
+    # A cell that no edge enters is wholly inside or outside, whatever rounding
+    # leaves of its area.
     return cell_area.join(F.broadcast(boxes_area), key) \
-        .filter(F.col("area") > F.col("cell_area") * 1e-9).select(key, "segment_id", "area")
+        .filter((F.col("entered") & (F.col("area") > 0)) | (F.col("area") > F.col("cell_area") / 2)) \
+        .select(key, "segment_id", "area")
 
 
 def _segment_meets_rect(x1, y1, x2, y2, rx0, ry0, rx1, ry1) -> Column:

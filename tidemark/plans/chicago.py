@@ -10,11 +10,13 @@ surrogate keys, an UNKNOWN member for missing names and a masked member
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import parse_money, parse_ts12
-from tidemark.io import read_table, work_path, write_table
+from tidemark.io import latest_version, read_if_exists, read_table, work_path, write_table
 from tidemark.operators.keys import assign_keys, extend_keys
 from tidemark.operators.merge import insert_new, latest_per_key
 from tidemark.operators.quality import count_rules, duplicate_key_rows, union_reports
@@ -91,26 +93,31 @@ def merge_deliveries(raw: DataFrame, existing: DataFrame | None = None) -> DataF
 
 # ---- dimensions -----------------------------------------------------------------------------
 
-def _name_dimension(raw: DataFrame, col: str, key: str, null_as: str | None) -> DataFrame:
-    """Distinct values of ``col`` loaded delivery by delivery with stable keys."""
+def _name_dimension(raw: DataFrame, col: str, key: str, null_as: str | None,
+                    existing: DataFrame | None) -> DataFrame:
+    """Distinct values of ``col``, numbered delivery by delivery after those of ``existing``.
+
+    A later delivery only adds keys, whether it comes alone or with all earlier ones.
+    """
     value = F.coalesce(F.col(col), F.lit(null_as)) if null_as else F.col(col)
     vals = raw.select("batch_no", value.alias(col)).filter(F.col(col).isNotNull()) \
         .groupBy(col).agg(F.min("batch_no").alias("first_batch"))
-    first = assign_keys(vals.filter(F.col("first_batch") == 1).select(col), key, [col])
-    second = vals.filter(F.col("first_batch") > 1).select(col)
-    return extend_keys(first.select(key, col), second, key, [col]).select(key, col)
+    order = ["first_batch", col]
+    if existing is None:
+        return assign_keys(vals, key, order).select(key, col)
+    return extend_keys(existing, vals, key, [col], order)
 
 
-def taxi_dimension(raw: DataFrame) -> DataFrame:
-    return _name_dimension(raw, "taxi_id", "taxi_sid", None)
+def taxi_dimension(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return _name_dimension(raw, "taxi_id", "taxi_sid", None, existing)
 
 
-def company_dimension(raw: DataFrame) -> DataFrame:
-    return _name_dimension(raw, "company", "company_sid", UNKNOWN)
+def company_dimension(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return _name_dimension(raw, "company", "company_sid", UNKNOWN, existing)
 
 
-def payment_dimension(raw: DataFrame) -> DataFrame:
-    return _name_dimension(raw, "payment_type", "payment_type_sid", UNKNOWN)
+def payment_dimension(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return _name_dimension(raw, "payment_type", "payment_type_sid", UNKNOWN, existing)
 
 
 def chicago_taxi_dim(spark: SparkSession, base: str) -> DataFrame:
@@ -143,7 +150,7 @@ def chicago_community_dim(spark: SparkSession, base: str) -> DataFrame:
     return community_dimension(areas, once)
 
 
-def tract_dimension(tracts: DataFrame, raw: DataFrame) -> DataFrame:
+def tract_dimension(tracts: DataFrame, raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Official tracts, stubs for tracts seen only in trips, and the masked member.
 
     Trip tracts come from one scan of the trips: both ends exploded into one
@@ -163,7 +170,10 @@ def tract_dimension(tracts: DataFrame, raw: DataFrame) -> DataFrame:
         [(-1, None, None, MASKED, None, MASKED)],
         "census_tract_id bigint, tractce10 bigint, name10 bigint, namelsad10 string, "
         "commarea bigint, notes string")
-    return official.unionByName(stubs).unionByName(masked)
+    rows = official.unionByName(stubs).unionByName(masked)
+    if existing is None:
+        return rows
+    return existing.unionByName(insert_new(existing, rows, ["census_tract_id"]))
 
 
 def chicago_tract_dim(spark: SparkSession, base: str) -> DataFrame:
@@ -177,6 +187,10 @@ FACT_COLUMNS = ["trip_id", "batch_no", "has_taxi", "trip_start_timestamp", "trip
                 "pickup_community_area", "dropoff_community_area", *MONEY]
 
 
+CENTROIDS = ("pickup_centroid_latitude", "pickup_centroid_longitude",
+             "dropoff_centroid_latitude", "dropoff_centroid_longitude")
+
+
 def conform_fact(rows: DataFrame) -> DataFrame:
     """Typed fact columns from winning raw rows; masked places become -1."""
     def place(c: str) -> Column:
@@ -190,6 +204,7 @@ def conform_fact(rows: DataFrame) -> DataFrame:
         place("pickup_census_tract"), place("dropoff_census_tract"),
         place("pickup_community_area"), place("dropoff_community_area"),
         *[parse_money(F.col(c)).alias(c) for c in MONEY],
+        *[F.col(c).try_cast("double").alias(c) for c in CENTROIDS],
         "taxi_id", F.coalesce("company", F.lit(UNKNOWN)).alias("company"),
         F.coalesce("payment_type", F.lit(UNKNOWN)).alias("payment_type"))
 
@@ -201,21 +216,31 @@ def resolve_keys(fact: DataFrame, taxis: DataFrame, companies: DataFrame,
         .join(payments, "payment_type", "left")
 
 
+def _grow(spark: SparkSession, path: str, build: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Store what ``build`` makes of the newest version under ``path`` as the next version."""
+    version, stored = latest_version(spark, path)
+    return write_table(build(stored), f"{path}/version={version + 1}")
+
+
 def load_star(spark: SparkSession, raw: DataFrame, tracts: DataFrame, areas: DataFrame,
               root: str) -> DataFrame:
-    """Fill the five dimensions, then merge both deliveries into the fact."""
-    taxis = write_table(taxi_dimension(raw), f"{root}/taxis")
-    companies = write_table(company_dimension(raw), f"{root}/companies")
-    payments = write_table(payment_dimension(raw), f"{root}/payment_types")
-    write_table(community_dimension(areas), f"{root}/community_areas")
-    write_table(tract_dimension(tracts, raw), f"{root}/census_tracts")
+    """Extend the five dimensions under ``root``, then merge the deliveries into the fact.
+
+    A later call with newer deliveries keeps all keys and trips stored before.
+    """
+    taxis = _grow(spark, f"{root}/taxis", lambda stored: taxi_dimension(raw, stored))
+    companies = _grow(spark, f"{root}/companies", lambda stored: company_dimension(raw, stored))
+    payments = _grow(spark, f"{root}/payment_types", lambda stored: payment_dimension(raw, stored))
+    _grow(spark, f"{root}/community_areas", lambda stored: community_dimension(areas, stored))
+    _grow(spark, f"{root}/census_tracts", lambda stored: tract_dimension(tracts, raw, stored))
     fact_path = f"{root}/taxi_trips"
     winners = delivery_winners(raw)
     batches = sorted(r[0] for r in raw.select("batch_no").distinct().collect())
-    for i, batch in enumerate(batches):
+    for batch in batches:
         rows = conform_fact(winners.filter(F.col("batch_no") == batch))
-        if i:
-            rows = insert_new(spark.read.parquet(fact_path), rows, ["trip_id"])
+        fact = read_if_exists(spark, fact_path)
+        if fact is not None:
+            rows = insert_new(fact, rows, ["trip_id"])
         keyed = resolve_keys(rows, taxis, companies, payments).drop("taxi_id", "company",
                                                                     "payment_type")
         keyed.write.mode("append").parquet(fact_path)

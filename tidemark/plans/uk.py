@@ -14,16 +14,17 @@ equi-joins, then joined back to the rows, never as a prefix (LIKE) join.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import (clean_text, month_start_from_yyyymm,
                                          outward_postcode, percent_decode_keep_plus)
-from tidemark.io import read_table, work_path, write_table
-from tidemark.operators.keys import assign_keys
-from tidemark.operators.merge import delete_where, latest_per_key, upsert
-from tidemark.operators.quality import count_rules, union_reports
+from tidemark.io import latest_version, materialize, read_if_exists, read_table, work_path, write_table
+from tidemark.operators.keys import assign_keys, max_key
+from tidemark.operators.merge import delete_where, insert_new, latest_per_key, upsert
+from tidemark.operators.quality import count_rules, duplicate_key_rows, gate, union_reports
 from tidemark.plans.audit import run_logged
 
 NO_DATA = "*NO_DATA*"
@@ -187,9 +188,11 @@ def uk_top_chemicals(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("period", "rank", "chem_sub", "act_cost")
 
 
-def chemical_dimension(chem: DataFrame) -> tuple[DataFrame, DataFrame]:
+def chemical_dimension(chem: DataFrame, existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(dimension, rejected rows): latest accepted name per code, plus the no-data member.
 
+    Codes of ``existing`` keep their keys and take the names in ``chem``.
+
     Loading all periods at once gives the same rows as loading them one by
     one in ascending order: the latest period wins, and within a period the
     greatest name.
@@ -200,19 +203,40 @@ def chemical_dimension(chem: DataFrame) -> tuple[DataFrame, DataFrame]:
         "reason", F.when(F.col("chemical_name").isNull(), "null name").otherwise("name too long"))
     latest = latest_per_key(c.filter(~bad), ["chem_sub"], ["period", "chemical_name"])
     first_seen = c.filter(~bad).groupBy("chem_sub").agg(F.min("period").alias("first_period"))
-    seed = chem.sparkSession.createDataFrame(
-        [(1, NO_DATA, NO_DATA_NAME)], "sk_chem_sub bigint, chem_sub string, chemical_name string")
+    if existing is None:
+        existing = chem.sparkSession.createDataFrame(
+            [(1, NO_DATA, NO_DATA_NAME)], "sk_chem_sub bigint, chem_sub string, chemical_name string")
     source = latest.join(first_seen, "chem_sub").filter(F.col("chem_sub") != NO_DATA)
-    dim = upsert(seed, source.select("chem_sub", "chemical_name", "first_period"),
+    dim = upsert(existing, source.select("chem_sub", "chemical_name", "first_period"),
                  "sk_chem_sub", ["chem_sub"], ["chemical_name"],
                  order_by=["first_period", "chem_sub"])
     return dim, rejected
 
 
+def load_chemicals(spark: SparkSession, chem: DataFrame, root: str) -> DataFrame:
+    """Merge the periods that are new into the chemical dimension stored under ``root``.
+
+    Rejected rows stay in ``chemical_rejects`` there.  A period is marked in
+    ``chemical_periods`` after its merge, so loading it again changes nothing.
+    """
+    marks = f"{root}/chemical_periods"
+    loaded = read_if_exists(spark, marks)
+    if loaded is not None:
+        chem = chem.join(loaded.select("period"), "period", "left_anti")
+    version, stored = latest_version(spark, f"{root}/chemicals")
+    if stored is not None and chem.isEmpty():
+        return stored
+    dim, rejected = chemical_dimension(chem, stored)
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("period").parquet(f"{root}/chemical_rejects")
+    dim = write_table(dim, f"{root}/chemicals/version={version + 1}")
+    chem.select("period").distinct().withColumn("loaded_timestamp", F.localtimestamp()) \
+        .write.mode("append").parquet(marks)
+    return dim
+
+
 def uk_chemical_upsert(spark: SparkSession, base: str) -> DataFrame:
-    dim, rejected = chemical_dimension(_t(spark, base, "rx_chemicals"))
-    write_table(rejected, work_path(spark, "uk_chemical_rejects"))
-    return write_table(dim, work_path(spark, "uk_chemical_substances"))
+    return load_chemicals(spark, _t(spark, base, "rx_chemicals"), work_path(spark, "uk_chemicals"))
 
 
 def uk_chemical_renames(spark: SparkSession, base: str) -> DataFrame:
@@ -245,15 +269,23 @@ def address_snapshot(addr: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["period", "practice"], ["postcode_full"])
 
 
-def snapshot_with_keys(snapshot: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Give snapshot rows keys; (period, practice) pairs already keyed keep theirs."""
+def snapshot_with_keys(snapshot: DataFrame, existing: DataFrame | None = None,
+                       last_key: int = 0) -> DataFrame:
+    """The stored address table with the periods of ``snapshot`` replaced.
+
+    (period, practice) pairs already keyed keep their key, other rows get new
+    ones after ``last_key``, and practices that a reloaded period no longer lists go.
+    """
+    key = "sk_practice_address"
     cols = ["period", "practice", "practice_name", "address_part1", "address_part2",
             "address_part3", "address_part4", "postcode_full", "postcode"]
     if existing is None:
-        return assign_keys(snapshot.select(*cols), "sk_practice_address", ["period", "practice"]) \
-            .select("sk_practice_address", *cols)
-    return upsert(existing, snapshot, "sk_practice_address", ["period", "practice"], cols[2:],
-                  order_by=["period", "practice"]).select("sk_practice_address", *cols)
+        return assign_keys(snapshot.select(*cols), key, cols[:2]).select(key, *cols)
+    others = existing.join(snapshot.select("period").distinct(), "period", "left_anti")
+    known = snapshot.join(existing.select(key, *cols[:2]), cols[:2])
+    fresh = assign_keys(insert_new(existing, snapshot, cols[:2]), key, cols[:2],
+                        max(last_key, max_key(existing, key)))
+    return others.select(key, *cols).unionByName(known.select(key, *cols)).unionByName(fresh.select(key, *cols))
 
 
 def uk_address_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -355,29 +387,54 @@ def build_prescriptions(rx: DataFrame, addr_keyed: DataFrame, chem: DataFrame) -
         "period_first_day_as_date", month_start_from_yyyymm(F.col("period")))
 
 
-def load_prescriptions(spark: SparkSession, rx: DataFrame, addr: DataFrame, chem: DataFrame,
-                       root: str, buckets: int = 8) -> DataFrame:
-    """Load all periods: write address and fact tables, log per-period counts.
+def table_name(path: str) -> str:
+    """Catalog name of the bucketed table stored at ``path``."""
+    return f"tidemark_{zlib.crc32(path.encode()):08x}"
+
 
-    Both tables are bucketed on the address key, so joining the fact to the
-    address dimension needs no shuffle; the fact is also partitioned by
-    period, and a rerun overwrites exactly the periods it loads.
+def _key_report(addresses: DataFrame) -> DataFrame:
+    keys = {"unique_practice_period": ["period", "practice"], "unique_address_key": ["sk_practice_address"]}
+    return union_reports(addresses.sparkSession, *[
+        duplicate_key_rows(addresses, columns).select(F.lit(rule).alias("rule"), "n_rows")
+        for rule, columns in keys.items()])
+
+
+def load_prescriptions(spark: SparkSession, rx: DataFrame, addr: DataFrame, chem: DataFrame,
+                       root: str, buckets: int = 16) -> DataFrame:
+    """Load the periods of ``rx`` into the fact under ``root`` and mark them loaded.
+
+    The stored address table is extended, so rows of earlier loads keep their
+    addresses; repeated keys in it stop the load before the fact changes.  Both
+    tables are bucketed on the address key and join without a shuffle.  The fact
+    is partitioned by period, and a rerun replaces exactly the periods it loads.
+    ``buckets`` suits the largest period and must stay the same for one ``root``.
     """
-    addr_keyed = snapshot_with_keys(address_snapshot(addr))
-    (addr_keyed.write.mode("overwrite").bucketBy(buckets, "sk_practice_address")
-     .sortBy("sk_practice_address").option("path", f"{root}/practice_address")
-     .saveAsTable(f"practice_address_{abs(hash(root))}"))
-    addr_keyed = spark.read.parquet(f"{root}/practice_address")
-    fact = build_prescriptions(rx, addr_keyed, chem)
-    (fact.repartition(buckets, "sk_practice_address").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("period")
-     .bucketBy(buckets, "sk_practice_address").option("path", f"{root}/prescriptions")
-     .saveAsTable(f"prescriptions_{abs(hash(root))}"))
-    fact = spark.read.parquet(f"{root}/prescriptions")
+    addresses = f"{root}/practice_address"
+    version, stored = latest_version(spark, addresses)
+    last_key = max_key(spark.read.parquet(addresses), "sk_practice_address") if version else 0
+    keyed = materialize(snapshot_with_keys(address_snapshot(addr), stored, last_key))
+    gate(_key_report(keyed))
+    path = f"{addresses}/version={version + 1}"
+    (keyed.write.mode("overwrite").bucketBy(buckets, "sk_practice_address")
+     .sortBy("sk_practice_address").option("path", path).saveAsTable(table_name(path)))
+    fact = build_prescriptions(rx, keyed, chem)
+    fact = fact.select(*[c for c in fact.columns if c != "period"], "period")
+    path = f"{root}/prescriptions"
+    name = table_name(path)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fact.schema)
+        spark.sql(f"create table {name} ({columns}) using parquet "
+                  "options (partitionOverwriteMode 'dynamic') partitioned by (period) "
+                  f"clustered by (sk_practice_address) into {buckets} buckets location '{path}'")
+        if read_if_exists(spark, path) is not None:
+            spark.catalog.recoverPartitions(name)
+    # One task per period and bucket, so write tasks grow with the periods and the bucket count.
+    bucket = F.pmod(F.hash("sk_practice_address"), F.lit(buckets))
+    fact.repartition("period", bucket).write.insertInto(name, overwrite=True)
     # Periods are marked only after their rows are written.
-    fact.select("period").distinct().withColumn(
+    rx.select("period").distinct().withColumn(
         "loaded_timestamp", F.localtimestamp()).write.mode("append").parquet(f"{root}/loaded_periods")
-    return fact
+    return spark.table(name)
 
 
 def period_audit(rx: DataFrame, addr: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ which files it has processed, so a restart reads only new files.  Every
 micro-batch is written idempotently, so a batch replayed after a crash
 (between its write and the checkpoint commit) changes nothing:
 
-* trip lines: rows of each source file overwrite that file's partition;
-* prescribing rows: rows overwrite their periods' partitions (one period
-  per landed file, one file per batch);
-* Chicago deliveries: insert-only, rows whose trip id is already in the fact
-  are skipped.
+* trip lines and prescribing rows overwrite the partition of their file or
+  period and micro-batch, so a file or period may land in parts;
+* Chicago deliveries: each micro-batch keeps its best row per trip, and reading
+  the target settles which one counts; stored rows are never rewritten.
+
+Batch numbers come from the checkpoint, so a target belongs to one checkpoint.
 
 ``trigger(availableNow=True)`` processes what has landed and stops, which
 suits scheduled runs; the same code runs continuously with another trigger.
@@ -20,9 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.io import read_if_exists
 from tidemark.functions.cleaning import month_start_from_yyyymm, parse_money, parse_ts12
-from tidemark.operators.merge import insert_new, latest_per_key
+from tidemark.operators.merge import latest_per_key
 from tidemark.plans.uk import clean_prescribing, snapshot_pairs, with_chemical
 from tidemark.sources.landed import trip_file_name
 from tidemark.sources.trip_csv import parse_trip_lines
@@ -36,6 +36,12 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _write_part(df: DataFrame, path: str, group: str, batch_id: int) -> None:
+    """Write what micro-batch ``batch_id`` adds to each ``group``, replacing its own earlier try."""
+    df.withColumn("part", F.lit(batch_id)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(group, "part").parquet(path)
+
+
 def load_trip_stream(spark: SparkSession, landing: str, target: str, quarantine: str,
                      checkpoint: str, max_files_per_trigger: int = 50) -> None:
     """Parse landed trip-line files into ``target``; rejected lines go to ``quarantine``."""
@@ -50,9 +56,8 @@ def load_trip_stream(spark: SparkSession, landing: str, target: str, quarantine:
         bad = parsed.filter(~F.col("accepted")).select(
             "file_url", "line_no", F.col("text").alias("line"),
             F.col("reject_reason").alias("reason"), "source_file")
-        for df, path in ((good, target), (bad, quarantine)):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("source_file").parquet(path)
+        _write_part(good, target, "source_file", batch_id)
+        _write_part(bad, quarantine, "source_file", batch_id)
 
     _run(stream, handle, checkpoint)
 
@@ -69,16 +74,16 @@ PRESCRIBING_SCHEMA = ("sha string, pct string, practice string, bnf_code string,
 
 def load_prescribing_stream(spark: SparkSession, landing: str, addresses: DataFrame,
                             chemicals: DataFrame, target: str, dropped: str,
-                            checkpoint: str) -> None:
-    """Prescribing rows as they land (one period per file) into the fact.
+                            checkpoint: str, max_files_per_trigger: int = 50) -> None:
+    """Prescribing rows as they land, in files of any split, into the fact.
 
-    Address snapshot pairs and chemical lookups are static inputs; each
-    batch replaces the partitions of its periods and records the rows it
-    dropped for having no address that month.
+    Address snapshot pairs and chemical lookups are static inputs; each batch
+    also records how many rows of a period it dropped for having no address
+    that month.
     """
     pairs = snapshot_pairs(addresses).withColumn("_has", F.lit(True))
-    stream = spark.readStream.schema(PRESCRIBING_SCHEMA).option("maxFilesPerTrigger", 1) \
-        .parquet(landing)
+    stream = spark.readStream.schema(PRESCRIBING_SCHEMA)\
+        .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = clean_prescribing(batch).join(pairs, ["practice", "period"], "left")
@@ -86,9 +91,8 @@ def load_prescribing_stream(spark: SparkSession, landing: str, addresses: DataFr
             "practice", "bnf_code", "items", "act_cost", "period",
             month_start_from_yyyymm(F.col("period")).alias("period_first_day_as_date"), "chem_sub")
         counts = rows.groupBy("period").agg(F.count_if(F.col("_has").isNull()).alias("dropped_rows"))
-        for df, path in ((kept, target), (counts, dropped)):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("period").parquet(path)
+        _write_part(kept, target, "period", batch_id)
+        _write_part(counts, dropped, "period", batch_id)
 
     _run(stream, handle, checkpoint)
 
@@ -99,24 +103,27 @@ def read_prescribing_target(spark: SparkSession, target: str) -> DataFrame:
 
 
 def merge_delivery_stream(spark: SparkSession, landing: str, schema: str, target: str,
-                          checkpoint: str) -> None:
-    """Insert-only merge of arriving Chicago deliveries (one delivery per file)."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+                          checkpoint: str, max_files_per_trigger: int = 50) -> None:
+    """Collect the best row per trip of arriving Chicago deliveries, whole or in parts."""
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger) \
+        .parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_per_key(batch.select("batch_no", "trip_id", "trip_total", "tips",
-                                              "trip_start_timestamp"),
-                                 ["batch_no", "trip_id"], ["trip_total", "tips"])
-        rows = winners.select(
-            "trip_id", F.col("batch_no").cast("int"),
-            parse_ts12(F.col("trip_start_timestamp")).alias("trip_start_timestamp"),
-            parse_money(F.col("trip_total")).alias("trip_total"))
-        # Per trip id, the earliest delivery in this batch wins.
-        rows = latest_per_key(rows.withColumn("_neg", -F.col("batch_no")), ["trip_id"], ["_neg"]) \
-            .drop("_neg")
-        fact = read_if_exists(spark, target)
-        if fact is not None:
-            rows = insert_new(fact, rows, ["trip_id"])
-        rows.write.mode("append").parquet(target)
+        rows = batch.select("batch_no", "trip_id", "trip_total", "tips", "trip_start_timestamp")
+        _best_per_trip(rows).write.mode("overwrite").parquet(f"{target}/part={batch_id}")
 
     _run(stream, handle, checkpoint)
+
+
+def _best_per_trip(rows: DataFrame) -> DataFrame:
+    """Per trip the row of its earliest delivery with the greatest trip_total, then tips text."""
+    return latest_per_key(rows.withColumn("_neg", -F.col("batch_no")), ["trip_id"],
+                          ["_neg", "trip_total", "tips"]).drop("_neg")
+
+
+def read_delivery_target(spark: SparkSession, target: str) -> DataFrame:
+    """One row per trip id: the insert-only merge of all deliveries collected so far."""
+    return _best_per_trip(spark.read.parquet(target).drop("part")).select(
+        "trip_id", F.col("batch_no").cast("int"),
+        parse_ts12(F.col("trip_start_timestamp")).alias("trip_start_timestamp"),
+        parse_money(F.col("trip_total")).alias("trip_total"))
