@@ -4,8 +4,8 @@ Two models, of toxic and of ordinary documents, give each word a probability
 letter by letter.  Both count letter sequences of their own class only and back
 off to one table of continuation counts from both classes, so an expression
 that a class has hardly seen says nothing either way.  A document's score
-compares its two log-likelihoods: the words' clear surpluses for the toxic
-model are added up and divided by the root of the document's length.
+compares its two log-likelihoods per word in its worst passage, so neither the
+length of a text nor what surrounds a toxic passage changes the score.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ ORDER = 8
 #: Taken off counts of one (wholly) and of two or more.
 DISCOUNTS = (1.0, 1.5)
 SHARED_DISCOUNT = 0.75
-#: Log-likelihood surplus that ordinary words reach by chance.
-MARGIN = 3.0
+#: Words of a passage.
+PASSAGE = 3
 TOXIC_FROM = 0.7
 MEMORY = 500_000
 
@@ -39,6 +39,18 @@ def letter_runs(word: str) -> list[str]:
     return [marked[max(0, i - ORDER + 1):i + 1] for i in range(1, len(marked))]
 
 
+def worst_passage(gaps: np.ndarray) -> float:
+    """Largest mean of ``PASSAGE`` neighbouring values; -inf without any.
+
+    The end of a text is followed by its beginning, so a text and its
+    repetitions have the same passages, and short texts have whole ones too.
+    """
+    if not len(gaps):
+        return -math.inf
+    ring = np.resize(gaps, len(gaps) + PASSAGE - 1)
+    return float(np.lib.stride_tricks.sliding_window_view(ring, PASSAGE).mean(axis=1).max())
+
+
 @dataclass
 class ToxicityModel:
     """Log-likelihood differences of letter runs, and of their contexts where a run is unknown."""
@@ -46,7 +58,7 @@ class ToxicityModel:
     runs: dict[str, float]
     contexts: dict[str, float]
     cut: float = 1.0
-    steepness: float = 3.0
+    steepness: float = 2.0
 
     def word(self, word: str) -> float:
         """log P(word | toxic) - log P(word | ordinary)."""
@@ -57,22 +69,21 @@ class ToxicityModel:
         return total
 
     def surplus(self, text: str, known: dict[str, float]) -> float:
-        """Length-normalised surplus of a whole text; ``known`` remembers words."""
-        words = WORD.findall(text.lower())
-        total = 0.0
-        for word in words:
+        """Log-likelihood difference per word in the worst passage; ``known`` remembers words."""
+        gaps = []
+        for word in WORD.findall(text.lower()):
             gap = known.get(word)
             if gap is None:
                 if len(known) >= MEMORY:
                     known.clear()
-                gap = known[word] = max(0.0, self.word(word) - MARGIN)
-            total += gap
-        return total / math.sqrt(len(words) + 10)
+                gap = known[word] = self.word(word)
+            gaps.append(gap)
+        return worst_passage(np.array(gaps))
 
     def score(self, surplus: float) -> float:
         """Between 0 and 1; ``TOXIC_FROM`` at the learned cut."""
-        odds = math.log(TOXIC_FROM / (1 - TOXIC_FROM))
-        return 1 / (1 + math.exp(-odds - self.steepness * math.log((surplus + 0.05) / (self.cut + 0.05))))
+        odds = math.log(TOXIC_FROM / (1 - TOXIC_FROM)) + self.steepness * (surplus - self.cut)
+        return 1 / (1 + math.exp(-max(odds, -700.0)))
 
 
 class SharedBackoff:
@@ -151,7 +162,7 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
         surplus[half::2] = [part.surplus(text, known) for text, _ in sample[half::2]]
         del part, known
     model = fit_models([words[0][toxic] + words[1][toxic] for toxic in (0, 1)])
-    cuts = np.unique(surplus[surplus > 0.1])
+    cuts = np.unique(surplus[surplus > 0])
     if len(cuts):
         toxic, ordinary = np.sort(surplus[labels]), np.sort(surplus[~labels])
         hits = len(toxic) - np.searchsorted(toxic, cuts)
