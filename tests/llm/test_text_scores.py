@@ -6,7 +6,7 @@ from tidemark.llm.html_extraction import fit_extraction, main_text
 from tidemark.llm.license_scan import scan_licenses
 from tidemark.llm.quality_ranking import rank_quality
 from tidemark.llm.quality_rules import CELLS, apply_quality_rules, choose_cutoff, most_rejections, text_counts
-from tidemark.llm.toxicity import fit_toxicity, score_toxicity
+from tidemark.llm.toxicity import learn_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -42,7 +42,7 @@ def test_scores_hold_on_documents_kept_out_of_training(spark):
 def test_toxicity_depends_on_the_worst_passage_not_on_length(spark):
     docs, labels = made_up_documents(spark)
     rows = docs.join(labels, "doc_id").orderBy("doc_id").collect()
-    model = fit_toxicity([(row.text, row.toxic) for row in rows])
+    model = learn_toxicity(docs, labels)
 
     def score(text):
         return model.score(model.surplus(text, {}))
@@ -52,6 +52,12 @@ def test_toxicity_depends_on_the_worst_passage_not_on_length(spark):
     assert score(" ".join(clean)) < 0.7 <= score(" ".join([*clean, "zorgblat zorgblat", *clean]))
 
 
+def test_toxicity_learns_from_labels_outside_the_sample(spark):
+    docs, labels = made_up_documents(spark)
+    found = score_toxicity(docs, labels, sample_rows=5).filter("held_out").join(labels, "doc_id")
+    assert found.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.97
+
+
 def test_quality_counts_of_whole_texts(spark):
     rows = [(1, "a b c d e a b c d e", None), (2, "x\nx\n \ny x", None), (3, None, None), (4, "#a |b é", None)]
     found = {r.doc_id: r for r in text_counts(spark.createDataFrame(rows, SCHEMA)).collect()}

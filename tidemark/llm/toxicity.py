@@ -2,24 +2,32 @@
 
 Two models, of toxic and of ordinary documents, give each word a probability
 letter by letter.  Both count letter sequences of their own class only and back
-off to one table of continuation counts from both classes, so an expression
+off to one table of continuation counts from all documents, so an expression
 that a class has hardly seen says nothing either way.  A document's score
 compares its two log-likelihoods per word in its worst passage, so neither the
 length of a text nor what surrounds a toxic passage changes the score.
+
+Executors count and smooth; only the log-likelihood differences of letter runs
+that labelled documents repeat are gathered, as 64-bit hashes with a number.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+import zlib
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.io import work_path, write_table
 from tidemark.llm.labelled import held_out, labelled_sample
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -31,6 +39,10 @@ SHARED_DISCOUNT = 0.75
 PASSAGE = 3
 TOXIC_FROM = 0.7
 MEMORY = 500_000
+#: Stands for any last letter that a context's frequent runs do not have.
+OTHER = "*"
+#: Seed of Spark's xxhash64.
+SEED = 42
 
 
 def letter_runs(word: str) -> list[str]:
@@ -51,34 +63,44 @@ def worst_passage(gaps: np.ndarray) -> float:
     return float(np.lib.stride_tricks.sliding_window_view(ring, PASSAGE).mean(axis=1).max())
 
 
+def _hashes(runs: list[str]) -> np.ndarray:
+    digest = xxhash.xxh64_intdigest
+    return np.fromiter((digest(run.encode(), SEED) for run in runs), np.uint64, len(runs)).view(np.int64)
+
+
 @dataclass
 class ToxicityModel:
-    """Log-likelihood differences of letter runs, and of their contexts where a run is unknown."""
+    """Log-likelihood differences of letter runs by sorted hash; ``OTHER`` ends those of unknown runs."""
 
-    runs: dict[str, float]
-    contexts: dict[str, float]
-    cut: float = 1.0
+    keys: np.ndarray
+    gaps: np.ndarray
+    cut: float = 3.0
     steepness: float = 2.0
 
-    def word(self, word: str) -> float:
-        """log P(word | toxic) - log P(word | ordinary)."""
-        total = 0.0
-        for run in letter_runs(word):
-            gap = self.runs.get(run)
-            total += self.contexts.get(run[:-1], 0.0) if gap is None else gap
-        return total
+    def _find(self, runs: list[str]) -> np.ndarray:
+        """The runs' differences, NaN where unknown."""
+        hashes = _hashes(runs)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, self.gaps[at], np.nan)
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """log P(word | toxic) - log P(word | ordinary) of each word."""
+        runs = [run for word in words for run in letter_runs(word)]
+        if not len(self.keys):
+            return np.zeros(len(words))
+        found = self._find(runs)
+        unknown = np.flatnonzero(np.isnan(found))
+        found[unknown] = np.nan_to_num(self._find([runs[i][:-1] + OTHER for i in unknown]))
+        return np.add.reduceat(found, np.cumsum([0] + [len(word) + 1 for word in words[:-1]]))
 
     def surplus(self, text: str, known: dict[str, float]) -> float:
         """Log-likelihood difference per word in the worst passage; ``known`` remembers words."""
-        gaps = []
-        for word in WORD.findall(text.lower()):
-            gap = known.get(word)
-            if gap is None:
-                if len(known) >= MEMORY:
-                    known.clear()
-                gap = known[word] = self.word(word)
-            gaps.append(gap)
-        return worst_passage(np.array(gaps))
+        words = WORD.findall(text.lower())
+        if len(known) >= MEMORY:
+            known.clear()
+        if new := list(set(words).difference(known)):
+            known.update(zip(new, self.words(new).tolist()))
+        return worst_passage(np.fromiter(map(known.__getitem__, words), float, len(words)))
 
     def score(self, surplus: float) -> float:
         """Between 0 and 1; ``TOXIC_FROM`` at the learned cut."""
@@ -86,91 +108,126 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(odds, -700.0)))
 
 
-class SharedBackoff:
-    """Kneser-Ney probability of a run's last letter from continuation counts of all runs."""
-
-    def __init__(self, every: set[str]):
-        """``every`` holds the runs seen; their endings are added to it."""
-        for run in list(every):
-            while len(run) > 1 and (run := run[1:]) not in every:
-                every.add(run)
-        self.before = Counter(run[1:] for run in every if len(run) > 1)
-        self.letters = sum(len(run) == 1 for run in every) + 1
-        self.total, self.kinds = Counter(), Counter()
-        for run, n in self.before.items():
-            context = run[:-1]
-            self.total[context] += n
-            self.kinds[context] += 1
-        self.found = {"": 1 / self.letters}
-
-    def __call__(self, run: str) -> float:
-        found = self.found.get(run)
-        if found is None:
-            context, found = run[:-1], self(run[1:])
-            if n := self.total[context]:
-                found = (max(self.before[run] - SHARED_DISCOUNT, 0)
-                         + SHARED_DISCOUNT * self.kinds[context] * found) / n
-            self.found[run] = found
-        return found
-
-
-def fit_models(words: list[Counter]) -> ToxicityModel:
-    """Fit both class models; ``words`` counts the ordinary and the toxic documents with each word."""
-    counts = [Counter(), Counter()]
-    for toxic in (0, 1):
-        for word, n in words[toxic].items():
-            for run in letter_runs(word):
-                counts[toxic][run] += n
-    backoff = SharedBackoff(set(counts[0]) | set(counts[1]))
-    totals, freed = [Counter(), Counter()], [defaultdict(float), defaultdict(float)]
-    for toxic in (0, 1):
-        for run, n in counts[toxic].items():
-            context = run[:-1]
-            totals[toxic][context] += n
-            freed[toxic][context] += DISCOUNTS[n > 1]
-
-    def left(toxic: int, context: str) -> float:
-        n = totals[toxic][context]
-        return freed[toxic][context] / n if n else 1.0
-
-    def probability(toxic: int, run: str) -> float:
-        own = counts[toxic][run]
-        kept = (own - DISCOUNTS[1]) / totals[toxic][run[:-1]] if own > 1 else 0.0
-        return kept + left(toxic, run[:-1]) * backoff(run[1:])
-
-    frequent = {run for own in counts for run, n in own.items() if n > 1}
-    contexts = {run[:-1] for run in frequent}
-    return ToxicityModel({run: math.log(probability(1, run) / probability(0, run)) for run in frequent},
-                         {c: math.log(left(1, c) / left(0, c)) for c in contexts})
-
-
-def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
-    """Fit on (text, label) rows; None when either label is missing.
-
-    The cut comes from documents scored by models that have not seen them: each
-    half of the sample is scored by the other half's models.
+def half_of(text: str) -> int:
+    """The half of the labelled documents that a text and its copies belong to."""
+    return zlib.crc32(text.encode()) & 1
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents with each word by part: 2 * half + label, or 4 (never counted) without a label."""
+    def rows() -> Iterator[pa.RecordBatch]:
+        for part, counts in enumerate(found):
+            if counts:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(counts), pa.string()), pa.array([part] * len(counts), pa.int32()),
+                     pa.array(list(counts.values()), pa.int64())], names=["word", "part", "n"])
+                counts.clear()
+
+    found = [Counter() for _ in range(5)]
+    for batch in batches:
+        for value, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+            text = value.as_py()
+            words = set(WORD.findall(text.lower()))
+            if toxic is None:
+                dict.update(found[4], dict.fromkeys(words, 0))
+            else:
+                found[2 * half_of(text) + toxic].update(words)
+            if sum(map(len, found)) >= MEMORY:
+                yield from rows()
+    yield from rows()
+
+
+def count_runs(docs: DataFrame, labels: DataFrame, path: str) -> DataFrame:
+    """Letter runs of all documents, with the labelled documents' counts in ``n0`` to ``n3`` by part.
+
+    Held-out documents count as unlabelled.
     """
-    labels = np.array([label == 1 for _, label in sample], bool)
-    if labels.all() or not labels.any():
-        return None
-    words = [[Counter(), Counter()], [Counter(), Counter()]]
-    for i, (text, label) in enumerate(sample):
-        words[i % 2][label == 1].update(set(WORD.findall(text.lower())))
-    surplus = np.zeros(len(sample))
-    for half in (0, 1):
-        part, known = fit_models(words[1 - half]), {}
-        surplus[half::2] = [part.surplus(text, known) for text, _ in sample[half::2]]
-        del part, known
-    model = fit_models([words[0][toxic] + words[1][toxic] for toxic in (0, 1)])
+    marks = (labels.filter(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id")
+             .agg((F.max("toxic") == 1).cast("int").alias("toxic")))
+    words = (docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(marks), "doc_id", "left")
+             .select("text", "toxic").mapInArrow(_count_words, "word string, part int, n long"))
+    parts = [f"n{part}" for part in range(4)]
+    words = words.groupBy("word").agg(*(F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)).alias(name)
+                                        for i, name in enumerate(parts)))
+    runs = F.expr(f"""transform(sequence(2, length(word) + 2), i -> substring(
+        concat('^', word, '$'), greatest(1, i - {ORDER - 1}), least(i, {ORDER})))""")
+    return write_table(words.select(F.explode(runs).alias("run"), *parts).groupBy("run")
+                       .agg(*(F.sum(name).alias(name) for name in parts)), path)
+
+
+def shared_backoff(runs: DataFrame, path: str) -> DataFrame:
+    """Kneser-Ney probability of a run's last letter, from how many letters precede each run.
+
+    Returns ``run`` and ``backoff`` for every ending of ``runs`` but themselves.
+    """
+    tail, context = F.expr("substring(run, 2)"), F.expr("left(run, length(run) - 1)")
+    endings = (runs.select(F.explode(F.expr("transform(sequence(1, length(run) - 1), i -> substring(run, i))"))
+                           .alias("run")).distinct())
+    before = endings.groupBy(tail.alias("run")).agg(F.count("*").alias("n")).withColumn("context", context)
+    before = write_table(before, f"{path}/before")
+    sums = before.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    steps = write_table(before.join(sums, "context").select(
+        "run", ((F.col("n") - SHARED_DISCOUNT) / F.col("total")).alias("own"),
+        (SHARED_DISCOUNT * F.col("kinds") / F.col("total")).alias("share")), f"{path}/steps")
+    letters = steps.filter("length(run) = 1").count() + 1
+    shorter = steps.limit(0).select("run", F.lit(0.0).alias("backoff"))
+    levels = None
+    for length in range(1, ORDER):
+        level = steps.filter(F.length("run") == length).withColumn("tail", tail)
+        if length == 1:
+            level = level.withColumn("backoff", F.lit(1 / letters))
+        else:
+            level = level.join(shorter.withColumnRenamed("run", "tail"), "tail")
+        shorter = write_table(level.select("run", (F.col("own") + F.col("share") * F.col("backoff")).alias("backoff")),
+                              f"{path}/level{length}")
+        levels = shorter if levels is None else levels.unionByName(shorter)
+    return levels
+
+
+def fit_model(runs: DataFrame, halves: tuple[int, ...]) -> ToxicityModel:
+    """Models of both classes from the counts of some halves.
+
+    ``runs`` needs ``run``, ``context``, ``backoff`` and the counts by part.
+    """
+    counts = [sum((F.col(f"n{2 * half + toxic}") for half in halves), F.lit(0)).alias(f"c{toxic}") for toxic in (0, 1)]
+    seen = runs.select("run", "context", "backoff", *counts).filter("c0 + c1 > 0")
+
+    def freed(c: str) -> Column:
+        return F.when(F.col(c) > 1, DISCOUNTS[1]).when(F.col(c) == 1, DISCOUNTS[0]).otherwise(0.0)
+
+    def left(toxic: int) -> Column:
+        return F.when(F.col(f"total{toxic}") > 0, F.col(f"freed{toxic}") / F.col(f"total{toxic}")).otherwise(1.0)
+
+    def probability(toxic: int) -> Column:
+        own = F.col(f"c{toxic}")
+        kept = F.when(own > 1, (own - DISCOUNTS[1]) / F.col(f"total{toxic}")).otherwise(0.0)
+        return kept + F.col(f"left{toxic}") * F.col("backoff")
+
+    contexts = (seen.groupBy("context")
+                .agg(*(F.sum(f"c{t}").alias(f"total{t}") for t in (0, 1)),
+                     *(F.sum(freed(f"c{t}")).alias(f"freed{t}") for t in (0, 1)),
+                     F.max(F.greatest("c0", "c1")).alias("most"))
+                .filter("most > 1").withColumns({f"left{t}": left(t) for t in (0, 1)}))
+    known = seen.filter("greatest(c0, c1) > 1").join(contexts, "context")
+    gaps = (known.select(F.xxhash64("run").alias("key"), F.log(probability(1) / probability(0)).alias("gap"))
+            .unionByName(contexts.select(F.xxhash64(F.concat("context", F.lit(OTHER))).alias("key"),
+                                         F.log(F.col("left1") / F.col("left0")).alias("gap"))))
+    found = gaps.select("key", F.col("gap").cast("float")).toArrow()
+    keys, values = found.column("key").to_numpy(), found.column("gap").to_numpy()
+    order = np.argsort(keys)
+    return ToxicityModel(keys[order], values[order])
+
+
+def choose_cut(surplus: np.ndarray, toxic: np.ndarray, default: float) -> float:
+    """The cut with the best F1; ``default`` when no toxic document lies above 0."""
     cuts = np.unique(surplus[surplus > 0])
-    if len(cuts):
-        toxic, ordinary = np.sort(surplus[labels]), np.sort(surplus[~labels])
-        hits = len(toxic) - np.searchsorted(toxic, cuts)
-        false = len(ordinary) - np.searchsorted(ordinary, cuts)
-        best = int(np.argmax(2 * hits / (hits + false + len(toxic))))
-        lower = surplus[surplus < cuts[best]]
-        model.cut = float((cuts[best] + lower.max(initial=0.0)) / 2)
-    return model
+    if not len(cuts) or not (surplus[toxic] > 0).any():
+        return default
+    positive, ordinary = np.sort(surplus[toxic]), np.sort(surplus[~toxic])
+    hits = len(positive) - np.searchsorted(positive, cuts)
+    false = len(ordinary) - np.searchsorted(ordinary, cuts)
+    best = int(np.argmax(2 * hits / (hits + false + len(positive))))
+    return float((cuts[best] + surplus[surplus < cuts[best]].max(initial=0.0)) / 2)
 
 
 def toxicity_score(model: ToxicityModel | None) -> Column:
@@ -187,8 +244,30 @@ def toxicity_score(model: ToxicityModel | None) -> Column:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -> ToxicityModel | None:
-    """Models from at most ``sample_rows`` labelled documents that are not held out."""
-    return fit_toxicity(labelled_sample(docs, labels, "toxic", sample_rows))
+    """Models from all labelled documents that are not held out; None when either label is missing.
+
+    Only the cut comes from a sample, of ``sample_rows`` documents.  Models that
+    have not seen them score them: each half's documents by the other half's.
+    """
+    path = work_path(docs.sparkSession, "toxicity")
+    runs = count_runs(docs, labels, f"{path}/runs")
+    if not all(runs.agg(F.sum(F.col("n0") + F.col("n2")), F.sum(F.col("n1") + F.col("n3"))).first()):
+        return None
+    backoff = shared_backoff(runs, path).withColumnRenamed("run", "tail")
+    runs = write_table(runs.filter("n0 + n1 + n2 + n3 > 0")
+                       .withColumns({"tail": F.expr("substring(run, 2)"),
+                                     "context": F.expr("left(run, length(run) - 1)")})
+                       .join(backoff, "tail").drop("tail"), f"{path}/smoothed")
+    sample = labelled_sample(docs, labels, "toxic", sample_rows)
+    halves = np.array([half_of(text) for text, _ in sample], int)
+    surplus = np.zeros(len(sample))
+    for half in (0, 1):
+        part, known = fit_model(runs, (1 - half,)), {}
+        for i in np.flatnonzero(halves == half):
+            surplus[i] = part.surplus(sample[i][0], known)
+    model = fit_model(runs, (0, 1))
+    model.cut = choose_cut(surplus, np.array([label == 1 for _, label in sample], bool), model.cut)
+    return model
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -> DataFrame:
