@@ -7,6 +7,8 @@ stage's ``docs``.  All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,19 +27,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.filter(toxicity_score(model) < TOXIC_FROM)
 
 
-def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    kept = verdicts.filter("kept").select(F.col("doc_id").alias("kept_doc_id")).distinct()
-    return docs.join(kept, docs.doc_id == kept.kept_doc_id, "left_semi")
+def _one_of_each(spark: SparkSession, docs: DataFrame, verdicts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows that ``verdicts`` keeps, told apart by stored row keys: a doc_id may repeat or be missing.
+
+    Row keys rise with doc_id.
+    """
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    keyed = write_table(ordered.withColumn("row_key", F.monotonically_increasing_id()),
+                        work_path(spark, "corpus_pipeline_rows"))
+    kept = (verdicts(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+            .filter("kept").select(F.col("doc_id").alias("row_key")))
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text; the newer half of the documents meets the older as a batch."""
-    return _only_kept(docs, exact_duplicates(*split_by_age(docs)))
+    """One row of each text; the later half of the rows meets the earlier as a batch."""
+    return _one_of_each(spark, docs, lambda keyed: exact_duplicates(*split_by_age(keyed)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
-    return _only_kept(docs, near_duplicates(docs))
+    """The first row of each near-duplicate group."""
+    return _one_of_each(spark, docs, near_duplicates)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
