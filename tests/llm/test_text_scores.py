@@ -1,9 +1,10 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from tidemark.llm.html_extraction import fit_extraction, main_text
-from tidemark.llm.license_scan import scan_licenses
+from tidemark.llm.license_scan import COMMONS, LICENSES, OTHER_NAMES, SENTENCES, scan_licenses
 from tidemark.llm.quality_ranking import rank_quality
 from tidemark.llm.quality_rules import CELLS, apply_quality_rules, choose_cutoff, most_rejections, text_counts
 from tidemark.llm.toxicity import learn_toxicity, score_toxicity
@@ -91,6 +92,25 @@ def test_licenses_by_phrase_and_rule(spark):
     assert (found[5].labels, found[6].labels) == ("lgpl", "apache")
 
 
+def spelled_out(pattern):
+    """Texts that a pattern matches: each choice of each group."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if group is None:
+        return [pattern.replace("[- ]", "-").replace(",?", ",").replace("\\.", ".")]
+    choices = group[1].split("|") + [""] * bool(group[2])
+    return [text for choice in choices for text in spelled_out(pattern[:group.start()] + choice + pattern[group.end():])]
+
+
+def test_every_license_rule_finds_its_texts_also_in_comments(spark):
+    names = [(label, name) for label, (_, name, _) in LICENSES.items()] + [(label, name) for label, _, name in OTHER_NAMES]
+    cases = [(label, f"{text} license") for label, name in names for text in spelled_out(name)]
+    cases += [(label, text) for label, _, pattern in (*COMMONS, *SENTENCES) for text in spelled_out(pattern)]
+    cases += [(label, f"{mark} " + text.replace(" ", f"\n{mark} ")) for label, text in cases for mark in (" *", "#", "//")]
+    docs = spark.createDataFrame([(i, text, None) for i, (_, text) in enumerate(cases)], SCHEMA)
+    found = {row.doc_id: row.labels.split(",") for row in scan_licenses(docs).collect()}
+    assert [case for i, case in enumerate(cases) if case[0] not in found[i]] == []
+
+
 def test_main_text_of_a_page_with_boilerplate():
     # Made-up page.
     page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><header>Site name</header>"

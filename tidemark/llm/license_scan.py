@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 #: ASCII characters that separate words; everything else belongs to a word.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 LETTER = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
+#: White space and commas between words, with the comment marks that begin lines.
+SPACE = r"[\s,]++(?:(?=[*#/])(?<=\n[ \t]{0,40})(?:[*#]++|/{2,}+)[\s,]*+)*+"
 #: A text without any of these words, in lower case, names no license.
 TRIGGERS = ("licen", "spdx", "creative", "domain", "reserved", "redistribut", "permission", "as-is")
 
@@ -27,13 +29,13 @@ BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache",
 #: Label: (keyword that must occur, pattern of the name, SPDX identifier pattern).
 LICENSES = {
     "agpl": ("affero", "(?:gnu )?affero general public", "agpl-[0-9.]+"),
-    "lgpl": ("lesser", "(?:gnu )?(?:lesser|library) general public", "lgpl-[0-9.]+"),
+    "lgpl": ("lesser", "(?:gnu )?lesser general public", "lgpl-[0-9.]+"),
     "gfdl": ("free documentation", "(?:gnu )?free documentation", "gfdl-[0-9.]+"),
     "gpl": ("general public", "(?:gnu )?general public", "gpl-[0-9.]+"),
     "apache": ("apache", "apache(?: software)?", "apache-[0-9.]+"),
     "mit": ("mit", "(?:the )?mit", "mit"),
-    "bsd-2-clause": ("2-clause", "(?:simplified bsd|bsd 2-clause|2-clause bsd)", "bsd-2-clause"),
-    "bsd-3-clause": ("3-clause", "(?:new bsd|modified bsd|bsd 3-clause|3-clause bsd)", "bsd-3-clause"),
+    "bsd-2-clause": ("2-clause", "(?:bsd 2-clause|2-clause bsd)", "bsd-2-clause"),
+    "bsd-3-clause": ("3-clause", "(?:bsd 3-clause|3-clause bsd)", "bsd-3-clause"),
     "bsd": ("bsd", "bsd", "0bsd"),
     "mpl": ("mozilla", "mozilla public", "mpl-[0-9.]+"),
     "epl": ("eclipse", "eclipse public", "epl-[0-9.]+"),
@@ -68,6 +70,14 @@ LICENSES = {
     "x11": ("x11", "x11", "x11"),
 }
 
+#: Further names: label, keyword that must occur, pattern.
+OTHER_NAMES = (
+    ("lgpl", "library general public", "(?:gnu )?library general public"),
+    ("bsd-2-clause", "simplified bsd", "simplified bsd"),
+    ("bsd-3-clause", "new bsd", "new bsd"),
+    ("bsd-3-clause", "modified bsd", "modified bsd"),
+)
+
 #: Creative Commons terms: label, keyword that must occur, pattern.
 COMMONS = (
     ("cc-by-nc-nd", "by-nc-nd", "cc[- ]by-nc-nd"),
@@ -94,7 +104,7 @@ SENTENCES = (
     ("unlicense", "public domain", "this is free and unencumbered software released into the public domain"),
     ("cc0", "cc0", "cc0(?: 1\\.0)?(?: universal)?"),
     ("public-domain", "public domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
-    ("gpl", "free software foundation", "redistribute it and/or modify it under the terms of the gnu general public license"),
+    ("gpl", "redistribute it", "redistribute it and/or modify it under the terms of the gnu general public license"),
     ("proprietary", "all rights reserved", "all rights reserved"),
 )
 
@@ -103,8 +113,8 @@ CONFIDENCE = (1.0, 0.95, 0.9, 0.8, 0.6)
 
 
 def _pattern(text: str) -> str:
-    """Whole words in any letter case, with any white space or line breaks between them."""
-    return rf"(?i)(?<!{LETTER})(?:{text.replace(' ', r'[\s,]+')})(?!{LETTER})"
+    """Whole words in any letter case, with any white space, line breaks or comment marks between them."""
+    return rf"(?i)(?<!{LETTER})(?:{text.replace(' ', f'(?:{SPACE})')})(?!{LETTER})"
 
 
 def signature_rules() -> list[tuple[int, str, str, str]]:
@@ -112,10 +122,12 @@ def signature_rules() -> list[tuple[int, str, str, str]]:
     version = r"(?: (?:version|v\.?))? ?[0-9]+(?:\.[0-9]+)*(?: or later)?"
     grant = r"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?"
     found = [(1, label, key, _pattern(text)) for label, key, text in SENTENCES]
-    for label, (key, name, spdx) in LICENSES.items():
+    found += [(0, label, "spdx", _pattern(f"spdx-license-identifier: ?{spdx}(?:-only|-or-later)?"))
+              for label, (_, _, spdx) in LICENSES.items()]
+    names = [(label, key, name) for label, (key, name, _) in LICENSES.items()]
+    for label, key, name in (*names, *OTHER_NAMES):
         title = f"{name} licen[sc]e"
-        found += [(0, label, "spdx", _pattern(f"spdx-license-identifier: ?{spdx}(?:-only|-or-later)?")),
-                  (2, label, key, _pattern(f"{grant}{title}(?:{version})?")),
+        found += [(2, label, key, _pattern(f"{grant}{title}(?:{version})?")),
                   (3, label, key, _pattern(f"{title}{version}")),
                   (4, label, key, _pattern(title))]
     for label, key, terms in COMMONS:
@@ -154,7 +166,7 @@ def _detections(text: Column) -> Column:
     """Spans of all rules whose keyword occurs, in reading order, longest and best first."""
     table = F.array(*(F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.lit(key).alias("keyword"),
                                F.lit(pattern).alias("pattern")) for rank, label, key, pattern in signature_rules()))
-    low = F.regexp_replace(F.lower(text), r"[\s,]+", " ")
+    low = F.regexp_replace(F.lower(text), SPACE, " ")
     return _let(low, lambda t: F.sort_array(F.flatten(F.transform(
         F.filter(table, lambda rule: F.contains(t, rule["keyword"])),
         lambda rule: F.transform(_places(text, rule), lambda span: F.struct(
