@@ -124,4 +124,7 @@ def test_main_text_of_a_page_with_boilerplate():
     listed = "<nav>Menu</nav><div><p>Some text here.</p><ul><li><a href=x>A link</a></li></ul></div><footer>End</footer>"
     assert main_text(listed, fit_extraction([marked] * 50)) == "Some text here.\n\nA link"
     assert main_text(page, fit_extraction([marked] * 50)) == "Fish & chips\n\nOne two three.\n\nLast."
+    wrapped = ("<body class='has-sidebar'><form><div id='content-with-ads'><nav>Menu</nav><p>Text of the page.</p>"
+               "<div class='sidebar'>Side</div></div></form></body>")
+    assert main_text(wrapped, fit_extraction([])) == "Text of the page." == main_text(wrapped, fit_extraction([marked] * 50))
     assert main_text(None, fit_extraction([])) == "" == main_text("<nav>x</nav>", fit_extraction([]))

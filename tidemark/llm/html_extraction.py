@@ -41,62 +41,100 @@ BOILERPLATE = frozenset(
     "nav header footer aside form menu dialog ad ads advert advertisement banner breadcrumb breadcrumbs comment "
     "comments cookie cookies consent disclaimer navigation newsletter notice popup promo promotion related search "
     "share sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that hold boilerplate even where they hold nearly all of a page.
+FIRM = frozenset("nav header footer aside menu dialog".split())
+#: Share of the words outside ``FIRM`` elements from which an element wraps the page, so its names say nothing.
+WRAPS = 0.75
 PRIOR_WORDS = 50.0
 LIMIT = 2.0
+#: Weight of a tag before anything is learned.
+TAG = -0.02
 #: Most that one boilerplate text takes off a run, so that an advert does not cut an article in two.
 BRIDGE = 0.5
 
 
+@dataclass(eq=False)
+class Element:
+    """An open element's name, its marks, and the words in it."""
+
+    name: str
+    marks: tuple[str, ...]
+    words: int = 0
+
+
 @dataclass
 class Piece:
-    """A tag (no text) or a text, with the marks of the elements around it."""
+    """A tag (no text) or a text, with the elements around it and their marks, outermost first."""
 
     text: str
-    marks: tuple[str, ...]
+    around: tuple[Element, ...]
+    marks: tuple[tuple[str, ...], ...] = ()
     breaks: bool = False
     in_article: bool = False
+    tag: str = ""
 
 
 @dataclass
 class ExtractionModel:
-    """Log-odds of an element mark around a word to lie in the article."""
+    """Log-odds to lie in the article: of an element mark around a word, and of a tag."""
 
     marks: dict[str, float] = field(default_factory=dict)
-    tag: float = -0.02
-
-    def word(self, marks: tuple[str, ...]) -> float:
-        """Weight of a word: the strongest evidence against it, or that of its closest element."""
-        weights = [self.marks.get(mark, -LIMIT if mark in BOILERPLATE else 1.0) for mark in marks]
-        return min(weights, default=0.5)
+    tags: dict[str, float] = field(default_factory=dict)
+
+    def word(self, marks: tuple[tuple[str, ...], ...]) -> float:
+        """Weight of a word: boilerplate marks around it, each element for half of the next closer one, or else the
+        strongest evidence against it."""
+        total = 0.0
+        for group in marks:
+            if known := [self.marks.get(mark, -LIMIT) for mark in group if mark in BOILERPLATE]:
+                total = total / 2 + min(known)
+        return total or min((self.marks.get(mark, 1.0) for group in marks for mark in group), default=0.5)
+
+
+def read_page(page: str) -> list[Piece]:
+    """The page's pieces with the marks around them, without those of elements that wrap the page."""
+    read = list(pieces(page))
+    loose = 0
+    for piece in read:
+        if n := len(piece.text.split()):
+            loose += 0 if any(element.name in FIRM for element in piece.around) else n
+            for element in piece.around:
+                element.words += n
+    for piece in read:
+        piece.marks = tuple(element.marks for element in piece.around
+                            if element.name in FIRM or element.words < WRAPS * loose
+                            or not BOILERPLATE.intersection(element.marks))
+    return read
 
 
 def pieces(page: str) -> Iterator[Piece]:
     """Read a page, which may be cut off or badly nested, in one pass."""
-    stack: list[tuple[str, tuple[str, ...]]] = []
-    marks: tuple[str, ...] = ()
+    stack: list[Element] = []
+    around: tuple[Element, ...] = ()
     inside = 0
     at = 0
     for found in TOKEN.finditer(page):
         if found.start() > at:
-            yield Piece(page[at:found.start()], marks, in_article=inside > 0)
+            yield Piece(page[at:found.start()], around, in_article=inside > 0)
         at = found.end()
         closing, name = found[2], (found[3] or "").lower()
         if not name:
             continue
         if closing:
             for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
+                if stack[depth].name == name:
                     del stack[depth:]
                     break
         elif name not in VOID and not found[4].endswith("/"):
             words = {part for group in NAMES.findall(found[4]) for part in re.split(r"[^a-z]+", "".join(group).lower())}
             own = () if name in NEUTRAL else (name,)
-            stack.append((name, own + tuple(sorted(words & BOILERPLATE))))
-        marks = tuple(mark for _, group in stack for mark in group)
-        inside = sum(name in ARTICLE for name, _ in stack)
-        yield Piece("\n" if name == "br" else "", marks, breaks=name not in INLINE, in_article=inside > 0)
+            named = () if name in ("html", "body") else tuple(sorted(words & BOILERPLATE))
+            stack.append(Element(name, own + named))
+        around = tuple(element for element in stack if element.marks)
+        inside = sum(element.name in ARTICLE for element in stack)
+        yield Piece("\n" if name == "br" else "", around, breaks=name not in INLINE, in_article=inside > 0, tag=name)
     if at < len(page):
-        yield Piece(page[at:], marks, in_article=inside > 0)
+        yield Piece(page[at:], around, in_article=inside > 0)
 
 
 def fit_extraction(pages: list[str]) -> ExtractionModel:
@@ -107,11 +145,12 @@ def fit_extraction(pages: list[str]) -> ExtractionModel:
     """
     inside, outside = Counter(), Counter({mark: PRIOR_WORDS for mark in BOILERPLATE})
     for page in pages:
-        read = list(pieces(page))
+        read = read_page(page)
         if any(piece.in_article for piece in read):
             for piece in read:
                 n = len(piece.text.split())
-                marks = set(piece.marks) & BOILERPLATE or set(piece.marks)
+                marks = {mark for group in piece.marks for mark in group}
+                marks = marks & BOILERPLATE or marks
                 (inside if piece.in_article else outside).update({mark: n for mark in marks} if n else {})
     if not inside:
         return ExtractionModel()
@@ -136,10 +175,11 @@ def best_run(weights: list[float]) -> tuple[int, int]:
 
 def main_text(page: str | None, model: ExtractionModel) -> str:
     """Blocks of the page's main text, joined by empty lines; empty if there is none."""
-    read = list(pieces(page or ""))
+    read = read_page(page or "")
     worth = [model.word(piece.marks) for piece in read]
     sizes = [len(piece.text.split()) for piece in read]
-    start, end = best_run([max(w * n, -BRIDGE) if n else model.tag for w, n in zip(worth, sizes)])
+    start, end = best_run([max(w * n, -BRIDGE) if n else model.tags.get(piece.tag, TAG)
+                           for piece, w, n in zip(read, worth, sizes)])
     blocks, block = [], []
     for piece, weight in zip(read[start:end], worth[start:end]):
         if piece.breaks:
