@@ -127,4 +127,6 @@ def test_main_text_of_a_page_with_boilerplate():
     wrapped = ("<body class='has-sidebar'><form><div id='content-with-ads'><nav>Menu</nav><p>Text of the page.</p>"
                "<div class='sidebar'>Side</div></div></form></body>")
     assert main_text(wrapped, fit_extraction([])) == "Text of the page." == main_text(wrapped, fit_extraction([marked] * 50))
+    links = "<div class=top><ul>" + "<li><a href=x>Link</a></li>" * 9 + "</ul></div><div><p>Some text here.</p></div>"
+    assert main_text(links, fit_extraction([marked] * 50)) == "Some text here."
     assert main_text(None, fit_extraction([])) == "" == main_text("<nav>x</nav>", fit_extraction([]))

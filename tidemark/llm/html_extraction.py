@@ -47,8 +47,9 @@ FIRM = frozenset("nav header footer aside menu dialog".split())
 WRAPS = 0.75
 PRIOR_WORDS = 50.0
 LIMIT = 2.0
-#: Weight of a tag before anything is learned.
+#: Weight of a tag before anything is learned, and the most that one takes off: a link of two words in the article stays.
 TAG = -0.02
+TAG_LIMIT = 0.45
 #: Most that one boilerplate text takes off a run, so that an advert does not cut an article in two.
 BRIDGE = 0.5
 
@@ -144,6 +145,7 @@ def fit_extraction(pages: list[str]) -> ExtractionModel:
     takes the words in it on itself: a link in a menu says nothing about links.
     """
     inside, outside = Counter(), Counter({mark: PRIOR_WORDS for mark in BOILERPLATE})
+    tags_in, tags_out = Counter(), Counter()
     for page in pages:
         read = read_page(page)
         if any(piece.in_article for piece in read):
@@ -151,6 +153,8 @@ def fit_extraction(pages: list[str]) -> ExtractionModel:
                 n = len(piece.text.split())
                 marks = {mark for group in piece.marks for mark in group}
                 marks = marks & BOILERPLATE or marks
+                if piece.tag and piece.tag not in NEUTRAL:
+                    (tags_in if piece.in_article else tags_out)[piece.tag] += 1
                 (inside if piece.in_article else outside).update({mark: n for mark in marks} if n else {})
     if not inside:
         return ExtractionModel()
@@ -158,7 +162,9 @@ def fit_extraction(pages: list[str]) -> ExtractionModel:
     odds = {mark: math.log((inside[mark] + 1) / total_in * total_out / (outside[mark] + 1))
             for mark in set(inside) | set(outside)}
     odds = {mark: max(-LIMIT, min(LIMIT, weight)) for mark, weight in odds.items()}
-    return ExtractionModel(odds)
+    all_in, all_out = sum(tags_in.values()) + 1, sum(tags_out.values()) + 1
+    tags = {tag: math.log((tags_in[tag] + 1) / all_in * all_out / (tags_out[tag] + 1)) for tag in {*tags_in, *tags_out}}
+    return ExtractionModel(odds, {tag: max(-TAG_LIMIT, min(TAG, weight)) for tag, weight in tags.items()})
 
 
 def best_run(weights: list[float]) -> tuple[int, int]:
