@@ -17,7 +17,9 @@ from tidemark.llm.quality_rules import apply_quality_rules
 from tidemark.llm.sequence_packing import pack_sequences, word_lengths
 from tidemark.llm.source_mixing import mix_sources
 from tidemark.llm.token_files import tokenize_documents
+from tidemark.llm.token_alignment import alignment_report
 from tidemark.llm.toxicity import score_toxicity
+from tidemark.llm.web_archives import archive_pages
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +79,16 @@ def tokenize_all_documents(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all pages."""
     return extract_pages(read_table(spark, folder, "pages"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token alignment of all documents between a byte-level and a sentencepiece tokenizer of TOKENIZER_DIR."""
+    models = os.environ["TOKENIZER_DIR"]
+    return alignment_report(read_table(spark, folder, "documents"), os.path.join(models, "byte_bpe_50k.json"),
+                            os.path.join(models, "piece_bpe_32k.model"))
+
+
+def archive_all_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages, written to web archives and read back."""
+    records, _ = archive_pages(read_table(spark, folder, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
