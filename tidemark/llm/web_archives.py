@@ -52,7 +52,7 @@ def record(kind: str, page_id: int | None, url: str | None, payload: bytes, dige
     if kind == "revisit":
         fields |= {"WARC-Refers-To": f"<{URN}{first_id}>",
                    "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
-    head = END.join([VERSION, *(f"{k}: {v}".encode() for k, v in fields.items() if v is not None)])
+    head = END.join([VERSION, *(f"{k}: {v}".encode() for k, v in fields.items() if v)])
     return head + END * 2 + block + END * 2
 
 
