@@ -34,7 +34,7 @@ from tidemark.llm.slices import slices
 
 BLANK = "▁"
 WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")
-MEMORY = 500_000
+MEMORY = 150_000
 BATCH = 5_000
 LINE = 50
 PAIR = 1 << 32
