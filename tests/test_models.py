@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tidemark.plans import models
+from tidemark.plans.nyc import staged_trips
 
 
 def test_tip_model_beats_mean_on_held_out_delivery(spark, sf001):
@@ -17,12 +18,12 @@ def test_tip_model_beats_mean_on_held_out_delivery(spark, sf001):
 
 
 def test_fare_model_beats_median_on_later_files(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/landed_lines.parquet")
-    rows = models._fare_rows(lines)
+    trips = staged_trips(spark, sf001)
+    rows = models._fare_rows(trips)
     cut = F.lit("2019-01-01").cast("date")
     median = rows.filter(F.col("trip_month") < cut).approxQuantile("fare", [0.5], 0)[0]
     truth = rows.filter(F.col("trip_month") >= cut).select("file_url", "line_no", "fare")
-    pred = models.fare_model(lines)
+    pred = models.fare_model(trips)
     assert pred.count() == truth.count()
     j = pred.join(truth, ["file_url", "line_no"])
     mae = j.agg(F.avg(F.abs(F.col("predicted_fare") - F.col("fare")))).first()[0]

@@ -42,6 +42,14 @@ def money_text_ok(c: Column) -> Column:
             F.regexp_like(c, F.lit(r"^\$?[+-]?(\d+\.?\d*|\.\d+)$")))
 
 
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def parse_double(c: Column) -> Column:
+    """Number text to a double; NULL for texts such as ``5d``, ``NaN`` or ``0x1p3`` that a plain cast accepts."""
+    return F.when(F.regexp_like(c, F.lit(_NUMBER)), c.try_cast("double"))
+
+
 _TS24 = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 _TS12 = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
 
@@ -63,6 +71,11 @@ def parse_ts24(c: Column) -> Column:
         _digits(c, 12, 2), _digits(c, 15, 2), _digits(c, 18, 2)))
 
 
+def wall_seconds(start: Column, end: Column) -> Column:
+    """Whole seconds between two wall-clock times, whatever the session's time zone."""
+    return (end - start).cast("interval second").cast("bigint")
+
+
 def parse_ts12(c: Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss AM`` to TIMESTAMP_NTZ; 12 AM is midnight."""
     ok = F.regexp_like(c, F.lit(_TS12))

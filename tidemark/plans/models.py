@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.cleaning import parse_money
 from tidemark.io import read_table
 from tidemark.plans.chicago import delivery_winners
-from tidemark.sources.trip_csv import accepted_trips
+from tidemark.plans.nyc import staged_trips
 
 
 def _gbt(label: str, seed: int = 7, rounds: int = 60, step: float = 0.1,
@@ -66,9 +66,9 @@ def chicago_tip_model(spark: SparkSession, base: str) -> DataFrame:
     return tip_model(read_table(spark, base, "cab_trips"))
 
 
-def _fare_rows(lines: DataFrame) -> DataFrame:
-    acc = accepted_trips(lines).filter(
-        (F.col("file_type") == "yellow") & (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0)
+def _fare_rows(trips: DataFrame) -> DataFrame:
+    acc = trips.filter(
+        F.col("accepted") & (F.col("file_type") == "yellow") & (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0)
         & (F.col("dropoff_datetime") > F.col("pickup_datetime")))
     secs = F.timestamp_diff("SECOND", "pickup_datetime", "dropoff_datetime")
     return acc.select(
@@ -80,9 +80,9 @@ def _fare_rows(lines: DataFrame) -> DataFrame:
         F.coalesce("passenger_count", F.lit(-1)).cast("double").alias("passengers"))
 
 
-def fare_model(lines: DataFrame) -> DataFrame:
-    """Predict fares of 2019 yellow trips from a model trained on earlier files."""
-    rows = _fare_rows(lines)
+def fare_model(trips: DataFrame) -> DataFrame:
+    """Predict fares of 2019 yellow trips (staged lines) from a model trained on earlier files."""
+    rows = _fare_rows(trips)
     cut = F.lit("2019-01-01").cast("date")
     train = rows.filter(F.col("trip_month") < cut)
     score = rows.filter(F.col("trip_month") >= cut)
@@ -96,4 +96,4 @@ def fare_model(lines: DataFrame) -> DataFrame:
 
 
 def nyc_fare_model(spark: SparkSession, base: str) -> DataFrame:
-    return fare_model(read_table(spark, base, "landed_lines"))
+    return fare_model(staged_trips(spark, base))

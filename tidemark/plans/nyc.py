@@ -15,12 +15,22 @@ from pyspark.sql import functions as F
 from tidemark.functions.cleaning import payment_category, vendor_id
 from tidemark.io import read_table, work_path, write_table
 from tidemark.operators.keys import assign_keys, max_key
-from tidemark.sources.trip_csv import (COORDINATE_LAYOUTS, LAYOUTS, ZONE_LAYOUTS,
+from tidemark.plans.audit import run_logged
+from tidemark.sources.trip_csv import (COORDINATE_LAYOUTS, LAYOUTS, STAGING_TYPES, ZONE_LAYOUTS,
                                        accepted_trips, parse_trip_lines, rejected_lines,
                                        staging_columns, trip_data_lines, trip_files)
 
 REJECT_LIMIT = 10_000
 
+# Names behind the codes of the trip fact, by lookup table.
+CODE_NAMES = {
+    "vendor": {1: "Creative Mobile Technologies", 2: "VeriFone Inc.", 3: "Digital Dispatch Systems"},
+    "rate_code": {1: "Standard rate", 2: "JFK", 3: "Newark", 4: "Nassau or Westchester", 5: "Negotiated fare",
+                  6: "Group ride"},
+    "trip_type": {1: "Street-hail", 2: "Dispatch"},
+    "license": {1: "Juno", 2: "Uber", 3: "Via", 4: "Lyft"},
+}
+
 # Seed lookups of the trip fact.
 CAB_TYPES = {"yellow": 1, "green": 2, "fhvhv": 3}
 HVFHS_LICENCES = {"HV0002": 1, "HV0003": 2, "HV0004": 3, "HV0005": 4}
@@ -33,26 +43,43 @@ def landed_lines(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- staging parse and rejects ----------------------------------------------
 
-def stage_trip_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Parse once and write accepted and rejected lines side by side.
+def stage_trips(parsed: DataFrame, path: str, line_key: str = "line_no") -> DataFrame:
+    """Write parsed trip lines at ``path`` and read them back, so that jobs parse the text once.
 
-    Output is partitioned by ``status`` (accepted or rejected) and by the
-    file month, so both the staging table and the reject table come from
-    one scan of the lines.  Returns the accepted staging rows.
+    Holds accepted and rejected lines; the line's own text is kept only where it
+    may be quarantined.  ``part`` and ``position`` number the rows of each written
+    part, from which :func:`trip_ids` makes ids.
     """
-    parsed = parse_trip_lines(lines)
-    out = parsed.select(
-        *staging_columns(), "layout", F.col("text").alias("line"),
-        F.col("reject_reason").alias("reason"),
-        F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("status"))
-    write_table(out, path, partition_by=["status"])
-    staged = lines.sparkSession.read.parquet(path)
-    return staged.filter(F.col("status") == "accepted").select(*staging_columns())
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    quarantined = ~F.col("accepted") | (F.col("vendor_id").isNotNull() & vendor_id(F.col("vendor_id")).isNull())
+    return write_table(parsed.select(
+        "file_url", line_key, "file_type", "trip_month", "layout", "accepted", "reject_reason",
+        F.when(quarantined, F.col("text")).alias("text"), *STAGING_TYPES,
+        part.alias("part"), position.alias("position")), path)
+
+
+def staged_trips(spark: SparkSession, base: str) -> DataFrame:
+    """All trip lines of a table folder, parsed once into a staging table of this run."""
+    return stage_trips(parse_trip_lines(landed_lines(spark, base)), work_path(spark, "trip_staging"))
+
+
+def trip_ids(staged: DataFrame, start_after: int = 0) -> DataFrame:
+    """Add ``id``, unique and greater than ``start_after``, without sorting the rows.
+
+    Each staged part takes the numbers after those of the parts before it; the
+    table of parts has a row per written part.
+    """
+    sizes = staged.groupBy("part").agg((F.max("position") + 1).alias("size"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    return staged.join(F.broadcast(offsets), "part").withColumn(
+        "id", F.col("offset") + F.col("position") + F.lit(start_after + 1)).drop("offset")
 
 
 def trip_csv_parse(spark: SparkSession, base: str) -> DataFrame:
-    """Typed staging table of all trip files; rejected lines are quarantined."""
-    return stage_trip_lines(landed_lines(spark, base), work_path(spark, "trip_staging"))
+    """Typed staging table of all trip files; rejected lines stay in it with their reason."""
+    return staged_trips(spark, base).filter("accepted").select(*staging_columns())
 
 
 def trip_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +101,9 @@ def reject_budget(lines: DataFrame, limit: int = REJECT_LIMIT) -> DataFrame:
 
 
 def trip_reject_budget(spark: SparkSession, base: str) -> DataFrame:
-    return reject_budget(landed_lines(spark, base))
+    """Judge all files and append the verdicts, with their warnings, to the load log."""
+    return run_logged(spark, work_path(spark, "trip_reject_budget"), "TRIPS_CHECK",
+                      lambda: reject_budget(landed_lines(spark, base)))
 
 
 # ---- codes -------------------------------------------------------------------
@@ -105,7 +134,7 @@ def resolve_codes(accepted: DataFrame) -> DataFrame:
 
 def trip_fact_codes(spark: SparkSession, base: str) -> DataFrame:
     """Coded fact columns; lines whose vendor code cannot map are dropped."""
-    coded = resolve_codes(accepted_trips(landed_lines(spark, base)))
+    coded = resolve_codes(staged_trips(spark, base).filter("accepted"))
     unmappable = coded.filter(~F.col("vendor_ok")).select(
         "file_url", "line_no", F.col("text").alias("line"), F.lit("vendor_code").alias("reason"))
     write_table(unmappable, work_path(spark, "trip_vendor_rejects"))
@@ -115,6 +144,35 @@ def trip_fact_codes(spark: SparkSession, base: str) -> DataFrame:
         F.col("payment_category").alias("payment_type"))
 
 
+def write_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Write the lookup tables (code, name) under ``root`` and return them; writing again replaces equal rows."""
+    return {name: write_table(spark.createDataFrame(list(names.items()), "code int, name string"), f"{root}/{name}")
+            for name, names in CODE_NAMES.items()}
+
+
+def coded_trip_mix(coded: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Trips and revenue by cab type and the names behind the codes; codes without a name form a group.
+
+    Codes are summed first, so the lookups join a few rows.
+    """
+    codes = {"vendor": "vendor_code_id", "rate_code": "rate_code_id", "trip_type": "trip_type",
+             "license": "hvfhs_license_num_id"}
+    names = {"vendor": "vendor_name", "rate_code": "rate_code", "trip_type": "trip_type", "license": "license_name"}
+    mix = coded.filter("vendor_ok").groupBy("file_type", *[F.col(c).alias(f"{n}_id") for n, c in codes.items()]).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount"))
+    for name, table in lookups.items():
+        mix = mix.join(table.select(F.col("code").alias(f"{name}_id"), F.col("name").alias(names[name])),
+                       f"{name}_id", "left")
+    return mix.groupBy(F.col("file_type").alias("cab_type"), *names.values()).agg(
+        F.sum("trips").cast("bigint").alias("trips"), F.sum("total_amount").cast("decimal(19,2)").alias("total_amount"))
+
+
+def nyc_coded_trip_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Trip mix of all files, by readable names."""
+    return coded_trip_mix(resolve_codes(accepted_trips(landed_lines(spark, base))),
+                          write_lookups(spark, work_path(spark, "trip_lookups")))
+
+
 def vendor_code_map(spark: SparkSession, base: str) -> DataFrame:
     """Distinct raw vendor texts of yellow and green lines and their ids."""
     acc = accepted_trips(landed_lines(spark, base)).filter(F.col("file_type").isin("yellow", "green"))
@@ -145,13 +203,20 @@ def trip_file_manifest(spark: SparkSession, base: str) -> DataFrame:
     return file_manifest(landed_lines(spark, base))
 
 
+def _one_per_month(files: DataFrame) -> DataFrame:
+    """One file per type and month: the one with the smallest file name, then site."""
+    return files.groupBy("type", "trip_month").agg(
+        F.min_by(F.struct("site_url", "filename"), F.struct("filename", "site_url")).alias("f")) \
+        .select("type", "trip_month", "f.site_url", "f.filename")
+
+
 def new_manifest(files: DataFrame, loaded_before: dt.date | None = None,
                  loaded_at: dt.datetime | None = None) -> DataFrame:
     """Manifest with ids 1.. in (trip_month, type) order.
 
     Files with trip_month before ``loaded_before`` carry ``loaded_at``.
     """
-    keyed = assign_keys(files, "id", ["trip_month", "type"])
+    keyed = assign_keys(_one_per_month(files), "id", ["trip_month", "type"])
     loaded = F.lit(None).cast("timestamp_ntz")
     if loaded_before is not None:
         loaded = F.when(F.col("trip_month") < F.lit(loaded_before),
@@ -162,10 +227,7 @@ def new_manifest(files: DataFrame, loaded_before: dt.date | None = None,
 
 def refresh_manifest(manifest: DataFrame, found: DataFrame) -> DataFrame:
     """Add found files whose (type, trip_month) is new; known rows stay as they are."""
-    one_each = found.groupBy("type", "trip_month").agg(
-        F.min_by(F.struct("site_url", "filename"), F.struct("filename", "site_url")).alias("f")) \
-        .select("type", "trip_month", "f.site_url", "f.filename")
-    unseen = one_each.join(manifest.select("type", "trip_month"), ["type", "trip_month"],
+    unseen = _one_per_month(found).join(manifest.select("type", "trip_month"), ["type", "trip_month"],
                            "left_anti")
     fresh = assign_keys(unseen, "id", ["trip_month", "type"], max_key(manifest, "id"))
     fresh = fresh.select("id", "type", "trip_month", "site_url", "filename",
@@ -225,14 +287,12 @@ def trip_layout_routing(spark: SparkSession, base: str) -> DataFrame:
 
 def trip_surrogate_ids(spark: SparkSession, base: str) -> DataFrame:
     """Ids for two load runs; run 2 continues after run 1 and leaves it unchanged."""
-    acc = accepted_trips(landed_lines(spark, base)).select("file_url", "line_no", "trip_month")
-    cut = F.col("trip_month") < F.lit(dt.date(2017, 1, 1))
-    run1 = assign_keys(acc.filter(cut).drop("trip_month"), "id", ["file_url", "line_no"])
-    run1 = write_table(run1.withColumn("run", F.lit(1)), work_path(spark, "trip_ids"))
-    run2 = assign_keys(acc.filter(~cut).drop("trip_month"), "id", ["file_url", "line_no"],
-                       max_key(run1, "id"))
-    return run1.unionByName(run2.withColumn("run", F.lit(2))).select(
-        "file_url", "line_no", F.col("run").cast("int"), "id")
+    accepted = staged_trips(spark, base).filter("accepted")
+    first = F.col("trip_month") < F.lit(dt.date(2017, 1, 1))
+    run1 = write_table(trip_ids(accepted.filter(first)).select("file_url", "line_no", F.lit(1).alias("run"), "id"),
+                       work_path(spark, "trip_ids"))
+    run2 = trip_ids(accepted.filter(~first), max_key(run1, "id"))
+    return run1.unionByName(run2.select("file_url", "line_no", F.lit(2).alias("run"), "id"))
 
 
 def with_points(df: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 One run loads every pending file of a known provider at once (the parse is
 per line, so a run of many files is one distributed job, not a loop):
 
-1. add newly listed files to the manifest, parse the pending files' lines,
-   count rejects per file and write the rejected lines to the reject table;
+1. add newly listed files to the manifest, parse the pending files' lines
+   once into a staging table, count rejects per file and write the rejected
+   lines to the reject table;
 2. files over the reject limit load nothing and stay pending;
 3. the other files' accepted lines get zones, codes and ids and are written
    to the fact, partitioned by source file id, with dynamic partition
@@ -24,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.io import read_if_exists, read_table, work_path, write_table
-from tidemark.operators.keys import assign_keys, max_key
+from tidemark.operators.keys import max_key
 from tidemark.plans.audit import run_logged
-from tidemark.plans.nyc import CAB_TYPES, REJECT_LIMIT, file_manifest, new_manifest, refresh_manifest, resolve_codes
+from tidemark.plans.nyc import (CAB_TYPES, REJECT_LIMIT, file_manifest, new_manifest, refresh_manifest, resolve_codes,
+                                stage_trips, trip_ids)
 from tidemark.plans.zones import ZoneIndex, backfill_zones
-from tidemark.sources.trip_csv import parse_trip_lines
+from tidemark.sources.trip_csv import STAGING_TYPES, parse_trip_lines, route_layout
+from tidemark.sources.trip_files import listed_trip_files, read_trip_files, read_url_list
 
 FACT_COLUMNS = [
     "id", "src_file_id", "cab_type_id", "vendorid", "hvfhs_license_num_id", "pickup_date",
@@ -92,13 +95,9 @@ def write_rejects(parsed: DataFrame, urls: DataFrame, store: TripStore) -> None:
         .partitionBy("src_file_id").parquet(store.rejects)
 
 
-def build_trip_fact(accepted: DataFrame, index: ZoneIndex, start_after: int) -> DataFrame:
-    """29-column fact rows for accepted lines (with ``src_file_id`` already attached)."""
-    coded = resolve_codes(accepted).filter("vendor_ok")
-    keys = ["file_url", "line_no"]
-    zones = backfill_zones(coded, index)
-    rows = coded.join(zones, keys, "left")
-    rows = assign_keys(rows, "id", keys, start_after)
+def build_trip_fact(accepted: DataFrame, index: ZoneIndex) -> DataFrame:
+    """29-column fact rows for accepted lines (with ``id`` and ``src_file_id`` already attached)."""
+    rows = backfill_zones(resolve_codes(accepted).filter("vendor_ok"), index, ["id"])
     return rows.select(
         "id", "src_file_id", "cab_type_id", F.col("vendor_code_id").cast("string").alias("vendorid"),
         "hvfhs_license_num_id", "pickup_date", "dropoff_date", "pickup_datetime",
@@ -127,16 +126,16 @@ def load_pending(spark: SparkSession, lines: DataFrame, zones: DataFrame, store:
                                          "rows_loaded bigint, rows_rejected bigint")
     urls = pending.select(F.concat_ws("/", "site_url", "filename").alias("file_url"),
                           F.col("id").alias("src_file_id"))
-    parsed = parse_trip_lines(lines.join(F.broadcast(urls.select("file_url")), "file_url",
-                                         "left_semi"))
+    wanted = lines.join(F.broadcast(urls.select("file_url")), "file_url", "left_semi")
+    parsed = stage_trips(parse_trip_lines(wanted), work_path(spark, "trip_staging"))
     details = write_table(file_details(urls, parsed, limit), f"{store.root}/_run/{version:06d}")
     ok_files = details.filter(F.col("log_level") != "ERROR").select("file_url")
     write_rejects(parsed, urls, store)
-    accepted = parsed.filter("accepted").join(F.broadcast(ok_files), "file_url", "left_semi") \
-        .join(F.broadcast(urls), "file_url")
     fact_so_far = read_if_exists(spark, store.fact)
     start_after = max_key(fact_so_far, "id") if fact_so_far is not None else 0
-    fact = build_trip_fact(accepted, ZoneIndex(spark, zones), start_after)
+    accepted = trip_ids(parsed, start_after).filter("accepted") \
+        .join(F.broadcast(ok_files), "file_url", "left_semi").join(F.broadcast(urls), "file_url")
+    fact = build_trip_fact(accepted, ZoneIndex(spark, zones))
     # Rebalance lets adaptive execution split the hot file and merge small
     # ones, so each file partition gets a few well-sized output files.
     fact.hint("rebalance", "src_file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -166,3 +165,31 @@ def trip_load_audit(spark: SparkSession, base: str) -> DataFrame:
     details = run_logged(spark, store.root, "TRIPS_LOAD",
                          lambda: load_pending(spark, lines, zones, store))
     return details.select("file_url", "log_level", "rows_loaded", "rows_rejected")
+
+
+def import_trip_files(spark: SparkSession, url_list: str, folder: str, root: str) -> DataFrame:
+    """Import the files of ``url_list`` that are not loaded yet from ``folder`` into the staging table under ``root``.
+
+    New URLs join the manifest; of several URLs for one type and month the first
+    stays.  Rows are written per file id, rejected lines to ``rejects`` with their
+    reason, and the files are marked after that.  Returns the whole staging table.
+    """
+    store = TripStore(root)
+    version, manifest = store.latest_manifest(spark)
+    listed = listed_trip_files(read_url_list(spark, url_list)).select("type", "trip_month", "site_url", "filename")
+    manifest = new_manifest(listed) if manifest is None else refresh_manifest(manifest, listed)
+    manifest = store.append_manifest(manifest, version + 1)
+    pending = manifest.filter("loaded_timestamp is null").select(
+        "id", "filename", F.concat_ws("/", "site_url", "filename").alias("file_url"),
+        route_layout(F.col("type"), F.col("trip_month")).alias("layout")).filter("layout is not null")
+    parsed = stage_trips(read_trip_files(spark, pending, folder), work_path(spark, "trip_staging"), "src_file_id")
+    for part, path in ((parsed.filter("accepted").select("src_file_id", "file_url", *STAGING_TYPES), f"{root}/staging"),
+                       (parsed.filter("not accepted").select(
+                           "src_file_id", "file_url", F.col("text").alias("line"),
+                           F.col("reject_reason").alias("reason")), store.rejects)):
+        part.hint("rebalance", "src_file_id").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("src_file_id").parquet(path)
+    done = F.broadcast(pending.select("id", F.localtimestamp().alias("now")))
+    store.append_manifest(manifest.join(done, "id", "left").withColumn(
+        "loaded_timestamp", F.coalesce("loaded_timestamp", "now")).select(*manifest.columns), version + 2)
+    return spark.read.parquet(f"{root}/staging")

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.cleaning import vendor_id, wall_seconds
 from tidemark.io import read_table, work_path, write_table
 from tidemark.operators import geo
-from tidemark.plans.nyc import landed_lines, with_points
+from tidemark.operators.quantiles import lower_median
+from tidemark.plans.nyc import REJECT_LIMIT, landed_lines, staged_trips, trip_ids, with_points
 from tidemark.sources.trip_csv import COORDINATE_LAYOUTS, ZONE_LAYOUTS, accepted_trips
 
 KEY = "location_id"
@@ -87,12 +89,6 @@ class ZoneIndex:
     def contains(self, points: DataFrame, px: str, py: str) -> DataFrame:
         return geo.points_in_zones(points, px, py, self.coarse, self.size, self.tiles)
 
-    def lowest_zone(self, points: DataFrame, keys: list[str], px: str, py: str,
-                    name: str) -> DataFrame:
-        """``keys`` plus ``name``: the lowest containing zone id per point."""
-        hits = self.contains(points.select(*keys, px, py), px, py)
-        return hits.groupBy(*keys).agg(F.min(KEY).cast("int").alias(name))
-
 
 def _coordinate_points(spark: SparkSession, base: str) -> DataFrame:
     acc = accepted_trips(landed_lines(spark, base)).filter(F.col("layout").isin(*COORDINATE_LAYOUTS))
@@ -107,46 +103,83 @@ def point_in_zone(spark: SparkSession, base: str) -> DataFrame:
         "file_url", "line_no", F.col(KEY).cast("int"))
 
 
-def backfill_zones(accepted: DataFrame, index: ZoneIndex, paired: bool = True) -> DataFrame:
-    """Pickup and dropoff zone ids for every accepted line.
+def end_zones(trips: DataFrame, keys: list[str], index: ZoneIndex) -> DataFrame:
+    """``keys`` plus the lowest zone of each trip's pickup (``pu``) and dropoff (``do``) point.
+
+    Both ends are matched together; trips without a match at either end give no row.
+    """
+    ends = F.array(*[F.struct(F.lit(end).alias("end"), F.col(f"{end}_x").alias("x"), F.col(f"{end}_y").alias("y"))
+                     for end in ("pickup", "dropoff")])
+    points = with_points(trips).select(*keys, F.explode(ends).alias("p")).select(*keys, "p.*")
+    return index.contains(points, "x", "y").groupBy(*keys).agg(
+        *[F.min(F.when(F.col("end") == end, F.col(KEY))).cast("int").alias(name)
+          for end, name in (("pickup", "pu"), ("dropoff", "do"))])
+
+
+def backfill_zones(accepted: DataFrame, index: ZoneIndex, keys: list[str] | None = None,
+                   paired: bool = True) -> DataFrame:
+    """Accepted lines with pickup_location_id and dropoff_location_id.
 
     Zone layouts keep their ids.  Coordinate layouts get the lowest zone
     containing each end; with ``paired`` both ids are NULL unless both
-    ends found a zone.
+    ends found a zone.  ``keys`` identify a line.
     """
-    keys = ["file_url", "line_no"]
-    coords = with_points(accepted.filter(F.col("layout").isin(*COORDINATE_LAYOUTS)))
-    pu = index.lowest_zone(coords, keys, "pickup_x", "pickup_y", "pu")
-    do = index.lowest_zone(coords, keys, "dropoff_x", "dropoff_y", "do")
-    both = coords.select(*keys).join(pu, keys, "left").join(do, keys, "left")
-    if paired:
-        ok = F.col("pu").isNotNull() & F.col("do").isNotNull()
-        both = both.select(*keys, F.when(ok, F.col("pu")).alias("pickup_location_id"),
-                           F.when(ok, F.col("do")).alias("dropoff_location_id"))
-    else:
-        both = both.select(*keys, F.col("pu").alias("pickup_location_id"),
-                           F.col("do").alias("dropoff_location_id"))
-    given = accepted.filter(F.col("layout").isin(*ZONE_LAYOUTS)).select(
-        *keys, F.col("pickup_locationid").alias("pickup_location_id"),
-        F.col("dropoff_locationid").alias("dropoff_location_id"))
-    return given.unionByName(both)
+    keys = keys or ["file_url", "line_no"]
+    given = F.col("layout").isin(*ZONE_LAYOUTS)
+    usable = F.col("pu").isNotNull() & F.col("do").isNotNull() if paired else F.lit(True)
+    found = end_zones(accepted.filter(~given), keys, index)
+    return accepted.join(found, keys, "left").withColumns({
+        "pickup_location_id": F.when(given, F.col("pickup_locationid")).when(usable, F.col("pu")),
+        "dropoff_location_id": F.when(given, F.col("dropoff_locationid")).when(usable, F.col("do"))}).drop("pu", "do")
+
+
+def trips_with_zones(spark: SparkSession, base: str, paired: bool = True) -> DataFrame:
+    """All accepted trips with back-filled zones, parsed once."""
+    staged = trip_ids(staged_trips(spark, base)).filter("accepted")
+    return backfill_zones(staged, ZoneIndex(spark, _zones(spark, base)), ["id"], paired)
 
 
 def trip_zone_backfill(spark: SparkSession, base: str) -> DataFrame:
-    acc = accepted_trips(landed_lines(spark, base))
-    return backfill_zones(acc, ZoneIndex(spark, _zones(spark, base)))
+    return trips_with_zones(spark, base).select("file_url", "line_no", "pickup_location_id", "dropoff_location_id")
 
 
 def nyc_daily_zone_pickups(spark: SparkSession, base: str) -> DataFrame:
     """Trips per pickup day and pickup zone across all layouts (each end on its own)."""
-    acc = accepted_trips(landed_lines(spark, base)).filter(F.col("pickup_datetime").isNotNull())
-    index = ZoneIndex(spark, _zones(spark, base))
-    keys = ["file_url", "line_no"]
-    coords = with_points(acc.filter(F.col("layout").isin(*COORDINATE_LAYOUTS)))
-    pu = index.lowest_zone(coords, keys, "pickup_x", "pickup_y", "location_id")
-    from_points = coords.select(*keys, "pickup_datetime").join(pu, keys)
-    given = acc.filter(F.col("layout").isin(*ZONE_LAYOUTS) & F.col("pickup_locationid").isNotNull()) \
-        .select(*keys, "pickup_datetime", F.col("pickup_locationid").alias("location_id"))
-    return given.unionByName(from_points).groupBy(
-        F.to_date("pickup_datetime").alias("pickup_date"), "location_id").agg(
-        F.count(F.lit(1)).alias("trips"))
+    return trips_with_zones(spark, base, paired=False) \
+        .filter("pickup_datetime is not null and pickup_location_id is not null") \
+        .groupBy(F.to_date("pickup_datetime").alias("pickup_date"), F.col("pickup_location_id").alias("location_id")) \
+        .agg(F.count(F.lit(1)).alias("trips"))
+
+
+def zone_travel_times(trips: DataFrame) -> DataFrame:
+    """Trips and exact lower median of the travel time per zone pair and pickup hour."""
+    moved = trips.filter("pickup_location_id is not null and dropoff_location_id is not null "
+                         "and dropoff_datetime > pickup_datetime")
+    keys = ["pickup_location_id", "dropoff_location_id", "hour_of_day"]
+    seconds = wall_seconds(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    return lower_median(moved.select(*keys[:2], F.hour("pickup_datetime").alias(keys[2]), seconds.alias("seconds")),
+                        keys, "seconds").select(*keys, F.col("n").alias("trips"), F.col("median").alias("median_seconds"))
+
+
+def nyc_zone_travel_times(spark: SparkSession, base: str) -> DataFrame:
+    """How long trips between two zones typically take, by hour of day."""
+    return zone_travel_times(trips_with_zones(spark, base))
+
+
+def fact_quality(trips: DataFrame, limit: int = REJECT_LIMIT) -> DataFrame:
+    """Per loaded file, fact rows and those without a pickup or dropoff zone.
+
+    ``trips`` are staged lines, rejected ones included, with the zone of each end on its own.
+    """
+    fact = F.col("accepted") & (F.col("vendor_id").isNull() | vendor_id(F.col("vendor_id")).isNotNull())
+    no_zone = F.col("pickup_location_id").isNull() | F.col("dropoff_location_id").isNull()
+    return trips.groupBy("file_url", F.col("layout").isin(*COORDINATE_LAYOUTS).alias("has_coordinates")).agg(
+        F.count_if(fact).alias("fact_rows"), F.count_if(fact & no_zone).alias("null_zone_rows"),
+        F.count_if(~F.col("accepted")).alias("rejected")) \
+        .filter((F.col("rejected") <= limit) & (F.col("fact_rows") > 0)).drop("rejected")
+
+
+def nyc_trip_fact_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Which coordinate files lose zones in the back-fill."""
+    staged = trip_ids(staged_trips(spark, base))
+    return fact_quality(backfill_zones(staged, ZoneIndex(spark, _zones(spark, base)), ["id"], paired=False))

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.cleaning import blank_to_null, parse_ts24
+from tidemark.functions.cleaning import blank_to_null, parse_double, parse_ts24
 from tidemark.sources.landed import TRIP_FILE_PATTERN, trip_file_name, with_trip_file_fields
 
 # Target staging columns and their types, in output order.
@@ -142,14 +142,18 @@ def trip_files(lines: DataFrame) -> DataFrame:
 
 
 def trip_data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (line 1 is the header) of trip files with a known layout.
+    """Data lines (line 1 is the header) of trip files with a known layout."""
+    return with_fields(lines.filter(
+        F.regexp_like(trip_file_name(F.col("file_url")), F.lit(TRIP_FILE_PATTERN)) & (F.col("line_no") != 1)))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Lines of trip files without their headers, split into fields; unknown layouts are left out.
 
     Adds file_type, trip_month, layout, ``text`` (line without trailing CR)
     and ``fields`` (the comma-split text; trip files have no quoting).
     """
-    trips = lines.filter(F.regexp_like(trip_file_name(F.col("file_url")),
-                                       F.lit(TRIP_FILE_PATTERN)) & (F.col("line_no") != 1))
-    trips = with_trip_file_fields(trips).drop("site_url", "filename")
+    trips = with_trip_file_fields(lines).drop("site_url", "filename")
     trips = trips.withColumn("layout", route_layout(F.col("file_type"), F.col("trip_month")))
     trips = trips.filter(F.col("layout").isNotNull())
     text = F.regexp_replace("line", "\r$", "")
@@ -171,16 +175,22 @@ def _convert(raw: Column, target: str) -> Column:
         return value
     if target == "timestamp_ntz":
         return parse_ts24(value)
+    if target == "double":
+        return parse_double(value)
     return value.try_cast(target)
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
-    """All trip data lines, typed, with ``accepted`` and ``reject_reason``.
+    """All trip data lines, typed, with ``accepted`` and ``reject_reason``."""
+    return parse_fields(trip_data_lines(lines))
+
+
+def parse_fields(data: DataFrame) -> DataFrame:
+    """Type the fields of trip data lines and judge each line.
 
     Keeps file_url, line_no, file_type, trip_month, layout, text, the raw
     text of each read field (``raw_<column>``) and the typed staging columns.
     """
-    data = trip_data_lines(lines)
     layout = F.col("layout")
     data = data.select("file_url", "line_no", "file_type", "trip_month", "layout", "text",
                        "fields", F.size("fields").alias("n_fields"),
