@@ -76,3 +76,35 @@ def test_files_may_land_in_parts(spark, restart):
     assert loads.read_prescribing_target(spark, f"{root}/fact").count() == 8
     merged = loads.read_delivery_target(spark, f"{root}/merged").collect()
     assert [(r.trip_id, str(r.trip_total)) for r in merged] == [("t1", "11.00")]
+
+
+def test_corrected_versions_replace_and_parts_add_up(spark, tmp_path):
+    """Made-up prescribing files that arrive late, twice, and without rows."""
+    landing, target = tmp_path / "landing", str(tmp_path / "target")
+
+    def arrive(folder, name, *items):
+        rows = [("S", "P", "A", "X", "n", n, None, None, 1, int(name[:6])) for n in items]
+        spark.createDataFrame(rows, loads.PRESCRIBING_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "new" / name))
+        (landing / folder).mkdir(parents=True, exist_ok=True)
+        part = next((tmp_path / "new" / name).glob("part-*"))
+        part.rename(landing / folder / f"{name}.parquet")
+        return landing / folder / f"{name}.parquet"
+
+    def load():
+        loads.load_corrected_stream(spark, f"{landing}/*", target, str(tmp_path / "checkpoint"), 2)
+        found = loads.read_corrected_target(spark, target)
+        return sorted((r.period, r.version, r["items"]) for r in found.collect())
+
+    first = arrive("a", "201801_v1_p0", 1, 1)
+    arrive("a", "201802_v1_p0", 5)
+    arrive("a", "201803_v1_p0", 7)
+    assert load() == [(201801, 1, 1), (201801, 1, 1), (201802, 1, 5), (201803, 1, 7)]
+    arrive("a", "201802_v2_p0", 6)
+    arrive("a", "201803_v2_p0")
+    arrive("a", "201801_v1_p1", 2)
+    arrive("a", "201802_v1_p1", 9)
+    (landing / "b").mkdir()
+    (landing / "b" / first.name).write_bytes(first.read_bytes())
+    expected = [(201801, 1, 1), (201801, 1, 1), (201801, 1, 2), (201802, 2, 6)]
+    assert load() == expected
+    assert load() == expected

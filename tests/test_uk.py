@@ -1,4 +1,5 @@
 import uuid
+from decimal import Decimal
 
 import pytest
 
@@ -120,3 +121,50 @@ def test_chemical_loads_extend_the_stored_dimension(spark, root):
     assert second["A"][0] > max(key for key, _ in first.values()) and len(second) == 4
     assert load((201802, "A", "again")) == second
     assert spark.read.parquet(f"{root}/chemical_rejects").count() == 1
+
+
+def test_names_do_not_depend_on_the_order_in_which_periods_load(spark, root):
+    rows = [(201801, "B", "old"), (201802, "B", "new"), (201803, "C", "c"), (201801, "C", "z")]
+    names = []
+    for turn, periods in enumerate([(201801, 201802, 201803), (201803, 201802, 201801)]):
+        for period in periods:
+            chem = spark.createDataFrame([r for r in rows if r[0] == period],
+                                         "period int, chem_sub string, chemical_name string")
+            dim = uk.load_chemicals(spark, chem, f"{root}/{turn}")
+        names.append({r.chem_sub: r.chemical_name for r in dim.collect()})
+    assert names[0] == names[1] == {"B": "new", "C": "c", uk.NO_DATA: uk.NO_DATA_NAME}
+
+
+def test_a_reload_without_matching_rows_empties_its_period(spark, root):
+    rows = [(201801, "A"), (201801, "A"), (201802, "B")]
+    chem = spark.createDataFrame([(201801, "0101", "x")], "period int, chem_sub string, chemical_name string")
+
+    def load(rx, addr):
+        fact = uk.load_prescriptions(spark, prescriptions(spark, *rx), addresses(spark, *addr), chem, root, 4)
+        return sorted((r.period, r.practice) for r in fact.collect())
+
+    assert load(rows, rows) == [(201801, "A"), (201801, "A"), (201802, "B")]
+    assert load([(201801, "nowhere")], rows[:1]) == [(201802, "B")]
+    assert load(rows[:1], rows[:1]) == [(201801, "A"), (201802, "B")]
+    read = uk.read_prescriptions(spark, root).select("practice", "postcode_full", "chem_sub", "chemical_name")
+    assert sorted(map(tuple, read.collect())) == [("A", "AB1 2CD", "0101", "x"), ("B", "AB1 2CD", "0101", "x")]
+
+
+def test_a_broken_row_refuses_its_whole_period(spark, root):
+    first = prescriptions(spark, (201801, "A"), (201801, "A"), (201802, "B"))
+    assert {r.period: r.violations for r in uk.gated_load(spark, first, root, 1).collect()} == {201801: 0, 201802: 0}
+    second = prescriptions(spark, (201801, "A"), (201801, "TOO LONG"), (201801, " "), (201802, "C"), (201803, None))
+    report = {r.period: r.violations for r in uk.gated_load(spark, second, root, 2).collect()}
+    assert report == {201801: 2, 201802: 0, 201803: 1}
+    fact = spark.read.parquet(f"{root}/prescriptions")
+    assert sorted((r.period, r.practice, r.delivery) for r in fact.collect()) == [
+        (201801, "A", 1), (201801, "A", 1), (201802, "C", 2)]
+    marks = spark.read.parquet(f"{root}/loaded_periods").collect()
+    assert sorted((r.delivery, r.period) for r in marks) == [(1, 201801), (1, 201802), (2, 201802)]
+
+
+def test_excess_over_the_median_price(spark):
+    rows = [("S", "P", practice, "X ", "n", 1, None, cost, quantity, 201801)
+            for practice, cost, quantity in [("A", 1, 1), ("B", 4, 2), ("B ", 4, 2), ("C", 9, 3), ("D", 5, 0), ("E", None, 1)]]
+    found = uk.excess_cost(spark.createDataFrame([(*r[:7], r[7] and Decimal(r[7]), *r[8:]) for r in rows], RX))
+    assert sorted((r.practice, r.act_cost, r.excess_cost) for r in found.collect()) == [("A", 1, 0), ("B", 8, 0), ("C", 9, 3)]

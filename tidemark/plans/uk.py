@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import zlib
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import (clean_text, month_start_from_yyyymm,
@@ -25,6 +27,7 @@ from tidemark.io import latest_version, materialize, read_if_exists, read_table,
 from tidemark.operators.keys import assign_keys, max_key
 from tidemark.operators.merge import delete_where, insert_new, latest_per_key, upsert
 from tidemark.operators.quality import count_rules, duplicate_key_rows, gate, union_reports
+from tidemark.operators.quantiles import lower_median
 from tidemark.plans.audit import run_logged
 
 NO_DATA = "*NO_DATA*"
@@ -163,9 +166,13 @@ def clean_prescribing(rx: DataFrame) -> DataFrame:
 
 
 def with_chemical(rx: DataFrame, chem: DataFrame) -> DataFrame:
+    """Attach chem_sub by the prefix fallback over the codes of chemical files."""
+    return with_chemical_code(rx, chemical_codes(chem, 1))
+
+
+def with_chemical_code(rx: DataFrame, codes: DataFrame) -> DataFrame:
     """Attach chem_sub by the prefix fallback, through the distinct-code lookup."""
-    lookup = prefix_lookup(rx.select("bnf_code").filter(F.col("bnf_code").isNotNull()),
-                           chemical_codes(chem, 1))
+    lookup = prefix_lookup(rx.select("bnf_code").filter(F.col("bnf_code").isNotNull()), codes)
     return rx.join(lookup.select("bnf_code", "chem_sub"), "bnf_code", "left") \
         .withColumn("chem_sub", F.coalesce("chem_sub", F.lit(NO_DATA)))
 
@@ -188,33 +195,36 @@ def uk_top_chemicals(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("period", "rank", "chem_sub", "act_cost")
 
 
-def chemical_dimension(chem: DataFrame, existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def chemical_dimension(chem: DataFrame, existing: DataFrame | None = None,
+                       min_name_length: int = 0) -> tuple[DataFrame, DataFrame]:
     """(dimension, rejected rows): latest accepted name per code, plus the no-data member.
 
-    Codes of ``existing`` keep their keys and take the names in ``chem``.
-
-    Loading all periods at once gives the same rows as loading them one by
-    one in ascending order: the latest period wins, and within a period the
-    greatest name.
+    Each name is stored with its period, ``name_period``, so periods may load in
+    any order and in any number of loads: the latest period wins, and within a
+    period the greatest name.  Codes of ``existing`` keep their keys.
     """
     c = clean_chemicals(chem)
-    bad = F.col("chemical_name").isNull() | (F.length("chemical_name") > 40)
-    rejected = c.filter(bad).withColumn(
-        "reason", F.when(F.col("chemical_name").isNull(), "null name").otherwise("name too long"))
-    latest = latest_per_key(c.filter(~bad), ["chem_sub"], ["period", "chemical_name"])
+    size = F.length("chemical_name")
+    bad = F.col("chemical_name").isNull() | (size > 40) | (size < min_name_length)
+    rejected = c.filter(bad).withColumn("reason", F.when(F.col("chemical_name").isNull(), "null name")
+                                        .when(size > 40, "name too long").otherwise("name too short"))
+    named = c.filter(~bad).select("chem_sub", F.col("period").alias("name_period"), "chemical_name")
+    if existing is not None:
+        named = named.unionByName(existing.filter("name_period is not null").select(named.columns))
+    latest = latest_per_key(named, ["chem_sub"], ["name_period", "chemical_name"])
     first_seen = c.filter(~bad).groupBy("chem_sub").agg(F.min("period").alias("first_period"))
     if existing is None:
         existing = chem.sparkSession.createDataFrame(
-            [(1, NO_DATA, NO_DATA_NAME)], "sk_chem_sub bigint, chem_sub string, chemical_name string")
+            [(1, NO_DATA, NO_DATA_NAME, None)],
+            "sk_chem_sub bigint, chem_sub string, chemical_name string, name_period int")
     source = latest.join(first_seen, "chem_sub").filter(F.col("chem_sub") != NO_DATA)
-    dim = upsert(existing, source.select("chem_sub", "chemical_name", "first_period"),
-                 "sk_chem_sub", ["chem_sub"], ["chemical_name"],
+    dim = upsert(existing, source, "sk_chem_sub", ["chem_sub"], ["chemical_name", "name_period"],
                  order_by=["first_period", "chem_sub"])
     return dim, rejected
 
 
-def load_chemicals(spark: SparkSession, chem: DataFrame, root: str) -> DataFrame:
-    """Merge the periods that are new into the chemical dimension stored under ``root``.
+def load_chemicals(spark: SparkSession, chem: DataFrame, root: str, min_name_length: int = 0) -> DataFrame:
+    """Merge the periods that are new, in any order, into the chemical dimension stored under ``root``.
 
     Rejected rows stay in ``chemical_rejects`` there.  A period is marked in
     ``chemical_periods`` after its merge, so loading it again changes nothing.
@@ -226,7 +236,7 @@ def load_chemicals(spark: SparkSession, chem: DataFrame, root: str) -> DataFrame
     version, stored = latest_version(spark, f"{root}/chemicals")
     if stored is not None and chem.isEmpty():
         return stored
-    dim, rejected = chemical_dimension(chem, stored)
+    dim, rejected = chemical_dimension(chem, stored, min_name_length)
     rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("period").parquet(f"{root}/chemical_rejects")
     dim = write_table(dim, f"{root}/chemicals/version={version + 1}")
@@ -236,7 +246,8 @@ def load_chemicals(spark: SparkSession, chem: DataFrame, root: str) -> DataFrame
 
 
 def uk_chemical_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return load_chemicals(spark, _t(spark, base, "rx_chemicals"), work_path(spark, "uk_chemicals"))
+    return load_chemicals(spark, _t(spark, base, "rx_chemicals"), work_path(spark, "uk_chemicals")) \
+        .select("sk_chem_sub", "chem_sub", "chemical_name")
 
 
 def uk_chemical_renames(spark: SparkSession, base: str) -> DataFrame:
@@ -378,13 +389,14 @@ FACT_COLUMNS = ["sha", "pct", "practice", "bnf_code", "bnf_name", "items", "nic"
                 "quantity", "period", "period_first_day_as_date", "chem_sub"]
 
 
-def build_prescriptions(rx: DataFrame, addr_keyed: DataFrame, chem: DataFrame) -> DataFrame:
-    """Fact rows with month date, chemical and practice address key."""
+def build_prescriptions(rx: DataFrame, addr_keyed: DataFrame, chemicals: DataFrame) -> DataFrame:
+    """Fact rows with month date and the keys of practice address and chemical."""
     t = clean_prescribing(rx)
     keyed = t.join(addr_keyed.select("practice", "period", "sk_practice_address"),
                    ["practice", "period"])
-    return with_chemical(keyed, chem).withColumn(
-        "period_first_day_as_date", month_start_from_yyyymm(F.col("period")))
+    return with_chemical_code(keyed, chemicals.select("chem_sub")) \
+        .join(chemicals.select("chem_sub", "sk_chem_sub"), "chem_sub") \
+        .withColumn("period_first_day_as_date", month_start_from_yyyymm(F.col("period")))
 
 
 def table_name(path: str) -> str:
@@ -403,10 +415,12 @@ def load_prescriptions(spark: SparkSession, rx: DataFrame, addr: DataFrame, chem
                        root: str, buckets: int = 16) -> DataFrame:
     """Load the periods of ``rx`` into the fact under ``root`` and mark them loaded.
 
-    The stored address table is extended, so rows of earlier loads keep their
+    The chemical dimension takes in the periods of ``chem`` that are new, and rows
+    keep the chemical they matched.  The stored address table is extended, so rows of earlier loads keep their
     addresses; repeated keys in it stop the load before the fact changes.  Both
     tables are bucketed on the address key and join without a shuffle.  The fact
-    is partitioned by period, and a rerun replaces exactly the periods it loads.
+    is partitioned by period, and a rerun replaces exactly the periods it loads,
+    also those of which no row is left.
     ``buckets`` suits the largest period and must stay the same for one ``root``.
     """
     addresses = f"{root}/practice_address"
@@ -417,7 +431,7 @@ def load_prescriptions(spark: SparkSession, rx: DataFrame, addr: DataFrame, chem
     path = f"{addresses}/version={version + 1}"
     (keyed.write.mode("overwrite").bucketBy(buckets, "sk_practice_address")
      .sortBy("sk_practice_address").option("path", path).saveAsTable(table_name(path)))
-    fact = build_prescriptions(rx, keyed, chem)
+    fact = build_prescriptions(rx, keyed, load_chemicals(spark, chem, root, 1))
     fact = fact.select(*[c for c in fact.columns if c != "period"], "period")
     path = f"{root}/prescriptions"
     name = table_name(path)
@@ -430,13 +444,91 @@ def load_prescriptions(spark: SparkSession, rx: DataFrame, addr: DataFrame, chem
             spark.catalog.recoverPartitions(name)
     # One task per period and bucket, so write tasks grow with the periods and the bucket count.
     bucket = F.pmod(F.hash("sk_practice_address"), F.lit(buckets))
-    fact.repartition("period", bucket).write.insertInto(name, overwrite=True)
+    fact = fact.repartition("period", bucket)
+    fact.write.insertInto(name, overwrite=True)
+    left = keyed.select("practice", "period").join(rx.select(F.trim("practice").alias("practice"), "period"),
+                                                   ["practice", "period"], "left_semi").select("period")
+    for row in rx.select("period").distinct().join(left, "period", "left_anti").collect():
+        _clear_period(spark, name, row.period)
     # Periods are marked only after their rows are written.
     rx.select("period").distinct().withColumn(
         "loaded_timestamp", F.localtimestamp()).write.mode("append").parquet(f"{root}/loaded_periods")
     return spark.table(name)
 
 
+def _clear_period(spark: SparkSession, table: str, period: int) -> None:
+    """Empty one period of a fact; an overwrite that names no partition leaves periods without rows alone."""
+    nulls = ", ".join(f"cast(null as {f.dataType.simpleString()})" for f in spark.table(table).schema
+                      if f.name != "period")
+    spark.sql(f"insert overwrite table {table} partition (period = {int(period)}) select {nulls} where false")
+
+
+def read_prescriptions(spark: SparkSession, root: str) -> DataFrame:
+    """The fact under ``root`` with each row's address and chemical name, read through its keys."""
+    _, chemicals = latest_version(spark, f"{root}/chemicals")
+    version, _ = latest_version(spark, f"{root}/practice_address")
+    addresses = spark.table(table_name(f"{root}/practice_address/version={version}"))
+    return spark.table(table_name(f"{root}/prescriptions")).drop("practice", "chem_sub") \
+        .join(addresses.select("sk_practice_address", "practice", "postcode_full"), "sk_practice_address") \
+        .join(chemicals.select("sk_chem_sub", "chem_sub", "chemical_name"), "sk_chem_sub")
+
+
+def uk_star_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the periods up to 2017, then the later ones, into one star schema and read it back."""
+    root = work_path(spark, "uk_star")
+    for part in ("period < 201801", "period >= 201801"):
+        load_prescriptions(spark, *(_t(spark, base, name).filter(part) for name in (
+            "rx_prescribing", "rx_addresses", "rx_chemicals")), root)
+    return read_prescriptions(spark, root).select(
+        "period", "practice", "postcode_full", "bnf_code", "chem_sub", "chemical_name", "items", "act_cost")
+
+
+def broken_rows() -> Column:
+    """True for trimmed prescribing rows that the fact's declared constraints forbid."""
+    widths = {"sha": 3, "pct": 3, "practice": 6, "bnf_code": 15, "bnf_name": 60}
+    rules = [F.length(name) > width for name, width in widths.items()]
+    rules += [F.col(name).isNull() for name in widths if name != "bnf_name"]
+    return F.coalesce(reduce(or_, (F.coalesce(rule, F.lit(False)) for rule in rules)), F.lit(False))
+
+
+def gated_load(spark: SparkSession, rx: DataFrame, root: str, delivery: int) -> DataFrame:
+    """Replace the periods of a delivery in the fact under ``root``, but refuse each period with a broken row whole.
+
+    All rows are checked before any is written.  Written periods are marked in
+    ``loaded_periods`` after their rows.  Returns, and keeps in ``violations``, the
+    number of broken rows per period of this delivery.
+    """
+    rows = clean_prescribing(rx)
+    report = write_table(rows.groupBy("period").agg(F.count_if(broken_rows()).alias("violations")),
+                         f"{root}/violations/delivery={delivery}")
+    passed = report.filter("violations = 0").select("period")
+    (rows.join(F.broadcast(passed), "period", "left_semi").withColumn("delivery", F.lit(delivery))
+     .hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("period").parquet(f"{root}/prescriptions"))
+    passed.select("period", F.lit(delivery).alias("delivery"), F.localtimestamp().alias("loaded_timestamp")) \
+        .write.mode("append").parquet(f"{root}/loaded_periods")
+    return report
+
+
+def excess_cost(rx: DataFrame) -> DataFrame:
+    """What each practice spent per period above the median price that practices paid for the same products."""
+    product = ["period", "bnf_code"]
+    bought = rx.filter("act_cost is not null and quantity > 0") \
+        .groupBy("period", F.trim("practice").alias("practice"), F.trim("bnf_code").alias("bnf_code")) \
+        .agg(F.sum("act_cost").cast("decimal(20,2)").alias("cost"), F.sum("quantity").alias("quantity"))
+    units = F.col("quantity").cast("decimal(16,0)")
+    bought = bought.withColumn("price", F.round(F.col("cost") / units, 6).cast("decimal(20,6)"))
+    median = lower_median(bought, product, "price").select(*product, "median")
+    excess = F.greatest(F.col("cost") - units * F.col("median"), F.lit(0).cast("decimal(28,6)"))
+    return bought.join(median, product).groupBy("period", "practice").agg(
+        F.sum("cost").cast("decimal(20,2)").alias("act_cost"),
+        F.sum(excess.cast("decimal(28,6)")).cast("decimal(28,6)").alias("excess_cost"))
+
+
+def uk_excess_cost(spark: SparkSession, base: str) -> DataFrame:
+    return excess_cost(_t(spark, base, "rx_prescribing"))
+
+
 def period_audit(rx: DataFrame, addr: DataFrame) -> DataFrame:
     t = rx.withColumn("practice", F.trim("practice"))
     pairs = snapshot_pairs(addr).withColumn("_has", F.lit(True))

@@ -7,6 +7,8 @@ micro-batch is written idempotently, so a batch replayed after a crash
 
 * trip lines and prescribing rows overwrite the partition of their file or
   period and micro-batch, so a file or period may land in parts;
+* prescribing files that come in versions overwrite the partition of their own
+  period, version and part, and reading the target takes the highest version;
 * Chicago deliveries: each micro-batch keeps its best row per trip, and reading
   the target settles which one counts; stored rows are never rewritten.
 
@@ -102,6 +104,50 @@ def read_prescribing_target(spark: SparkSession, target: str) -> DataFrame:
                                              "period_first_day_as_date", "chem_sub")
 
 
+PART_NAME = r"(\d{6})_v(\d+)_p(\d+)"
+
+
+def load_corrected_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                          max_files_per_trigger: int = 50) -> None:
+    """Prescribing files of periods that arrive in parts and come again in corrected versions.
+
+    A file's name tells its period, version and part (``201801_v2_p1``).  The
+    stream is one of arrivals, so a file without rows counts too; it may replace a
+    period with nothing.  Each file's rows go to a partition of their own, which a
+    repeated arrival overwrites, and the file is marked in ``<target>/files`` after
+    that.  :func:`read_corrected_target` settles which versions count.
+    """
+    arrivals = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary") \
+        .option("maxFilesPerTrigger", max_files_per_trigger).load(landing).select("path")
+    name = trip_file_name(F.col("path"))
+    keys = ["period", "version", "part"]
+    columns = [F.regexp_extract(name, PART_NAME, i).cast("int").alias(c) for i, c in enumerate(keys, 1)]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files = batch.filter(F.regexp_like(name, F.lit(PART_NAME))).select("path", *columns) \
+            .groupBy(*keys).agg(F.max("path").alias("path")).collect()
+        if not files:
+            return
+        known = spark.createDataFrame([(f.path.rsplit("/", 1)[1], *f[:3]) for f in files],
+                                      "name string, file_period int, version int, file_part int")
+        rows = spark.read.schema(PRESCRIBING_SCHEMA).parquet(*[f.path for f in files]) \
+            .withColumn("name", F.col("_metadata.file_name")).drop("period")
+        rows.join(F.broadcast(known), "name").drop("name") \
+            .withColumnsRenamed({"file_period": "period", "file_part": "part"}).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(*keys).parquet(f"{target}/rows")
+        known.select(F.col("file_period").alias("period"), "version", F.col("file_part").alias("part")) \
+            .write.mode("overwrite").parquet(f"{target}/files/batch={batch_id}")
+
+    _run(arrivals, handle, checkpoint)
+
+
+def read_corrected_target(spark: SparkSession, target: str) -> DataFrame:
+    """Rows of every part of each period's highest version that has arrived, with ``version``."""
+    latest = spark.read.parquet(f"{target}/files").groupBy("period").agg(F.max("version").alias("version"))
+    return spark.read.parquet(f"{target}/rows").join(F.broadcast(latest), ["period", "version"], "left_semi")
+
+
 def merge_delivery_stream(spark: SparkSession, landing: str, schema: str, target: str,
                           checkpoint: str, max_files_per_trigger: int = 50) -> None:
     """Collect the best row per trip of arriving Chicago deliveries, whole or in parts."""
