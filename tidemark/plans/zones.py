@@ -15,6 +15,7 @@ from tidemark.functions.cleaning import vendor_id, wall_seconds
 from tidemark.io import read_table, work_path, write_table
 from tidemark.operators import geo
 from tidemark.operators.quantiles import lower_median
+from tidemark.operators.shapes import shape_pieces
 from tidemark.plans.nyc import REJECT_LIMIT, landed_lines, staged_trips, trip_ids, with_points
 from tidemark.sources.trip_csv import COORDINATE_LAYOUTS, ZONE_LAYOUTS, accepted_trips
 
@@ -71,6 +72,12 @@ def zone_tile_clip(spark: SparkSession, base: str) -> DataFrame:
     return geo.clipped_cell_areas(edges, boxes)
 
 
+def zone_shape_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Each zone's shape cut along its grid, written as a spatial index."""
+    rings = write_table(geo.clean_rings(_zones(spark, base)), work_path(spark, "zone_rings"))
+    return write_table(shape_pieces(rings, geo.envelopes(rings)), work_path(spark, "zone_pieces"))
+
+
 class ZoneIndex:
     """Materialised lookup tables for point-in-zone tests of one zone table.
 
