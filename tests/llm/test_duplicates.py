@@ -49,6 +49,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_one_large_group_of_near_copies_is_settled_without_stars(spark):
+    """Copies of 3 related texts, many of them just below the similarity."""
+    first = texts(1, 100, 0)[0].split()
+    rows = []
+    for base in range(3):
+        words = [f"b{base}" if k % 9 == base and base else word for k, word in enumerate(first)]
+        for i in range(50):
+            rows.append(" ".join(f"e{base} {i}" if k % 25 == i % 25 and k // 25 < i % 5 else word
+                                 for k, word in enumerate(words)))
+    rows = list(enumerate(rows))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)
+    groups, _ = brute_groups(rows, 4, 80)
+    assert 3 <= len(set(groups.values())) < 100
+    for rounds in (0, 1):
+        found = near_duplicates(docs, NearDuplicateSettings(shingle_words=4, star_rounds=rounds)).collect()
+        assert {r.doc_id: r.component_id for r in found} == groups
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -9,9 +9,8 @@ A bucket is never expanded into all its pairs.  Each bucket links its members
 to one centre (a star), the links are confirmed on the full shingle sets, and
 only buckets whose members still lie in different groups get another centre,
 first the member that shares most with others.  What stars leave open at the
-end is compared exactly: the members outside a bucket's largest group against
-the members of other groups in that bucket, unless too few of their shingles
-occur in any other set to reach the similarity.
+end is settled exactly: members outside a bucket's largest group meet members of
+other groups over their rare shingles, one of which any two similar sets share.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.io import work_path, write_table
@@ -170,26 +169,32 @@ def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
 
 
 def _open_pairs(members: DataFrame, sets: DataFrame, pct: int, path: str) -> DataFrame:
-    """Members outside their bucket's largest group, with the other groups' members.
+    """Pairs from buckets that still hold several groups, as far as they may reach the similarity.
 
-    Two sets share at most the shingles that either has in common with any
-    other set, so pairs for which that is too few are left out.
+    With every set's shingles in order from rare to common, two sets that share
+    ``k`` shingles have one in common among all but the last ``k - 1`` of each.
+    One side of a pair lies outside its bucket's largest group.
     """
     groups = members.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = (groups.groupBy("band")
                .agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("k"))
                .filter("k > 1").select("band", F.col("m.component").alias("main")))
-    mixed = members.join(largest, "band").select("band", "node", "component", "main")
-    shingles = (sets.join(mixed.select("node").distinct(), "node")
-                .select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
-    common = shingles.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1")
-    bounds = (shingles.join(common, "shingle").groupBy("node")
-              .agg(F.first("n").alias("n"), F.count("*").alias("common")))
-    known = write_table(mixed.join(bounds, "node").filter(F.col("common") * 100 >= F.col("n") * pct), path)
-    rest = (known.filter("component <> main")
-            .select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "common"))))
-    reach = (F.least("common", "other_common") * (100 + pct) >= (F.col("n") + F.col("other_n")) * pct)
-    return (known.join(rest, "band").filter("component <> other_component").filter(reach)
+    mixed = members.join(largest, "band").groupBy("node").agg(
+        F.first("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside"))
+    shingles = (sets.join(mixed, "node")
+                .select("node", "component", "outside", F.size("shingles").alias("n"),
+                        F.explode("shingles").alias("shingle")))
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("uses", "shingle"))
+    rare = write_table(shingles.join(uses, "shingle").withColumn("place", place)
+                       .filter(F.col("place") <= F.col("n") - F.ceil(F.col("n") * pct / 100) + 1)
+                       .filter("uses > 1").drop("uses"), path)
+    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in rare.columns if c != "shingle"))
+    needed = F.ceil((F.col("n") + F.col("other_n")) * pct / (100 + pct))
+    once = ~F.col("other_outside") | (F.col("node") < F.col("other_node"))
+    return (rare.filter("outside").join(other, "shingle").filter(F.col("component") != F.col("other_component"))
+            .filter(once & (F.col("place") <= F.col("n") - needed + 1)
+                    & (F.col("other_place") <= F.col("other_n") - needed + 1))
             .select(*_ordered("node", "other_node")).distinct())
 
 
@@ -200,7 +205,9 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings | None = No
     per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id
     reachable over links) and ``kept`` (the row is its group's first document).
     Null, empty and blank texts have no set and stay alone; texts with equal
-    sets form a group without any comparison.  An empty table gives no rows.
+    sets form a group without any comparison.  doc_ids should be unique: of rows
+    that share one, any may stand for all.  A row without doc_id joins a group but
+    leads none, and its ``kept`` is null.  An empty table gives no rows.
     """
     settings = settings or NearDuplicateSettings()
     spark = docs.sparkSession
@@ -215,9 +222,9 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings | None = No
                         f"{base}/nodes")
     entries = nodes.select("node", F.explode("bands").alias("band"))
     shared = (entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"))
-    met = write_table(entries.join(shared, "band"), f"{base}/met")
-    buckets = write_table(met.join(met.groupBy("node").agg(F.sum("n").alias("meetings")), "node").drop("n"),
-                          f"{base}/buckets")
+    buckets = write_table(entries.join(shared, "band").groupBy("node")
+                          .agg(F.sum("n").alias("meetings"), F.collect_list("band").alias("bands"))
+                          .select("node", "meetings", F.explode("bands").alias("band")), f"{base}/buckets")
     wanted = write_table(buckets.select(F.col("node").alias("doc_id")).distinct(), f"{base}/wanted")
     sets = write_table(texts.join(wanted, "doc_id")
                        .mapInArrow(_full_sets(settings.shingle_words), "node long, shingles array<long>")
