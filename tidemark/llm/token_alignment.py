@@ -37,6 +37,7 @@ WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")
 MEMORY = 150_000
 BATCH = 5_000
 LINE = 50
+CHUNK = 400
 PAIR = 1 << 32
 MARKS = ",|;"  # after an id, after the last one of a, after the last one of a group
 ALIGNED = ("chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -230,7 +231,7 @@ def _align_rows(a_model: str, b_model: bytes):
         aligner = Aligner(a_model, b_model)
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", CHUNK):
                 texts = part.column("text").to_pylist()
                 counts, groups, links, times, pairs, holders = align_chunk(aligner, texts)
                 rest = [None] * (len(texts) - 1)
@@ -270,8 +271,9 @@ def align_texts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """
     with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
         align = _align_rows(a.read(), b.read())
-    return write_table(docs.select("doc_id", "text").mapInArrow(align, ALIGNED),
-                       work_path(docs.sparkSession, "token_alignment"))
+    path = work_path(docs.sparkSession, "token_alignment")
+    docs.select("doc_id", "text").mapInArrow(align, ALIGNED).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
