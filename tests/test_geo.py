@@ -67,3 +67,11 @@ def test_grid_numbering(spark):
     assert len(c) == 625
     assert (c[1].cell_min_x, c[1].cell_min_y) == (0.0, 0.0)
     assert c[2].cell_min_x == 0.4 and c[26].cell_min_y == 0.4
+
+
+def test_covering_tiles_leave_out_cells_inside_a_hole(spark):
+    """Zone 1 has cells of 0.4 by 0.4; those of columns and rows 8 to 13 lie inside its hole and touch no edge."""
+    rings = geo.clean_rings(zones(spark).filter("location_id = 1"))
+    tiles = geo.covering_tiles(geo.edges_from_rings(rings), geo.envelopes(rings))
+    inside_hole = {25 * row + col + 1 for row in range(8, 14) for col in range(8, 14)}
+    assert {r.segment_id for r in tiles.collect()} == set(range(1, 626)) - inside_hole
