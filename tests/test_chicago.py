@@ -1,4 +1,5 @@
 import uuid
+from decimal import Decimal
 
 from tidemark.io import checkpoint_root
 from tidemark.plans import chicago
@@ -52,10 +53,27 @@ def test_third_delivery_keeps_keys_and_trips(spark):
         return {r.trip_id: (r.taxi_sid, r.batch_no, r.pickup_centroid_latitude) for r in fact.collect()}
 
     first, second = load(*early), load(late)
-    assert first == {"t1": (1, 1, 41.9), "t2": (2, 2, 41.9)}
-    assert second == first | {"t3": (4, 3, 41.9)}
+    assert first == {"t1": (1, 1, Decimal("41.9")), "t2": (2, 2, Decimal("41.9"))}
+    assert second == first | {"t3": (4, 3, Decimal("41.9"))}
     assert load(*early, late) == second
     at_once = {r.taxi_id: r.taxi_sid for r in chicago.taxi_dimension(deliveries(spark, *early, late)).collect()}
     assert at_once == {"m": 1, "k": 2, "z": 3, "a": 4}
     tract_rows = spark.read.parquet(f"{root}/census_tracts/version=3")
     assert tract_rows.count() == 3 == tract_rows.select("census_tract_id").distinct().count()
+
+
+def test_loading_a_delivery_again_changes_no_trip_or_name(spark):
+    tracts = spark.createDataFrame([(17031, 1, 1, "Tract 17031", 1, None)], "geoid10 bigint, tractce10 bigint, "
+                                   "name10 bigint, namelsad10 string, commarea bigint, notes string")
+    areas = spark.createDataFrame([("7", "LINCOLN PARK")], "area_numbe string, community string")
+    root = f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
+
+    def load(*rows):
+        chicago.load_deliveries(spark, deliveries(spark, *rows), tracts, areas, root)
+        return sorted(chicago.read_star(spark, root).collect())
+
+    both = load((2, "t2", None), (2, "t1", "late"), (1, "t1", "m"))
+    assert [(r.trip_id, r.batch_no, r.taxi_id) for r in both] == [("t1", 1, "m"), ("t2", 2, None)]
+    assert {(r.company, r.pickup_area, r.dropoff_area, r.pickup_tract, r.dropoff_tract) for r in both} == {
+        ("UNKNOWN", None, chicago.MASKED, "Tract 17031", chicago.MASKED)}
+    assert load((1, "t1", "m"), (2, "t2", "other")) == both

@@ -76,6 +76,16 @@ def wall_seconds(start: Column, end: Column) -> Column:
     return (end - start).cast("interval second").cast("bigint")
 
 
+def epoch_seconds(time: Column) -> Column:
+    """Wall-clock time as whole seconds since 1970, whatever the session's time zone."""
+    return wall_seconds(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The wall-clock time of :func:`epoch_seconds`."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def parse_ts12(c: Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss AM`` to TIMESTAMP_NTZ; 12 AM is midnight."""
     ok = F.regexp_like(c, F.lit(_TS12))

@@ -3,7 +3,8 @@
 The raw export (``cab_trips``) arrives in two deliveries (``batch_no`` 1 and
 2).  Deliveries merge insert-only: a trip id already in the fact never
 changes; within a delivery, of rows sharing a trip id the one with the
-greatest ``trip_total`` text wins (NULL lowest).  Dimensions get stable
+greatest ``trip_total`` text wins, then the one with the greatest value in the
+first table column that differs (NULL lowest).  Dimensions get stable
 surrogate keys, an UNKNOWN member for missing names and a masked member
 (-1) for privacy-masked places; tracts seen only in trips get stubs.
 """
@@ -65,19 +66,19 @@ def chicago_staging_import(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- insert-only winners ------------------------------------------------------------------
 
-def delivery_winners(raw: DataFrame) -> DataFrame:
-    """One row per (batch_no, trip_id): greatest trip_total text, then greatest tips text."""
-    return latest_per_key(raw, ["batch_no", "trip_id"], ["trip_total", "tips"])
+def delivery_winners(raw: DataFrame, order: tuple[str, ...] = ("trip_total",)) -> DataFrame:
+    """One row per (batch_no, trip_id): the greatest by ``order``, then by all other columns in turn."""
+    return latest_per_key(raw, ["batch_no", "trip_id"], [*order])
 
 
 def fact_trips(raw: DataFrame) -> DataFrame:
     """Rows of the insert-only fact: per trip id, the winner of its earliest delivery.
 
     Equivalent to merging the deliveries in order, computed as one
-    aggregate: the greatest (-batch_no, trip_total, tips, ...) per trip id.
+    aggregate: the greatest (-batch_no, trip_total, other columns) per trip id.
     """
     r = raw.withColumn("_neg_batch", -F.col("batch_no"))
-    best = latest_per_key(r, ["trip_id"], ["_neg_batch", "trip_total", "tips"])
+    best = latest_per_key(r, ["trip_id"], ["_neg_batch", "trip_total"])
     return best.drop("_neg_batch")
 
 
@@ -204,7 +205,7 @@ def conform_fact(rows: DataFrame) -> DataFrame:
         place("pickup_census_tract"), place("dropoff_census_tract"),
         place("pickup_community_area"), place("dropoff_community_area"),
         *[parse_money(F.col(c)).alias(c) for c in MONEY],
-        *[F.col(c).try_cast("double").alias(c) for c in CENTROIDS],
+        *[F.col(c).try_cast("decimal(18,9)").alias(c) for c in CENTROIDS],
         "taxi_id", F.coalesce("company", F.lit(UNKNOWN)).alias("company"),
         F.coalesce("payment_type", F.lit(UNKNOWN)).alias("payment_type"))
 
@@ -253,6 +254,43 @@ def chicago_trip_fact(spark: SparkSession, base: str) -> DataFrame:
     return fact.select(*FACT_COLUMNS)
 
 
+def load_deliveries(spark: SparkSession, raw: DataFrame, tracts: DataFrame, areas: DataFrame, root: str) -> None:
+    """Load the deliveries of ``raw`` one after another into the star under ``root``.
+
+    Each extends the dimensions before its trips join the fact, so a load that
+    stops can run again: stored keys and trips stay, and only the rest is added.
+    """
+    for batch in sorted(r[0] for r in raw.select("batch_no").distinct().collect()):
+        load_star(spark, raw.filter(F.col("batch_no") == batch), tracts, areas, root)
+
+
+def read_star(spark: SparkSession, root: str) -> DataFrame:
+    """Trips of the star under ``root`` with the names that its keys stand for.
+
+    A place that no dimension row describes has no name.
+    """
+    def members(table: str) -> DataFrame:
+        return latest_version(spark, f"{root}/{table}")[1]
+    trips = spark.read.parquet(f"{root}/taxi_trips")
+    for table, key in (("taxis", "taxi_sid"), ("companies", "company_sid"), ("payment_types", "payment_type_sid")):
+        trips = trips.join(members(table), key, "left")
+    for table, key, name in (("community_areas", "community_area", "community_name"),
+                             ("census_tracts", "census_tract", "namelsad10")):
+        for end in ("pickup", "dropoff"):
+            named = members(table).select(F.col(f"{key}_id").alias(f"{end}_{key}"),
+                                          F.col(name).alias(f"{end}_{key.split('_')[1]}"))
+            trips = trips.join(named, f"{end}_{key}", "left")
+    return trips.select("trip_id", "batch_no", "taxi_id", "company", "payment_type", "pickup_area", "dropoff_area",
+                        "pickup_tract", "dropoff_tract", *CENTROIDS)
+
+
+def chicago_star_load(spark: SparkSession, base: str) -> DataFrame:
+    root = work_path(spark, "chicago_star")
+    load_deliveries(spark, _trips(spark, base), read_table(spark, base, "census_tracts"),
+                    read_table(spark, base, "community_areas"), root)
+    return read_star(spark, root)
+
+
 def chicago_constraint_report(spark: SparkSession, base: str) -> DataFrame:
     raw = _trips(spark, base)
     bad_money = F.lit(False)
@@ -349,7 +387,7 @@ def chicago_masked_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 def chicago_redelivered_changes(spark: SparkSession, base: str) -> DataFrame:
-    w = delivery_winners(_trips(spark, base)).select("batch_no", "trip_id", "tips", "trip_total")
+    w = delivery_winners(_trips(spark, base).select("batch_no", "trip_id", "tips", "trip_total"))
     one = w.filter(F.col("batch_no") == 1).select("trip_id", F.col("tips").alias("t1"),
                                                   F.col("trip_total").alias("s1"))
     two = w.filter(F.col("batch_no") == 2).select("trip_id", F.col("tips").alias("t2"),

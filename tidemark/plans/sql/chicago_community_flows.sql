@@ -2,7 +2,14 @@
 WITH fact AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY batch_no,
-             trip_total DESC NULLS LAST, tips DESC NULLS LAST) AS rn
+             trip_total DESC NULLS LAST, taxi_id DESC NULLS LAST, trip_start_timestamp DESC NULLS LAST, trip_end_timestamp DESC NULLS LAST,
+             trip_seconds DESC NULLS LAST, trip_miles DESC NULLS LAST, pickup_census_tract DESC NULLS LAST,
+             dropoff_census_tract DESC NULLS LAST, pickup_community_area DESC NULLS LAST,
+             dropoff_community_area DESC NULLS LAST, fare DESC NULLS LAST, tips DESC NULLS LAST,
+             tolls DESC NULLS LAST, extras DESC NULLS LAST, payment_type DESC NULLS LAST, company DESC NULLS LAST,
+             pickup_centroid_latitude DESC NULLS LAST, pickup_centroid_longitude DESC NULLS LAST,
+             pickup_centroid_location DESC NULLS LAST, dropoff_centroid_latitude DESC NULLS LAST,
+             dropoff_centroid_longitude DESC NULLS LAST, dropoff_centroid_location DESC NULLS LAST) AS rn
     FROM cab_trips) WHERE rn = 1),
 names AS (SELECT DISTINCT CAST(area_numbe AS BIGINT) AS id, community AS name FROM community_areas
           UNION ALL SELECT -1, '** masked for privacy **'),

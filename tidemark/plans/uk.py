@@ -529,6 +529,40 @@ def uk_excess_cost(spark: SparkSession, base: str) -> DataFrame:
     return excess_cost(_t(spark, base, "rx_prescribing"))
 
 
+def price_index(rx: DataFrame) -> DataFrame:
+    """How prices and volumes moved the cost of prescribing, as chained Fisher indices (first period: 100).
+
+    Each period is compared with the one before it over the products bought in
+    both at a positive cost, so products that come or go move neither index.
+    """
+    bought = rx.filter("act_cost is not null and quantity > 0") \
+        .groupBy("period", F.trim("bnf_code").alias("bnf_code")) \
+        .agg(F.sum("act_cost").cast("double").alias("cost"), F.sum("quantity").alias("quantity"))
+    bought = write_table(bought, work_path(rx.sparkSession, "uk_price_index"))
+    in_order = Window.orderBy("period")
+    periods = bought.select("period").distinct().withColumn("next_period", F.lead("period").over(in_order))
+    before = bought.join(F.broadcast(periods), "period").select(
+        F.col("next_period").alias("period"), "bnf_code", F.col("cost").alias("old_cost"),
+        F.col("quantity").alias("old_quantity"))
+    growth = F.col("quantity") / F.col("old_quantity")
+    sums = bought.join(before, ["period", "bnf_code"]).filter("cost > 0 and old_cost > 0").groupBy("period").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("cost").alias("new"), F.sum("old_cost").alias("old"),
+        F.sum(F.col("cost") / growth).alias("old_basket_now"), F.sum(F.col("old_cost") * growth).alias("new_basket_then"))
+    price = F.sqrt(F.col("old_basket_now") / F.col("old") * (F.col("new") / F.col("new_basket_then")))
+    factors = periods.select("period").join(sums, "period", "left") \
+        .withColumn("price", F.coalesce(price, F.lit(1.0))) \
+        .withColumn("volume", F.coalesce(F.col("new") / F.col("old") / F.col("price"), F.lit(1.0)))
+
+    def chained(factor: str) -> Column:
+        return F.aggregate(F.collect_list(factor).over(in_order), F.lit(100.0), lambda index, f: index * f)
+    return factors.select("period", F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
+                          chained("price").alias("price_index"), chained("volume").alias("volume_index"))
+
+
+def uk_price_index(spark: SparkSession, base: str) -> DataFrame:
+    return price_index(_t(spark, base, "rx_prescribing"))
+
+
 def period_audit(rx: DataFrame, addr: DataFrame) -> DataFrame:
     t = rx.withColumn("practice", F.trim("practice"))
     pairs = snapshot_pairs(addr).withColumn("_has", F.lit(True))
