@@ -212,13 +212,16 @@ def extract_pages(pages: DataFrame, sample_rows: int = 1_000) -> DataFrame:
     """Main text of every page.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``.  Weights come from at
-    most ``sample_rows`` pages with an article element; without any, words
+    most ``sample_rows`` different pages with an article element, chosen by hash
+    before any page is fetched; without any, words
     outside known boilerplate count as content.  Returns per row ``page_id``,
     ``url``, ``text`` (empty for null, empty or contentless pages) and
     ``n_chars``.
     """
-    marked = (pages.filter(F.col("html").rlike("(?i)<(?:article|main)[ >]")).select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "html").limit(sample_rows))
-    model = fit_extraction([row.html for row in marked.collect()])
+    marked = (pages.filter(F.col("html").rlike("(?i)<(?:article|main)[ >]"))
+              .select(F.xxhash64("html").alias("key"), "html"))
+    chosen = marked.select("key").distinct().orderBy("key").limit(sample_rows)
+    sample = marked.join(F.broadcast(chosen), "key").groupBy("key").agg(F.min("html").alias("html"))
+    model = fit_extraction([row.html for row in sample.orderBy("key").collect()])
     return (pages.select("page_id", "url", page_text(model).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
