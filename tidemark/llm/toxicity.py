@@ -144,7 +144,7 @@ def count_runs(docs: DataFrame, labels: DataFrame, path: str) -> DataFrame:
     """
     marks = (labels.filter(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id")
              .agg((F.max("toxic") == 1).cast("int").alias("toxic")))
-    words = (docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(marks), "doc_id", "left")
+    words = (docs.filter("text is not null").select("doc_id", "text").join(marks, "doc_id", "left")
              .select("text", "toxic").mapInArrow(_count_words, "word string, part int, n long"))
     parts = [f"n{part}" for part in range(4)]
     words = words.groupBy("word").agg(*(F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)).alias(name)
