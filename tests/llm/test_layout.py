@@ -4,10 +4,11 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidemark.llm.sequence_packing import PackingSettings, pack_sequences, word_lengths
+from tidemark.llm.sequence_packing import PackingSettings, pack_sequences
 from tidemark.llm.source_mixing import fill_targets, highest_quotients, mix_sources
-from tidemark.llm.token_files import tokenize_documents
+from tidemark.llm.token_files import count_tokens, tokenize_documents
 
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, source string, size string"
 
 
@@ -35,10 +36,19 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_get_their_words(spark):
+    rows = [(i, "w " * 100, "big", "x") for i in range(300)] + [(-1, "seven words make up this whole source", "tiny", "x"),
+                                                              (None, "w " * 40, "none", "x"), (None, "w " * 9, "none", "x")]
+    found = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    for source in ("big", "tiny", "none"):
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.15 * own[0].target
+
+
 def test_packing_places_every_token_once(spark):
     rows = [(i, "w " * (i * 7 % 900), None, None) for i in range(300)] + [(999, "w " * 10_000, None, None),
                                                                          (1000, None, None, None)]
-    lengths = word_lengths(spark.createDataFrame(rows, SCHEMA))
+    lengths = count_tokens(spark.createDataFrame(rows, SCHEMA), TOKENIZER)
     pieces = pack_sequences(lengths, PackingSettings(shard_pieces=100)).collect()
     placed, sequences = {}, {}
     for p in pieces:
@@ -61,12 +71,13 @@ def test_packing_places_every_token_once(spark):
 
 
 def test_token_files_equal_direct_encoding(spark):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Hello, World... it's 12 o'clock!", "", None, "É́  nbsp \x1c İstanbul ΟΔΟΣ", "a<|endoftext|>b",
              "ﬁn ½ x²  café", "word " * 5_000]
     docs = spark.createDataFrame([(9 - i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
-    found = {r.doc_id: r for r in tokenize_documents(docs, file).collect()}
-    tokenizer, start = Tokenizer.from_file(file), 0
+    found = {r.doc_id: r for r in tokenize_documents(docs, TOKENIZER).collect()}
+    assert {r.doc_id: r.n_tokens for r in count_tokens(docs, TOKENIZER).collect()} == {
+        i: r.n_tokens for i, r in found.items()}
+    tokenizer, start = Tokenizer.from_file(TOKENIZER), 0
     for i in reversed(range(len(texts))):
         ids = np.array(tokenizer.encode(texts[i] or "", add_special_tokens=False).ids + [1], "<u4")
         row = found[9 - i]

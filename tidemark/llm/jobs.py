@@ -14,14 +14,19 @@ from tidemark.llm.license_scan import scan_licenses
 from tidemark.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from tidemark.llm.quality_ranking import rank_quality
 from tidemark.llm.quality_rules import apply_quality_rules
-from tidemark.llm.sequence_packing import pack_sequences, word_lengths
+from tidemark.llm.sequence_packing import pack_sequences
 from tidemark.llm.source_mixing import mix_sources
-from tidemark.llm.token_files import tokenize_documents
+from tidemark.llm.token_files import count_tokens, tokenize_documents
 from tidemark.llm.token_alignment import alignment_report
 from tidemark.llm.toxicity import score_toxicity
 from tidemark.llm.web_archives import archive_pages
 
 
+def word_tokenizer() -> str:
+    """The tokenizer of token files and packing, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, on shingles of four words."""
     return near_duplicates(read_table(spark, folder, "documents"), NearDuplicateSettings(shingle_words=4))
@@ -46,8 +51,8 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents laid out in sequences of up to 4,096 words."""
-    return pack_sequences(word_lengths(read_table(spark, folder, "documents")))
+    """All documents laid out in sequences of up to 4,096 tokens."""
+    return pack_sequences(count_tokens(read_table(spark, folder, "documents"), word_tokenizer()))
 
 
 def check_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,9 +76,8 @@ def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_all_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Token files of all documents; the tokenizer lies in the folder that TOKENIZER_DIR names."""
-    return tokenize_documents(read_table(spark, folder, "documents"),
-                              os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token files of all documents."""
+    return tokenize_documents(read_table(spark, folder, "documents"), word_tokenizer())
 
 
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:

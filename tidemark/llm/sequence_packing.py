@@ -111,9 +111,3 @@ def pack_sequences(lengths: DataFrame, settings: PackingSettings | None = None)
     shard = F.pmod(F.xxhash64("doc_id", "doc_offset", "row"), F.lit(shards)).alias("shard")
     return (pieces.select("doc_id", "doc_offset", "length", shard)
             .groupBy("shard").applyInPandas(_pack_shard(settings), LAYOUT))
-
-
-def word_lengths(docs: DataFrame) -> DataFrame:
-    """doc_id and n_tokens, counting words and one end mark per document."""
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    return docs.select("doc_id", (words + 1).cast("long").alias("n_tokens"))

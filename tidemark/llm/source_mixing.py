@@ -83,7 +83,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     and divide ``share`` times all words, each at most ``most`` times its size.
     Sources are cut into shards of about ``shard_docs`` documents, ``shards`` in
     all plus one per source, so the quotas on the driver stay bounded by the
-    number of sources.
+    number of sources.  Blocks have ``block`` words, or fewer where the smallest
+    target would otherwise hold less than eight blocks.
 
     Returns per row ``doc_id``, ``source``, ``size`` (words; 0 for null and
     blank texts), ``source_size``, ``target``, ``taken`` (words, repeats
@@ -104,6 +105,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     targets = fill_targets([r.size for r in per_source],
                            [weights[i % len(weights)] for i in range(len(per_source))],
                            share * sum(r.size for r in per_source), most)
+    block = max(1, min([block, *(int(target) // 8 for target in targets if target > 0)]))
     plan = spark.createDataFrame(
         [(i, r.source, r.size, targets[i], 1 + min(r.n // shard_docs, shards * r.n // rows))
          for i, r in enumerate(per_source)],
@@ -114,7 +116,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     quotas = spark.createDataFrame(_quotas(dealt, per_source, targets, block),
                                    "source_no int, shard long, shard_size long, quota long")
 
-    before = F.sum("size").over(Window.partitionBy("source_no", "shard").orderBy(order, "doc_id")
+    before = F.sum("size").over(Window.partitionBy("source_no", "shard").orderBy(order, "doc_id", "size")
                                 .rowsBetween(Window.unboundedPreceding, -1))
     rounds = F.when(F.col("shard_size") > 0, F.floor(F.col("quota") / F.col("shard_size"))).otherwise(0)
     rest = F.col("quota") - F.col("rounds") * F.col("shard_size")
@@ -125,11 +127,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
             .select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")))
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """Rows of ``docs`` as often as ``mix`` takes them, rounded to whole documents."""
+def repeat_documents(rows: DataFrame, mix: DataFrame) -> DataFrame:
+    """Documents as often as ``mix`` takes them, rounded to whole documents.
+
+    ``rows`` holds each document as a struct ``row`` under the unique ``key``
+    that ``mix`` knows as its doc_id; the result has the struct's columns.
+    """
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    wanted = (mix.groupBy("doc_id").agg(F.max(copies).alias("mix_copies")).filter("mix_copies > 0")
-              .select(F.col("doc_id").alias("mix_doc_id"), "mix_copies"))
-    return (docs.join(wanted, docs.doc_id == wanted.mix_doc_id)
-            .withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies")))
-            .select(*(docs[c] for c in docs.columns)))
+    wanted = mix.select(F.col("doc_id").alias("key"), copies.alias("copies")).filter("copies > 0")
+    return (rows.join(wanted, "key").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("row.*"))

@@ -113,6 +113,21 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(sums, pa.int64())], names=["doc_id", "part", "part_start", "n_tokens", "ids_crc32"])
 
 
+def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """doc_id and n_tokens of every row, as token files hold them: the text's ids and the end id."""
+    model = Tokenizer.from_file(tokenizer_file).to_str()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(Tokenizer.from_str(model))
+        for batch in batches:
+            sizes = [len(encoder.ids(text.as_py())) + 1 for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())],
+                                             names=["doc_id", "n_tokens"])
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(count, "doc_id long, n_tokens long")
+
+
 def write_token_files(docs: DataFrame, model: str, path: str) -> None:
     """Encode every whole text of ``docs`` and write the ids to ORC files in ``path``.
 
