@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tidemark.io import read_table, work_path, write_table
 from tidemark.llm.exact_duplicates import exact_duplicates
-from tidemark.llm.jobs import split_by_age
+from tidemark.llm.jobs import split_by_age, word_tokenizer
 from tidemark.llm.near_duplicates import near_duplicates
-from tidemark.llm.sequence_packing import pack_sequences, word_lengths
+from tidemark.llm.sequence_packing import pack_sequences
 from tidemark.llm.source_mixing import mix_sources, repeat_documents
+from tidemark.llm.token_files import count_tokens
 from tidemark.llm.toxicity import TOXIC_FROM, learn_toxicity, toxicity_score
 
 
@@ -27,18 +28,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.filter(toxicity_score(model) < TOXIC_FROM)
 
 
-def _one_of_each(spark: SparkSession, docs: DataFrame, verdicts: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rows that ``verdicts`` keeps, told apart by stored row keys: a doc_id may repeat or be missing.
+def _stored_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each document as a struct ``row`` under a stored unique ``key``: a doc_id may repeat or be missing.
 
-    Row keys rise with doc_id.
+    Keys rise with doc_id.
     """
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    keyed = write_table(ordered.withColumn("row_key", F.monotonically_increasing_id()),
-                        work_path(spark, "corpus_pipeline_rows"))
-    kept = (verdicts(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-            .filter("kept").select(F.col("doc_id").alias("row_key")))
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    return write_table(ordered.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")),
+                       work_path(spark, "corpus_pipeline_rows"))
+
+
+def _one_of_each(spark: SparkSession, docs: DataFrame, verdicts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows that ``verdicts`` keeps."""
+    rows = _stored_rows(spark, docs)
+    kept = (verdicts(rows.select(F.col("key").alias("doc_id"), "row.text"))
+            .filter("kept").select(F.col("doc_id").alias("key")))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,12 +59,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the source mix takes them."""
-    return repeat_documents(docs, mix_sources(docs))
+    rows = _stored_rows(spark, docs)
+    return repeat_documents(rows, mix_sources(rows.select(F.col("key").alias("doc_id"), "row.text", "row.source")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sequence layout of all documents, a row per piece."""
-    return pack_sequences(word_lengths(docs))
+    return pack_sequences(count_tokens(docs, word_tokenizer()))
 
 
 STAGES = [
