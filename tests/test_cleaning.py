@@ -22,6 +22,9 @@ def test_ts24_rejects_impossible_times(spark):
     assert one(spark, C.parse_ts24, "2015-02-28 23:59:59") == dt.datetime(2015, 2, 28, 23, 59, 59)
     assert one(spark, C.parse_ts24, "2015-02-30 25:61:00") is None
     assert one(spark, C.parse_ts24, "abc") is None
+    assert one(spark, C.parse_ts24, "2015-12-31 23:59:60") == dt.datetime(2016, 1, 1)
+    assert one(spark, C.parse_ts24, "2015-12-31 23:60:60") is None
+    assert one(spark, C.parse_ts24, "2015-12-31 23:59:61") is None
 
 
 def test_money(spark):

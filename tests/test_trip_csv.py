@@ -1,3 +1,5 @@
+import re
+
 from tidemark.sources.trip_csv import parse_trip_lines
 
 Y14 = "https://t.example/trip-data/yellow_tripdata_2014-07.csv"
@@ -38,3 +40,16 @@ def test_layouts_and_rejects(spark):
     y = rows[(Y17, 2)]
     assert y.accepted and y.pickup_locationid == 31 and y.pickup_longitude is None
     assert len(rows) == len(LINES) - 1               # accepted + rejected = data lines
+
+
+def test_parse_is_compiled(spark, capsys):
+    """The JVM compiles no method above 8,000 bytes, and interpreting the parse takes several times as long."""
+    df = spark.createDataFrame(LINES, "file_url string, line_no bigint, line string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows its code only after it ran
+    try:
+        parse_trip_lines(df).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

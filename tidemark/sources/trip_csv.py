@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import blank_to_null, parse_double, parse_ts24
-from tidemark.sources.landed import TRIP_FILE_PATTERN, trip_file_name, with_trip_file_fields
+from tidemark.sources.landed import TRIP_FILE_PATTERN, with_trip_file_fields
 
 # Target staging columns and their types, in output order.
 STAGING_TYPES: dict[str, str] = {
@@ -51,6 +51,9 @@ STAGING_TYPES: dict[str, str] = {
     "trip_type": "int",
 }
 
+# Columns typed by one generated method.
+CONVERTED_AT_ONCE = 6
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -134,38 +137,44 @@ def fields_read(layout: Column) -> Column:
 
 
 def trip_files(lines: DataFrame) -> DataFrame:
-    """Distinct trip file URLs with type, month, site, name and layout."""
-    urls = lines.select("file_url").filter(
-        F.regexp_like(trip_file_name(F.col("file_url")), F.lit(TRIP_FILE_PATTERN))).distinct()
-    files = with_trip_file_fields(urls)
+    """Distinct trip file URLs with type, month, site, name and layout.
+
+    A one-row generator holds the fields, so that filters on them run per file
+    and are not pushed below the distinct to every line.
+    """
+    files = with_trip_file_fields(lines.select("file_url").distinct())
+    files = files.select(F.inline(F.array(F.struct(*files.columns)))).filter("filename is not null")
     return files.withColumn("layout", route_layout(F.col("file_type"), F.col("trip_month")))
 
 
 def trip_data_lines(lines: DataFrame) -> DataFrame:
     """Data lines (line 1 is the header) of trip files with a known layout."""
-    return with_fields(lines.filter(
-        F.regexp_like(trip_file_name(F.col("file_url")), F.lit(TRIP_FILE_PATTERN)) & (F.col("line_no") != 1)))
+    return with_fields(lines.filter(F.col("line_no") != 1), lines)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame, urls: DataFrame) -> DataFrame:
     """Lines of trip files without their headers, split into fields; unknown layouts are left out.
 
-    Adds file_type, trip_month, layout, ``text`` (line without trailing CR)
-    and ``fields`` (the comma-split text; trip files have no quoting).
+    Adds file_type, trip_month, layout and its rules, which are settled once per
+    ``file_url`` of ``urls``, ``text`` (line without trailing CR) and ``fields``
+    (the comma-split text; trip files have no quoting).
     """
-    trips = with_trip_file_fields(lines).drop("site_url", "filename")
-    trips = trips.withColumn("layout", route_layout(F.col("file_type"), F.col("trip_month")))
-    trips = trips.filter(F.col("layout").isNotNull())
+    layout = F.col("layout")
+    files = trip_files(urls).filter(layout.isNotNull()).select(
+        "file_url", "file_type", "trip_month", "layout", fields_read(layout).alias("fields_read"),
+        layout.isin(*[x.name for x in LAYOUTS if x.exact]).alias("exact_count"),
+        F.element_at(_positions_map(), layout).alias("pos"))
+    trips = lines.join(F.broadcast(files), "file_url")
     text = F.regexp_replace("line", "\r$", "")
     return trips.withColumn("text", text).withColumn("fields", F.split(F.col("text"), ",", -1))
 
 
 def _positions_map() -> Column:
-    """Literal map: layout name to the field position of each staging column (0 if absent)."""
+    """Literal map: layout name to the field position of each staging column (NULL if absent)."""
     entries = []
     for lay in LAYOUTS:
         entries += [F.lit(lay.name),
-                    F.array(*[F.lit(lay.position(c) or 0) for c in STAGING_TYPES])]
+                    F.array(*[F.lit(lay.position(c)).cast("int") for c in STAGING_TYPES])]
     return F.create_map(*entries)
 
 
@@ -191,32 +200,31 @@ def parse_fields(data: DataFrame) -> DataFrame:
     Keeps file_url, line_no, file_type, trip_month, layout, text, the raw
     text of each read field (``raw_<column>``) and the typed staging columns.
     """
-    layout = F.col("layout")
-    data = data.select("file_url", "line_no", "file_type", "trip_month", "layout", "text",
-                       "fields", F.size("fields").alias("n_fields"),
-                       fields_read(layout).alias("fields_read"),
-                       layout.isin(*[x.name for x in LAYOUTS if x.exact]).alias("exact_count"),
-                       F.element_at(_positions_map(), layout).alias("pos"))
     pos = F.col("pos")
-    raw = [F.when(pos[i] > 0, F.try_element_at(F.col("fields"), pos[i])).alias(f"raw_{c}")
-           for i, c in enumerate(STAGING_TYPES)]
+    raw = [F.try_element_at(F.col("fields"), pos[i]).alias(f"raw_{c}") for i, c in enumerate(STAGING_TYPES)]
     data = data.select("file_url", "line_no", "file_type", "trip_month", "layout", "text",
-                       "n_fields", "fields_read", "exact_count", *raw)
-    typed = [_convert(F.col(f"raw_{c}"), t).alias(c) for c, t in STAGING_TYPES.items()]
-    # The typed row is produced by a one-row generator: filters on it (such
-    # as ``accepted``) cannot be pushed below the generator, so the optimizer
-    # never copies the 24 conversions into a filter of their own.
-    keep = ["file_url", "line_no", "file_type", "trip_month", "layout", "text",
-            "n_fields", "fields_read", "exact_count",
-            *[f"raw_{c}" for c in STAGING_TYPES]]
-    data = data.select(F.inline(F.array(F.struct(*keep, *typed))))
-    failed = F.lit(False)
-    for c in STAGING_TYPES:
-        failed = failed | ((F.col(f"raw_{c}") != "") & F.col(c).isNull())
+                       F.size("fields").alias("n_fields"), "fields_read", "exact_count", *raw)
+    # The typed columns are produced by one-row generators: filters on them (such
+    # as ``accepted``) cannot be pushed below a generator, so the optimizer
+    # never copies the 24 conversions into a filter of their own.  Each takes a
+    # few columns, as the JVM only interprets methods as long as all of them make.
+    columns, failed, flags = list(STAGING_TYPES), F.lit(False), []
+    for start in range(0, len(columns), CONVERTED_AT_ONCE):
+        part = columns[start:start + CONVERTED_AT_ONCE]
+        typed = [_convert(F.col(f"raw_{c}"), STAGING_TYPES[c]).alias(c) for c in part]
+        flags.append(f"failed_{start}")
+        data = data.select(F.inline(F.array(F.struct(*data.columns, *typed, failed.alias(flags[-1])))))
+        # Whether one of these columns failed is kept by the next step.
+        failed = F.lit(False)
+        for c in part:
+            failed = failed | F.coalesce((F.col(f"raw_{c}") != "") & F.col(c).isNull(), F.lit(False))
+    for flag in flags:
+        failed = failed | F.col(flag)
     short = F.when(F.col("exact_count"), F.col("n_fields") != F.col("fields_read")) \
         .otherwise(F.col("n_fields") < F.col("fields_read"))
-    reason = F.when(short, "field_count").when(failed, "conversion")
-    return data.withColumn("reject_reason", reason) \
+    reason = F.when(short, "field_count").when(failed, "conversion").alias("reject_reason")
+    kept = [c for c in data.columns if c not in flags]
+    return data.select(F.inline(F.array(F.struct(*kept, reason)))) \
         .withColumn("accepted", F.col("reject_reason").isNull())
 
 

@@ -57,4 +57,4 @@ def read_trip_files(spark: SparkSession, files: DataFrame, folder: str) -> DataF
     if scans is None:
         scans = files.limit(0).select(F.lit("").alias("line"), "filename", "file_url", F.col("id").alias("src_file_id"))
     lines = scans.select("file_url", F.col("src_file_id").alias("line_no"), "line")
-    return parse_fields(with_fields(lines)).withColumnRenamed("line_no", "src_file_id")
+    return parse_fields(with_fields(lines, files)).withColumnRenamed("line_no", "src_file_id")

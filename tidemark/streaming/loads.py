@@ -51,15 +51,16 @@ def load_trip_stream(spark: SparkSession, landing: str, target: str, quarantine:
         .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_trip_lines(batch).withColumn("source_file", trip_file_name(F.col("file_url")))
-        good = parsed.filter("accepted").select(
-            "file_url", "line_no", "layout", "pickup_datetime", "dropoff_datetime",
-            "total_amount", "source_file")
-        bad = parsed.filter(~F.col("accepted")).select(
-            "file_url", "line_no", F.col("text").alias("line"),
-            F.col("reject_reason").alias("reason"), "source_file")
+        # Kept for both writes, so that the text is parsed once.
+        parsed = parse_trip_lines(batch).select(
+            "file_url", "line_no", "layout", "pickup_datetime", "dropoff_datetime", "total_amount", "accepted",
+            F.when(~F.col("accepted"), F.col("text")).alias("line"), F.col("reject_reason").alias("reason"),
+            trip_file_name(F.col("file_url")).alias("source_file")).persist()
+        good = parsed.filter("accepted").drop("accepted", "line", "reason")
+        bad = parsed.filter(~F.col("accepted")).select("file_url", "line_no", "line", "reason", "source_file")
         _write_part(good, target, "source_file", batch_id)
         _write_part(bad, quarantine, "source_file", batch_id)
+        parsed.unpersist()
 
     _run(stream, handle, checkpoint)
 
