@@ -140,19 +140,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_runs(docs: DataFrame, labels: DataFrame, path: str) -> DataFrame:
     """Letter runs of all documents, with the labelled documents' counts in ``n0`` to ``n3`` by part.
 
-    Held-out documents count as unlabelled.
+    Held-out documents count as unlabelled, so their texts need not meet the labels.
     """
     marks = (labels.filter(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id")
              .agg((F.max("toxic") == 1).cast("int").alias("toxic")))
-    words = (docs.filter("text is not null").select("doc_id", "text").join(marks, "doc_id", "left")
-             .select("text", "toxic").mapInArrow(_count_words, "word string, part int, n long"))
+    texts = docs.filter("text is not null").select("doc_id", "text")
+    words = (texts.filter(~held_out()).join(marks, "doc_id", "left").select("text", "toxic")
+             .unionByName(texts.filter(held_out()).select("text", F.lit(None).cast("int").alias("toxic")))
+             .mapInArrow(_count_words, "word string, part int, n long"))
     parts = [f"n{part}" for part in range(4)]
-    words = words.groupBy("word").agg(*(F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)).alias(name)
-                                        for i, name in enumerate(parts)))
+    words = write_table(words.groupBy("word").agg(*(
+        F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)).alias(name) for i, name in enumerate(parts))),
+        f"{path}/words")
     runs = F.expr(f"""transform(sequence(2, length(word) + 2), i -> substring(
         concat('^', word, '$'), greatest(1, i - {ORDER - 1}), least(i, {ORDER})))""")
     return write_table(words.select(F.explode(runs).alias("run"), *parts).groupBy("run")
-                       .agg(*(F.sum(name).alias(name) for name in parts)), path)
+                       .agg(*(F.sum(name).alias(name) for name in parts)), f"{path}/runs")
 
 
 def shared_backoff(runs: DataFrame, path: str) -> DataFrame:
@@ -250,7 +253,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000)
     have not seen them score them: each half's documents by the other half's.
     """
     path = work_path(docs.sparkSession, "toxicity")
-    runs = count_runs(docs, labels, f"{path}/runs")
+    runs = count_runs(docs, labels, path)
     if not all(runs.agg(F.sum(F.col("n0") + F.col("n2")), F.sum(F.col("n1") + F.col("n3"))).first()):
         return None
     backoff = shared_backoff(runs, path).withColumnRenamed("run", "tail")
