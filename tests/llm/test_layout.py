@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from tidemark.llm import token_files
 from tidemark.llm.sequence_packing import PackingSettings, pack_sequences
 from tidemark.llm.source_mixing import fill_targets, highest_quotients, mix_sources
 from tidemark.llm.token_files import count_tokens, tokenize_documents
@@ -83,3 +84,15 @@ def test_token_files_equal_direct_encoding(spark):
         row = found[9 - i]
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+def test_encoder_outlives_a_task_and_forgets_rare_words(monkeypatch):
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    encoder = token_files.word_encoder(tokenizer.to_str())
+    assert token_files.word_encoder(tokenizer.to_str()) is encoder
+    monkeypatch.setattr(token_files, "MEMORY", 10)
+    for first in range(0, 60, 6):
+        texts = [f"common word{'abcdefgh'[i % 8] * i}, and {i}" for i in range(first, first + 6)]
+        found = encoder.ids([text.encode() for text in texts])
+        assert [x.tolist() for x in found] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+        assert len(encoder.words) <= 10 + 4 * len(texts)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.io import work_path
+from tidemark.llm.slices import slices
 
 END_ID = 1
-MEMORY = 1_000_000
+MEMORY = 600_000
 ROWS = 500
 
 
@@ -52,10 +55,6 @@ class WordEncoder:
             start = stop
 
     def _learn(self, missing: set[bytes]) -> None:
-        if len(self.words) + len(missing) > MEMORY:
-            self.words.clear()
-        if len(self.plain) > MEMORY:
-            self.plain.clear()
         parts = {}
         for word in missing:
             core = word.rstrip(b".,!?")
@@ -73,25 +72,34 @@ class WordEncoder:
                 self.plain[marks] = self._encode(marks).tobytes()
             self.words[word] = self.plain[core] + (self.plain[marks] if marks else b"")
 
-    def ids(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        missing = {word for word in words if word not in self.words}
+    def ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Token ids of every text; words that are new to all of them are learned together."""
+        self.words, self.plain = _older_half(self.words), _older_half(self.plain)
+        split = [text.split() for text in texts]
+        missing = set(chain.from_iterable(split)).difference(self.words)
         if missing:
             self._learn(missing)
-            missing = {word for word in words if word not in self.words}
-            if missing:
-                return self._encode(text.decode())
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
+
+
+def _older_half(known: dict) -> dict:
+    """``known``, or the half that it learned first once it is full: common words come early."""
+    return known if len(known) <= MEMORY else dict(islice(known.items(), MEMORY // 2))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(model: str) -> WordEncoder:
+    """The encoder of a tokenizer's JSON text, kept with its words for the next tasks of a Python worker."""
+    return WordEncoder(Tokenizer.from_str(model))
 
 
 def _encode_rows(model: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_str(model))
+        encoder = word_encoder(model)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(first, ROWS)
-                ids = [np.append(encoder.ids(text.as_py()), np.uint32(END_ID)) for text in rows.column("text")]
+            for rows in slices(batch, "text", ROWS):
+                ids = [np.append(x, np.uint32(END_ID)) for x in encoder.ids(rows.column("text").to_pylist())]
                 sizes = np.array([len(x) for x in ids], np.int64)
                 ends = np.cumsum(sizes)
                 values = pa.array(np.concatenate(ids).astype(np.int32))
@@ -118,11 +126,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     model = Tokenizer.from_file(tokenizer_file).to_str()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_str(model))
+        encoder = word_encoder(model)
         for batch in batches:
-            sizes = [len(encoder.ids(text.as_py())) + 1 for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())],
-                                             names=["doc_id", "n_tokens"])
+            for rows in slices(batch, "text", ROWS):
+                sizes = [len(ids) + 1 for ids in encoder.ids(rows.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64())],
+                                                 names=["doc_id", "n_tokens"])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return texts.mapInArrow(count, "doc_id long, n_tokens long")
