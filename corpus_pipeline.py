@@ -17,7 +17,7 @@ from tidemark.llm.exact_duplicates import exact_duplicates
 from tidemark.llm.jobs import split_by_age, word_tokenizer
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.sequence_packing import pack_sequences
-from tidemark.llm.source_mixing import mix_sources, repeat_documents
+from tidemark.llm.source_mixing import mix_sizes, repeat_documents, word_count
 from tidemark.llm.token_files import count_tokens
 from tidemark.llm.toxicity import TOXIC_FROM, learn_toxicity, toxicity_score
 
@@ -58,9 +58,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the source mix takes them."""
-    rows = _stored_rows(spark, docs)
-    return repeat_documents(rows, mix_sources(rows.select(F.col("key").alias("doc_id"), "row.text", "row.source")))
+    """Documents as often as the source mix takes them.
+
+    Only word counts are stored, with each row's place in its Parquet file; the
+    texts are read from there again.
+    """
+    if not docs.inputFiles():
+        docs = write_table(docs, work_path(spark, "corpus_pipeline_documents"))
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    order = [F.col("doc_id"), F.col("text_hash")]
+    ordered = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", word_count(), place.alias("place"))
+               .repartitionByRange(*order).sortWithinPartitions(*order))
+    sizes = write_table(ordered.select(F.monotonically_increasing_id().alias("key"), "source", "size", "place"),
+                        work_path(spark, "corpus_pipeline_sizes"))
+    taken = mix_sizes(sizes.select(F.col("key").alias("doc_id"), "source", "size")).select(
+        F.col("doc_id").alias("key"), "size", "taken")
+    placed = sizes.select("key", "place").join(taken, "key").select(F.col("place").alias("doc_id"), "size", "taken")
+    return repeat_documents(docs.select(place.alias("key"), F.struct("*").alias("row")), placed)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

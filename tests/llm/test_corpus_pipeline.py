@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from corpus_pipeline import drop_exact_copies, drop_near_copies, mix, run
@@ -48,3 +50,20 @@ def test_all_stages(spark, tmp_path, clean):
         assert all(p.sequence_offset + p.length <= p.capacity <= 4_096 for p in pieces)
     else:
         assert not pieces
+
+
+def test_mixing_stores_no_second_copy_of_the_texts(spark, tmp_path):
+    """Made-up texts of random words, which do not compress."""
+    docs = spark.range(400).selectExpr("id % 300 as doc_id", "array_join(transform(sequence(1, 50), i -> uuid()), ' ') as text",
+                                       "if(id % 3 = 0, 'a', 'b') as source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+
+    def stored() -> int:
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+    before = stored()
+    found = mix(spark, docs, "").collect()
+    assert stored() - before < docs.selectExpr("sum(length(text))").first()[0] / 10
+    assert 500 < len(found) < 700 and set(found) <= set(docs.collect())

@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.io import work_path, write_table
@@ -73,29 +73,36 @@ def _quotas(sizes: DataFrame, per_source: list, targets: list[float], block: int
     return rows
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                most: int = 2, block: int = 64, shard_docs: int = 2_000, shards: int = 4_096,
-                seed: int = 17) -> DataFrame:
+def word_count() -> Column:
+    """Words of ``text`` as ``size``; 0 for null and blank texts."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+
+
+def mix_sources(docs: DataFrame, **settings) -> DataFrame:
+    """``mix_sizes`` of documents with ``doc_id``, ``text`` and ``source``; other columns are ignored."""
+    return mix_sizes(write_table(docs.select("doc_id", "source", word_count()),
+                                 work_path(docs.sparkSession, "source_mixing")), **settings)
+
+
+def mix_sizes(counted: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+              most: int = 2, block: int = 64, shard_docs: int = 2_000, shards: int = 4_096,
+              seed: int = 17) -> DataFrame:
     """Choose how many words of each document go into a mix of all sources.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are
-    ignored.  Sources in code-point order (null last) take ``weights`` in turn
+    ``counted`` is a stored table of ``doc_id``, ``source`` and ``size`` (words).
+    Sources in code-point order (null last) take ``weights`` in turn
     and divide ``share`` times all words, each at most ``most`` times its size.
     Sources are cut into shards of about ``shard_docs`` documents, ``shards`` in
     all plus one per source, so the quotas on the driver stay bounded by the
     number of sources.  Blocks have ``block`` words, or fewer where the smallest
     target would otherwise hold less than eight blocks.
 
-    Returns per row ``doc_id``, ``source``, ``size`` (words; 0 for null and
-    blank texts), ``source_size``, ``target``, ``taken`` (words, repeats
+    Returns per row ``doc_id``, ``source``, ``size``,
+    ``source_size``, ``target``, ``taken`` (words, repeats
     counted).  At a quota's end a document may be taken in part.  The same rows
     and seed give the same mix.
     """
-    spark = docs.sparkSession
-    base = work_path(spark, "source_mixing")
-    counted = write_table(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        f"{base}/sizes")
+    spark = counted.sparkSession
     found = counted.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     per_source = sorted(found, key=lambda r: (r.source is None, r.source or ""))
     if not per_source:
