@@ -72,3 +72,16 @@ def test_link_counts_equal_brute_force(spark, files, aligner):
         assert row.n_best == sum(n for pair, n in pairs.items() if count[pair] == best[pair[0]])
         assert row.n_groups == (row.groups.count(";") + 1 if row.groups else 0)
     assert score_links(align_texts(docs.limit(0), *files)).count() == 0
+
+
+def test_used_words_stay_known(aligner, monkeypatch):
+    monkeypatch.setattr("tidemark.llm.token_alignment.MEMORY", 40)
+    texts = [f"the cat {'q' * i}, naïve 你好" for i in range(1, 120)]
+    groups = []
+    for i in range(0, len(texts), 20):
+        groups += align_chunk(aligner, texts[i:i + 20])[1]
+        assert {"the", "cat", "naïve"} <= aligner.known.keys()
+        aligner.forget()
+        assert {"the", "cat", "naïve"} <= aligner.known.keys()
+        assert len(aligner.known) <= 40
+    assert groups == [brute_groups(aligner, text) for text in texts]

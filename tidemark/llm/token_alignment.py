@@ -3,22 +3,21 @@
 Both encode the same bytes: a blank and the text.  Byte positions at which both
 end a token cut the text into groups, and all tokens of a group are linked.
 
-The spans that the libraries report are the coarse cuts: character offsets of
-the byte-level tokenizer, byte spans of the sentencepiece model's proto.  They
-say nothing about tokens inside a character, so text beyond ASCII takes its cuts
-from the decoded bytes of the tokens.
+Where a token ends follows from the decoded bytes of the tokens before it.  The
+spans that the libraries report would say nothing about tokens inside a character.
 
 No token of either side reaches over a single blank between two words, so words
-are aligned once and remembered.  Links are counted over all documents: documents
-are handled in chunks, each with a dictionary of its own id pairs, and only
-dictionaries meet in a shuffle by pair.
+are aligned once and remembered; when there are too many, those used most stay.
+Links are counted over all documents: documents are handled in chunks, each with
+a dictionary of its own id pairs, and only dictionaries meet in a shuffle by pair.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -29,12 +28,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tidemark.io import work_path, write_table
+from tidemark.io import ARROW_ROWS, session_setting, work_path, write_table
 from tidemark.llm.slices import slices
 
 BLANK = "▁"
 WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")
 MEMORY = 150_000
+PAIR_MEMORY = 4_000_000
 BATCH = 5_000
 LINE = 50
 CHUNK = 400
@@ -89,7 +89,7 @@ class Aligner:
     ``counts`` has a row per word: tokens of a, tokens of b, groups and links
     (-1 tokens where either side's bytes are not those of the text); ``texts``
     lists its groups; ``pairs`` from ``ends[i]`` to ``ends[i + 1]`` are the id pairs
-    it links, with how often.
+    it links, with how often; ``uses`` tells how often texts had it.
     """
 
     def __init__(self, a_model: str, b_model: bytes):
@@ -99,28 +99,39 @@ class Aligner:
         self.a_bytes, self.b_bytes = byte_level_tokens(self.a), piece_tokens(self.b)
         self.a_sizes = np.array(list(map(len, self.a_bytes)))
         self.b_sizes = np.array(list(map(len, self.b_bytes)))
-        self.fallback = np.array([self.b.is_byte(i) for i in range(len(self.b_bytes))])
         self.marked = [f"{i}{mark}" for i in range(max(len(self.a_sizes), len(self.b_sizes))) for mark in MARKS]
         self.widths = np.array(list(map(len, self.marked)))
         splits = json.loads(a_model)["pre_tokenizer"] or {}
         self.by_word = (splits.get("type") == "ByteLevel" and splits.get("use_regex", True)
                         and not any(b" " in token.lstrip(b" ") for token in self.b_bytes))
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.texts: list[str] = []
         self.counts = np.empty((0, 4), np.int64)
         self.pairs = np.empty((0, 2), np.int64)
         self.ends = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
         self.found: list[tuple[np.ndarray, ...]] = []
 
+    def forget(self) -> None:
+        """Once there are too many words or id pairs, keep the words used most, in half of the room."""
+        if len(self.known) <= MEMORY and len(self.pairs) <= PAIR_MEMORY:
+            return
+        sizes = np.diff(self.ends)
+        kept = np.argsort(-self.uses, kind="stable")[:MEMORY // 2]
+        kept = np.sort(kept[np.cumsum(sizes[kept]) <= PAIR_MEMORY // 2])
+        words = list(self.known)
+        self.known = {words[i]: number for number, i in enumerate(kept.tolist())}
+        self.texts = [self.texts[i] for i in kept.tolist()]
+        self.counts, self.uses = self.counts[kept], self.uses[kept] // 2
+        self.pairs = self.pairs[_ranges(self.ends[kept], sizes[kept])]
+        self.ends = np.append(0, np.cumsum(sizes[kept]))
+
     def words(self, text: str) -> list[str]:
         return WORD_START.split(text) if self.by_word else [text]
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: Iterable[str]) -> None:
         """Align the words that are not known yet, many at a time where a blank may stand between them."""
-        missing = [word for word in dict.fromkeys(words) if word not in self.known]
+        missing = set(words).difference(self.known)
         plain = [word for word in missing if self.by_word and BLANK not in word and word.strip() == word]
         self.found = [(self.counts, self.pairs, self.ends)]
         for first in range(0, len(plain), BATCH):
@@ -131,6 +142,8 @@ class Aligner:
         counts, pairs, sizes = zip(*self.found, strict=True)
         self.counts, self.pairs = np.concatenate(counts), np.concatenate(pairs)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([sizes[0][:0], *sizes[1:]]))])
+        self.uses = np.append(self.uses, np.zeros(len(self.texts) - len(self.uses), np.int64))
+        self.found = []
 
     def _keep(self, words: list[str], texts: list[str], *found: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.texts), len(self.texts) + len(words)), strict=True))
@@ -140,11 +153,9 @@ class Aligner:
     def _learn(self, words: list[str]) -> None:
         """Align words in one go, as a text of their own; halve it where bytes do not come back."""
         text = " ".join(words)
-        a = self.a.encode(" " + text, add_special_tokens=False)
+        a_ids = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
         lines = [" ".join(words[i:i + LINE]) for i in range(0, len(words), LINE)]
-        protos = self.b.encode(lines, return_type="proto", num_threads=1)
-        pieces = [x for proto in protos for piece in proto.pieces for x in (piece.id, piece.end)]
-        a_ids, b_ids = a.ids, pieces[::2]
+        b_ids = list(chain.from_iterable(self.b.encode(lines, out_type=int, num_threads=1)))
         raw = b" " + text.encode()
         if (b"".join(map(self.a_bytes.__getitem__, a_ids)) != raw
                 or b"".join(map(self.b_bytes.__getitem__, b_ids)) != raw):
@@ -155,14 +166,7 @@ class Aligner:
                 self._learn(words[len(words) // 2:])
             return
         a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-        points = np.frombuffer((" " + text).encode("utf-32-le"), np.uint32)
-        byte_at = np.append(0, np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)))
-        spans = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids)).reshape(-1, 2)
-        inside = np.append(spans[1:, 0] < spans[:-1, 1], False)
-        a_ends = np.where(inside, np.cumsum(self.a_sizes[a_ids]), byte_at[spans[:, 1]])
-        line_ends = np.cumsum([0, *(len(line.encode()) + 1 for line in lines)])
-        b_ends = np.repeat(line_ends[:-1], [len(proto.pieces) for proto in protos]) + pieces[1::2] + 1
-        b_ends = np.where(self.fallback[b_ids], np.cumsum(self.b_sizes[b_ids]), b_ends)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
         word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
         self._keep(words, *self._groups(a_ids, b_ids, a_ends, b_ends, word_ends))
 
@@ -194,6 +198,12 @@ class Aligner:
         return texts, counts, pairs, np.bincount(word[group[a_at]], minlength=len(word_ends))
 
 
+@lru_cache(maxsize=1)
+def kept_aligner(a_model: str, b_model: bytes) -> Aligner:
+    """The aligner of two models, kept with its words for the next tasks of a Python worker."""
+    return Aligner(a_model, b_model)
+
+
 def align_chunk(aligner: Aligner, texts: list[str | None]) -> tuple[np.ndarray, list[str], list, list, np.ndarray,
                                                                     np.ndarray]:
     """Align some texts: their counts and groups, their links and the links' times, then the chunk's dictionary.
@@ -201,10 +211,9 @@ def align_chunk(aligner: Aligner, texts: list[str | None]) -> tuple[np.ndarray,
     A link is a place in the dictionary, whose entries are an id pair and the
     number of these texts that hold it.
     """
-    if len(aligner.known) > MEMORY:
-        aligner.forget()
+    aligner.forget()
     split = [aligner.words(text) if text else [] for text in texts]
-    aligner.learn([word for words in split for word in words])
+    aligner.learn(chain.from_iterable(split))
     numbers = [list(map(aligner.known.__getitem__, words)) for words in split]
     broken = set(np.flatnonzero(aligner.counts[:, 0] < 0).tolist())
     if broken:
@@ -212,6 +221,7 @@ def align_chunk(aligner: Aligner, texts: list[str | None]) -> tuple[np.ndarray,
     groups = [";".join(map(aligner.texts.__getitem__, own)) for own in numbers]
     sizes = np.array(list(map(len, numbers)), np.int64)
     flat = np.fromiter(chain.from_iterable(numbers), np.int64, int(sizes.sum()))
+    aligner.uses += np.bincount(flat, minlength=len(aligner.uses))
     owner = np.repeat(np.arange(len(texts)), sizes)
     counts = np.stack([np.bincount(owner, x, len(texts)) for x in aligner.counts[flat].T], axis=1).astype(np.int64)
 
@@ -228,7 +238,7 @@ def align_chunk(aligner: Aligner, texts: list[str | None]) -> tuple[np.ndarray,
 
 def _align_rows(a_model: str, b_model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(a_model, b_model)
+        aligner = kept_aligner(a_model, b_model)
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text", CHUNK):
@@ -272,7 +282,8 @@ def align_texts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
         align = _align_rows(a.read(), b.read())
     path = work_path(docs.sparkSession, "token_alignment")
-    docs.select("doc_id", "text").mapInArrow(align, ALIGNED).write.option("compression", "zstd").parquet(path)
+    with session_setting(docs.sparkSession, ARROW_ROWS, str(CHUNK)):
+        docs.select("doc_id", "text").mapInArrow(align, ALIGNED).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
