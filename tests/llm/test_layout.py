@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ from tokenizers import Tokenizer
 from tidemark.llm import token_files
 from tidemark.llm.sequence_packing import PackingSettings, pack_sequences
 from tidemark.llm.source_mixing import fill_targets, highest_quotients, mix_sources
-from tidemark.llm.token_files import count_tokens, tokenize_documents
+from tidemark.llm.token_files import WordEncoder, count_tokens, tokenize_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -96,3 +97,13 @@ def test_encoder_outlives_a_task_and_forgets_rare_words(monkeypatch):
         found = encoder.ids([text.encode() for text in texts])
         assert [x.tolist() for x in found] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
         assert len(encoder.words) <= 10 + 4 * len(texts)
+
+
+def test_words_have_the_ids_of_whole_texts():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    pieces = ["a", "B", "É", "İ", "Σ", "ẞ", "你", "क़", "K", "'s", "'", "***", "...", "23", "²", "\u0301", "=",
+              "<|endoftext|>", "ﬁ", "😀", " ", "\n", "\xa0", "\x1c"]
+    rng = random.Random(3)
+    texts = ["aक़ b", *("".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(3000))]
+    found = WordEncoder(tokenizer).ids([text.encode() for text in texts])
+    assert [ids.tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -7,10 +7,12 @@ stand in ascending doc_id order across the files.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +21,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.io import work_path
+from tidemark.io import ARROW_ROWS, session_setting, work_path
 from tidemark.llm.slices import slices
 
 END_ID = 1
 MEMORY = 600_000
 ROWS = 500
+MARKS = string.punctuation.encode()
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
     The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its words.  Unknown plain words are encoded together, and the
-    tokens that end a word tell them apart.
+    are those of its words.  It also splits letters from the marks after them.  Unknown
+    words of letters are encoded together, and the tokens that end a word tell them apart.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -41,40 +44,42 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
-        self.plain: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn_plain(self, words: list[str]) -> None:
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        stops = np.flatnonzero(self.ends[ids]) + 1
-        start = 0
-        for word, stop in zip(words, stops, strict=True):
-            self.plain[word] = ids[start:stop].tobytes()
-            start = stop
+        self.parts: dict[bytes, bytes] = {b"": b""}
+
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Encode words of letters in one go; halve them where the tokenizer splits one, which then stays unknown."""
+        ids = np.frombuffer(self._encode([b" ".join(words)])[0], "<u4")
+        stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+        if len(stops) == len(words):
+            self.parts.update(zip(words, (ids[first:stop].tobytes() for first, stop in pairwise([0, *stops])),
+                                  strict=True))
+        elif len(words) > 1:
+            self._learn_letters(words[:len(words) // 2])
+            self._learn_letters(words[len(words) // 2:])
 
     def _learn(self, missing: set[bytes]) -> None:
-        parts = {}
-        for word in missing:
-            core = word.rstrip(b".,!?")
-            if core.isalpha():
-                parts[word] = core.lower().decode(), word[len(core):].decode()
-            elif (text := core.decode()).isalpha() and text.islower():
-                parts[word] = text, word[len(core):].decode()
+        cores = [word.rstrip(MARKS) for word in missing]
+        split = [(word, core.lower(), word[len(core):]) for word, core in zip(missing, cores, strict=True)]
+        letters = sorted(filter(_only_letters, {core for _, core, _ in split}.difference(self.parts)))
+        if letters:
+            self._learn_letters(letters)
+        marks = list({marks for _, _, marks in split}.difference(self.parts))
+        self.parts.update(zip(marks, self._encode(marks), strict=True))
+        rest = []
+        for word, core, marks in split:
+            if core in self.parts:
+                self.words[word] = self.parts[core] + self.parts[marks]
             else:
-                self.words[word] = self._encode(word.decode()).tobytes()
-        new = sorted({core for core, _ in parts.values() if core not in self.plain})
-        if new:
-            self._learn_plain(new)
-        for word, (core, marks) in parts.items():
-            if marks and marks not in self.plain:
-                self.plain[marks] = self._encode(marks).tobytes()
-            self.words[word] = self.plain[core] + (self.plain[marks] if marks else b"")
+                rest.append(word)
+        self.words.update(zip(rest, self._encode(rest), strict=True))
 
     def ids(self, texts: list[bytes]) -> list[np.ndarray]:
         """Token ids of every text; words that are new to all of them are learned together."""
-        self.words, self.plain = _older_half(self.words), _older_half(self.plain)
+        self.words, self.parts = _older_half(self.words), _older_half(self.parts)
         split = [text.split() for text in texts]
         missing = set(chain.from_iterable(split)).difference(self.words)
         if missing:
@@ -82,6 +87,12 @@ class WordEncoder:
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
 
 
+def _only_letters(word: bytes) -> bool:
+    """Whether the tokenizer, which composes and lower-cases characters first, sees nothing but letters."""
+    return word.isalpha() or ((text := word.decode()).isalpha() and text.lower().isalpha()
+                              and is_normalized("NFC", text))
+
+
 def _older_half(known: dict) -> dict:
     """``known``, or the half that it learned first once it is full: common words come early."""
     return known if len(known) <= MEMORY else dict(islice(known.items(), MEMORY // 2))
@@ -146,10 +157,11 @@ def write_token_files(docs: DataFrame, model: str, path: str) -> None:
     part_start (ids before it in its file), n_tokens and ids.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_encode_rows(model), "doc_id long, part int, part_start long, n_tokens long, ids array<int>")
-     .write.option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
-     .option("orc.row.index.stride", "1000").option("orc.stripe.size", str(64 << 20)).orc(path))
+    with session_setting(docs.sparkSession, ARROW_ROWS, str(ROWS)):
+        (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+         .mapInArrow(_encode_rows(model), "doc_id long, part int, part_start long, n_tokens long, ids array<int>")
+         .write.option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
+         .option("orc.row.index.stride", "1000").option("orc.stripe.size", str(64 << 20)).orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
